@@ -368,7 +368,7 @@ GROUP BY d ORDER BY d
 SEARCH_DAILY_COUNTS_SQL = f"""
 SELECT strftime(d, '%Y%m%d') AS time, count(*) AS count FROM (
   SELECT {_DAY_SQL} AS d FROM ({CURRENT_DOCUMENTS_SQL})
-  WHERE list_contains(patient.drug.medicinalproduct, 'VELMOXANE')) WHERE d IS NOT NULL
+  WHERE list_contains(list_transform(patient.drug, lambda x: x.medicinalproduct), 'VELMOXANE')) WHERE d IS NOT NULL
 GROUP BY d ORDER BY d
 """
 
@@ -426,27 +426,27 @@ MATCH_ALL_SQL = f"SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})"
 TERM_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE coalesce(list_has_any(flatten(list_transform(patient.reaction,
-        r -> {_TOKENS.format(x='r.reactionmeddrapt')})), ['lisxanol', 'tripra']), false)
+        lambda r: {_TOKENS.format(x='r.reactionmeddrapt')})), ['lisxanol', 'tripra']), false)
 """
 
 PHRASE_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE coalesce(list_bool_or(list_transform(patient.drug,
-  d -> coalesce(contains(' ' || array_to_string({_TOKENS.format(x='d.drugindication')}, ' ') || ' ',
+  lambda d: coalesce(contains(' ' || array_to_string({_TOKENS.format(x='d.drugindication')}, ' ') || ' ',
                          ' kanulul tripra '), false))), false)
 """
 
 EXACT_VALUE_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE coalesce(list_bool_or(list_transform(patient.reaction,
-  r -> coalesce(upper(r.reactionmeddrapt) = 'KANULUL TRIPRA', false))), false)
+  lambda r: coalesce(upper(r.reactionmeddrapt) = 'KANULUL TRIPRA', false))), false)
 """
 
 WILDCARD_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE coalesce(list_bool_or(list_transform(patient.drug,
-  d -> coalesce(list_bool_or(list_transform({_TOKENS.format(x='d.medicinalproduct')},
-                t -> regexp_full_match(t, '.*oxane'))), false))), false)
+  lambda d: coalesce(list_bool_or(list_transform({_TOKENS.format(x='d.medicinalproduct')},
+                lambda t: regexp_full_match(t, '.*oxane'))), false))), false)
 """
 
 RANGE_SEARCH_SQL = f"""
@@ -456,22 +456,22 @@ WHERE {_DAY_SQL} >= DATE '2015-01-01' AND {_DAY_SQL} < DATE '2016-01-01'
 
 FIELD_PRESENCE_SQL = f"""
 SELECT safetyreportid,
-  coalesce(len(list_filter(patient.drug, d -> d.drugindication IS NOT NULL)) > 0, false) AS present
+  coalesce(len(list_filter(patient.drug, lambda d: d.drugindication IS NOT NULL)) > 0, false) AS present
 FROM ({CURRENT_DOCUMENTS_SQL})
 """
 
 BOOLEAN_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE (coalesce(list_contains(flatten(list_transform(patient.reaction,
-          r -> {_TOKENS.format(x='r.reactionmeddrapt')})), 'lisxanol'), false)
-       OR coalesce(list_contains(patient.drug.medicinalproduct, 'VELMOXANE'), false))
+          lambda r: {_TOKENS.format(x='r.reactionmeddrapt')})), 'lisxanol'), false)
+       OR coalesce(list_contains(list_transform(patient.drug, lambda x: x.medicinalproduct), 'VELMOXANE'), false))
   AND NOT coalesce(serious = '1', false)
 """
 
 ARRAY_ELEMENT_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
-WHERE coalesce(list_contains(patient.drug.medicinalproduct, 'VELMOXANE'), false)
-  AND coalesce(list_contains(patient.drug.drugcharacterization, '1'), false)
+WHERE coalesce(list_contains(list_transform(patient.drug, lambda x: x.medicinalproduct), 'VELMOXANE'), false)
+  AND coalesce(list_contains(list_transform(patient.drug, lambda x: x.drugcharacterization), '1'), false)
 """
 
 _ANY_FIELD_LEAVES = [
@@ -480,13 +480,13 @@ _ANY_FIELD_LEAVES = [
     "[sender_organization]", "[occurcountry]", "[primarysource.qualification]",
     "[primarysource.reportercountry]", "[patient.patientonsetage]",
     "[patient.patientonsetageunit]", "[patient.patientsex]",
-    "patient.reaction.reactionmeddrapt", "patient.reaction.reactionoutcome",
-    "patient.drug.medicinalproduct", "patient.drug.drugcharacterization",
-    "patient.drug.drugadministrationroute", "patient.drug.drugindication",
-    "patient.drug.drugstartdate", "patient.drug.drugenddate"]
+    "list_transform(patient.reaction, lambda x: x.reactionmeddrapt)", "list_transform(patient.reaction, lambda x: x.reactionoutcome)",
+    "list_transform(patient.drug, lambda x: x.medicinalproduct)", "list_transform(patient.drug, lambda x: x.drugcharacterization)",
+    "list_transform(patient.drug, lambda x: x.drugadministrationroute)", "list_transform(patient.drug, lambda x: x.drugindication)",
+    "list_transform(patient.drug, lambda x: x.drugstartdate)", "list_transform(patient.drug, lambda x: x.drugenddate)"]
 
 ANY_FIELD_SEARCH_SQL = f"""
 SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE list_contains(flatten(list_transform(list_concat({', '.join(_ANY_FIELD_LEAVES)}),
-        v -> {_TOKENS.format(x='v')})), 'velmoxane')
+        lambda v: {_TOKENS.format(x='v')})), 'velmoxane')
 """
