@@ -33,7 +33,8 @@ def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        # Structs compare by field name and value, as DuckDB returns them as dicts.
+        return tuple(sorted((str(k), norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "tolist"):

@@ -104,7 +104,7 @@ DROPPED_PATTERN = r"^G"
 
 def split_submissions(col: Column) -> Column:
     """``;``-separated submission numbers, trimmed, empties dropped."""
-    return F.filter(F.transform(F.split(F.coalesce(col, F.lit("")), ";"), F.trim), lambda s: s != "")
+    return F.filter(F.transform(F.split(F.coalesce(col, F.lit("")), ";"), lambda x: F.trim(x)), lambda s: s != "")
 
 
 def submission_class(number: Column) -> Column:

@@ -70,9 +70,9 @@ def split_multivalue(col: Column, sep: str = ";", distinct: bool = False) -> Col
 def zip_ingredients(names: Column, strengths: Column, units: Column, sep: str = ";") -> Column:
     """Parallel lists -> ``[{name, strength}]``; names set the length, and the
     unit is appended to the strength when present."""
-    n = F.transform(F.split(F.coalesce(names, F.lit("")), sep), F.trim)
-    s = F.transform(F.split(F.coalesce(strengths, F.lit("")), sep), F.trim)
-    u = F.transform(F.split(F.coalesce(units, F.lit("")), sep), F.trim)
+    n = F.transform(F.split(F.coalesce(names, F.lit("")), sep), lambda x: F.trim(x))
+    s = F.transform(F.split(F.coalesce(strengths, F.lit("")), sep), lambda x: F.trim(x))
+    u = F.transform(F.split(F.coalesce(units, F.lit("")), sep), lambda x: F.trim(x))
 
     def item(name: Column, i: Column) -> Column:
         st = F.get(s, i)
