@@ -80,6 +80,7 @@ def zip_ingredients(names: Column, strengths: Column, units: Column, sep: str =
         st = F.when(st == "", F.lit(None).cast("string")).otherwise(st)
         un = F.when(un == "", F.lit(None).cast("string")).otherwise(un)
         strength = F.when(un.isNotNull() & st.isNotNull(), F.concat_ws(" ", st, un)).otherwise(st)
+        name = F.when(name == "", F.lit(None).cast("string")).otherwise(name)
         return F.struct(name.alias("name"), strength.alias("strength"))
 
     items = F.transform(n, item)
