@@ -104,32 +104,89 @@ def page_after(df: DataFrame, keys: Sequence[SortKey], id_col: str, cursor: Sequ
     return top.withColumn("next_cursor", F.when(n == limit, last_id))
 
 
-def with_positions(df: DataFrame, keys: Sequence[SortKey], id_col: str,
-                   partitions: int | None = None) -> DataFrame:
-    """Add the 1-based ``position`` of every row in the total sort order.
+def _strictly_after(keys: Sequence[SortKey], values: Sequence) -> Column:
+    """Null-aware lexicographic "row comes strictly after ``values``" for a
+    full sort order (missing values sort last in both directions)."""
+    cond = F.lit(False)
+    eq = F.lit(True)
+    for key, value in zip(keys, values):
+        c = F.col(key.column)
+        if value is None:
+            beyond = F.lit(False)
+            same = c.isNull()
+        else:
+            v = F.lit(value)
+            beyond = c.isNull() | ((c < v) if key.descending else (c > v))
+            same = c.isNotNull() & (c == v)
+        cond = cond | (eq & beyond)
+        eq = eq & same
+    return cond
 
-    The table is range-partitioned on the sort keys and sorted within each
-    partition; a row's position is the number of rows in earlier partitions
-    (from a tiny per-partition count table) plus its index inside its own
-    partition. Both branches read the same exchange, so partition contents
-    agree, and no step gathers the data into one task.
+
+# Rows sampled per bucket when choosing bucket bounds, and the largest
+# number of buckets (the bound search is a tree of that many comparisons).
+SAMPLE_PER_BUCKET = 32
+MAX_BUCKETS = 4096
+
+
+def _bucket_expr(keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
+    """Number of bounds a row comes strictly after, by binary search."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_strictly_after(keys, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+    return search(0, len(bounds))
+
+
+def number_rows(df: DataFrame, keys: Sequence[SortKey], group_col: str | None = None,
+                buckets: int | None = None) -> DataFrame:
+    """Add the 1-based ``position`` of every row in the total order ``keys``
+    (which must end with a unique id), overall or within ``group_col``.
+
+    The order is cut into contiguous buckets by bounds taken from a bounded
+    sample (``SAMPLE_PER_BUCKET`` rows per bucket, sorted by Spark and
+    collected). A row's bucket is a pure function of its sort values, so
+    every step below gives the same answer however often it runs. Rows are
+    numbered inside (bucket, group) by a window whose partitions are one
+    bucket each, and a tiny table of row counts per (group, bucket) turns
+    that into a position. No step holds a whole group or the whole table in
+    one task.
     """
-    order = sort_exprs(keys, id_col)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    tagged = (sorted_df.withColumn("_mid", mid)
-              .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: numbering these is bounded by the partition count.
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return (out.withColumn("position", (F.col("_offset") + F.col("_local") + 1).cast("long"))
-            .drop("_mid", "_part", "_local", "_offset"))
+    order = list(keys) if group_col is None else [SortKey(group_col), *keys]
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(n, MAX_BUCKETS))
+    cols = [k.column for k in order]
+    total = df.count()
+    bounds: list[tuple] = []
+    if n > 1 and total > n:
+        fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
+        sample = (df.select(*cols).sample(fraction=fraction, seed=17)
+                  .orderBy(*[k.expr() for k in order]).collect())
+        step = len(sample) / n
+        picks = sorted({int(step * i) for i in range(1, n)} - {0})
+        bounds = [tuple(sample[i]) for i in picks if i < len(sample)]
+    group_key = [group_col] if group_col else []
+    tagged = df.withColumn("_bucket", _bucket_expr(order, bounds))
+    local = Window.partitionBy("_bucket", *group_key).orderBy(*[k.expr() for k in order])
+    tagged = tagged.withColumn("_local", F.row_number().over(local))
+    counts = tagged.groupBy(*group_key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(*group_key) if group_key else Window.partitionBy(F.lit(0)))
+    earlier = earlier.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (group, bucket): bounded by groups plus buckets, since each
+    # bucket covers a contiguous range of the order.
+    offsets = counts.select(*group_key, "_bucket",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    out = tagged.join(offsets, [*group_key, "_bucket"])
+    return (out.withColumn("position", (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_bucket", "_local", "_offset"))
+
+
+def with_positions(df: DataFrame, keys: Sequence[SortKey], id_col: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add the 1-based ``position`` of every row in the order ``keys`` then id."""
+    full = [k for k in keys if k.column != id_col] + [SortKey(id_col)]
+    return number_rows(df, full, None, partitions)
 
 
 def attach_total(rows: DataFrame, source: DataFrame, name: str = "total") -> DataFrame:
@@ -153,3 +210,10 @@ def traverse_pages(df: DataFrame, keys: Sequence[SortKey], id_col: str,
         raise ValueError("page_size must be positive")
     pos = with_positions(df, keys, id_col)
     return pos.withColumn("page", (F.floor((F.col("position") - 1) / page_size) + 1).cast("int"))
+
+
+def positions_within(df: DataFrame, group_col: str, keys: Sequence[SortKey],
+                     partitions: int | None = None) -> DataFrame:
+    """Add the 1-based ``position`` of every row within its group, in ``keys``
+    (ending with a unique id); see :func:`number_rows`."""
+    return number_rows(df, keys, group_col, partitions)
