@@ -67,21 +67,32 @@ def current_recalls(rows: DataFrame) -> DataFrame:
     return latest_by(rows, ["recall_number"], order)
 
 
-def recall_table(rows: DataFrame) -> DataFrame:
-    """The current recall table built from the given batch rows.
+def recall_state(rows: DataFrame) -> DataFrame:
+    """Per recall: the current row, its ordering, and the drug codes of all
+    its rows so far. States of two sets of batches merge with
+    :func:`merge_recall_state`, which gives the state of all of them.
 
-    The current row and the codes of all rows of a recall come out of one
-    aggregation, so the batch rows shuffle once by recall number.
+    The current row and the codes come out of one aggregation, so the batch
+    rows shuffle once by recall number.
     """
     others = [c for c in rows.columns if c not in ("recall_number", "batch_week", "report_date")]
     ordering = F.struct(*[F.col(c) for c in ["batch_week", "report_date"] + others])
     row = F.struct(*[F.col(c) for c in rows.columns if c != "recall_number"])
     per_row = rows.select("recall_number", row.alias("_row"), ordering.alias("_order"),
-                          extract_drug_codes(recall_text(rows)).alias("_ndcs"))
-    grouped = per_row.groupBy("recall_number").agg(
-        F.max_by("_row", "_order").alias("_row"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ndcs")))).alias("product_ndcs"))
-    out = grouped.select("recall_number", "_row.*", "product_ndcs")
+                          extract_drug_codes(recall_text(rows)).alias("product_ndcs"))
+    return merge_recall_state(per_row)
+
+
+def merge_recall_state(state: DataFrame) -> DataFrame:
+    """Combine state rows of the same recall: greatest ordering wins, codes unite."""
+    return state.groupBy("recall_number").agg(
+        F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("product_ndcs")))).alias("product_ndcs"))
+
+
+def recall_from_state(state: DataFrame) -> DataFrame:
+    """The current recall table from a recall state."""
+    out = state.select("recall_number", "_row.*", "product_ndcs")
     return out.select(
         "recall_number",
         sha256_hex(F.col("product_type"), F.col("recall_number")).alias("id"),
@@ -95,6 +106,11 @@ def recall_table(rows: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>")).alias("product_ndcs"))
 
 
+def recall_table(rows: DataFrame) -> DataFrame:
+    """The current recall table built from the given batch rows."""
+    return recall_from_state(recall_state(rows))
+
+
 def view_filter(product_type: str) -> Column:
     """The fixed filter of one product-type view of the recall table."""
     return F.col("product_type") == F.lit(product_type)
