@@ -15,6 +15,7 @@ CASES = [
     (V.submission_classify, V.SUBMISSION_CLASSIFY_SQL),
     (V.device_event_first_device, V.FIRST_DEVICE_SQL),
     (V.device_public_projection, V.PUBLIC_PROJECTION_SQL),
+    (V.device_dimension_build, V.DEVICE_DIMENSION_SQL),
 ]
 
 

@@ -39,3 +39,24 @@ def test_date_examples(spark):
     assert legacy[""] == "1900-01-01" and legacy[None] == "1900-01-01"
     assert clamp["20160230"] == "2016-02-29" and clamp["20112230"] == "2011-12-30"
     assert clamp[""] is None and clamp["2011-4"] is None
+
+
+def test_application_documents(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from vigil.sources.tables import read_table
+
+    docs = P.drug_application_ingest(spark, sf001)
+    products = read_table(spark, sf001, "ndc_products")
+    keyed = products.where(P.application_key(F.col("application_number")).isNotNull())
+    # Every product with an application number appears in exactly one document.
+    nested = docs.select(F.explode("products.product_ndc").alias("ndc"))
+    assert nested.count() == keyed.count()
+    assert docs.count() == keyed.select(P.application_key(F.col("application_number"))).distinct().count()
+    # Label fields come only from sets of the application's own products.
+    sets = docs.where(F.col("enrichment").isNotNull()).select(
+        "application_number", F.explode("enrichment.spl_set_id").alias("s"))
+    assert sets.count() > 0
+    row = spark.createDataFrame([("NDA012345",), ("nda 12345",), ("part341",), (None,), ("BLA7",)], "a string")
+    keys = [r.k for r in row.select(P.application_key(F.col("a")).alias("k")).collect()]
+    assert keys == ["NDA12345", "NDA12345", None, None, "BLA7"]

@@ -419,3 +419,67 @@ LEFT JOIN t ON t.key = m.mdr_report_key
 """
 
 PUBLIC_PROJECTION_SQL = "SELECT * FROM device_event_devices"
+
+
+# ---------------------------------------------------------------- device dimension
+
+
+def submissions_by_code(devices: DataFrame) -> DataFrame:
+    """Per product code: the distinct clearance and approval numbers reported
+    with devices of that code.
+
+    ``collect_set`` combines on the map side, so the most common product codes
+    add one partial set per task, not one hot partition of raw rows.
+    """
+    nums = devices.select(F.col("device_report_product_code").alias("product_code"),
+                          F.explode(split_submissions(F.col("pma_pmn_number"))).alias("_num"))
+    nums = nums.where(F.col("product_code").isNotNull() & (F.trim("product_code") != ""))
+    kind = submission_class(F.col("_num"))
+    g = nums.groupBy("product_code").agg(
+        F.collect_set(F.when(kind == "clearance", F.col("_num"))).alias("k_numbers"),
+        F.collect_set(F.when(kind == "approval", F.col("_num"))).alias("pma_numbers"))
+    return g.select("product_code", F.array_sort("k_numbers").alias("k_numbers"),
+                    F.array_sort("pma_numbers").alias("pma_numbers"))
+
+
+def device_dimension(classes: DataFrame, devices: DataFrame) -> DataFrame:
+    """One reference row per product code: classification fields (scalars)
+    and the clearance and approval numbers known for the code (sets).
+
+    Sources are reduced to one row per code before a full outer join, so a
+    code present in only one source still gets a row.
+    """
+    cls = classes.where(F.col("product_code").isNotNull() & (F.trim("product_code") != "")).select(
+        "product_code", "device_name", "device_class", "regulation_number",
+        "medical_specialty_description")
+    out = cls.join(submissions_by_code(devices), "product_code", "full_outer")
+    empty = F.array().cast("array<string>")
+    return out.select("product_code", "device_name", "device_class", "regulation_number",
+                      "medical_specialty_description",
+                      F.coalesce("k_numbers", empty).alias("k_numbers"),
+                      F.coalesce("pma_numbers", empty).alias("pma_numbers"))
+
+
+def device_dimension_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device reference rows per product code from classes and reported submissions."""
+    classes = classes_with_specialty(read_table(spark, base_dir, "device_classes"),
+                                     read_table(spark, base_dir, "code_lookup"))
+    return device_dimension(classes, read_table(spark, base_dir, "device_event_devices"))
+
+
+DEVICE_DIMENSION_SQL = f"""
+WITH c AS ({_CLASSES_SQL}),
+n AS (SELECT device_report_product_code AS product_code, unnest({_NUMS_SQL}) AS num
+      FROM device_event_devices WHERE device_report_product_code IS NOT NULL
+        AND trim(device_report_product_code) <> ''),
+s AS (SELECT product_code,
+        list_sort(list_distinct(list(num) FILTER (WHERE regexp_matches(num, '^(K|BK|DEN)')))) AS k_numbers,
+        list_sort(list_distinct(list(num) FILTER (WHERE NOT regexp_matches(num, '^(K|BK|DEN)')
+                                                   AND regexp_matches(num, '^(P|N|D[0-9]|BP|H)')))) AS pma_numbers
+      FROM n GROUP BY product_code)
+SELECT coalesce(c.product_code, s.product_code) AS product_code, c.device_name, c.device_class,
+  c.regulation_number, c.medical_specialty_description,
+  coalesce(s.k_numbers, []) AS k_numbers, coalesce(s.pma_numbers, []) AS pma_numbers
+FROM (SELECT * FROM c WHERE product_code IS NOT NULL AND trim(product_code) <> '') c
+FULL OUTER JOIN s ON s.product_code = c.product_code
+"""

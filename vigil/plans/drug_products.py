@@ -321,3 +321,70 @@ SELECT raw, regexp_replace(raw, '[^0-9-]', '', 'g') AS cleaned,
 FROM (SELECT product_ndc AS raw FROM ndc_packages UNION SELECT ndc_package_code FROM ndc_packages)
 WHERE raw IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- applications
+
+# Application numbers of approved drugs: type prefix and number.
+APPLICATION_PATTERN = r"^(NDA|ANDA|BLA)\s*0*([0-9]+)$"
+
+
+def application_key(number: Column) -> Column:
+    """Join key of an application number: its type and its digits without
+    leading zeros (``NDA012345`` -> ``NDA12345``); NULL for other numbers
+    such as monograph citations (``part341``)."""
+    t = F.upper(F.trim(number))
+    return F.when(t.rlike(APPLICATION_PATTERN),
+                  F.concat(F.regexp_extract(t, APPLICATION_PATTERN, 1),
+                           F.regexp_extract(t, APPLICATION_PATTERN, 2)))
+
+
+def application_documents(products: DataFrame, dim: DataFrame) -> DataFrame:
+    """One document per application: its products and the label fields of
+    the original packagers' products under it.
+
+    Products are nested per application in one aggregation; the label
+    fields are summarized per application before the join, so neither side
+    fans out.
+    """
+    p = products.withColumn("application_key", application_key(F.col("application_number"))).where(
+        F.col("application_key").isNotNull())
+    item = F.struct(
+        F.col("product_ndc"),
+        brand_with_suffix(blank_to_null(F.col("proprietary_name")), F.col("proprietary_name_suffix"))
+        .alias("brand_name"),
+        F.col("dosage_form_name").alias("dosage_form"),
+        split_multivalue(blank_to_null(F.col("route_name")), ";").alias("route"),
+        F.col("marketing_category_name").alias("marketing_status"),
+        zip_ingredients(blank_to_null(F.col("substance_name")),
+                        blank_to_null(F.col("active_numerator_strength")),
+                        blank_to_null(F.col("active_ingred_unit"))).alias("active_ingredients"))
+    docs = p.groupBy("application_key").agg(
+        F.min("application_number").alias("application_number"),
+        F.array_sort(F.array_distinct(F.collect_list("labeler_name"))).alias("sponsor_names"),
+        F.sort_array(F.collect_list(item)).alias("products"))
+
+    def ss(c: str) -> Column:
+        return F.array_sort(F.array_distinct(F.filter(F.collect_list(c), lambda v: v != "")))
+
+    d = (dim.where(F.col("is_original_packager"))
+         .withColumn("application_key", application_key(F.col("application_number")))
+         .where(F.col("application_key").isNotNull()))
+    label = d.groupBy("application_key").agg(
+        ss("brand_name").alias("brand_name"), ss("generic_name").alias("generic_name"),
+        ss("labeler_name").alias("manufacturer_name"), ss("product_ndc").alias("product_ndc"),
+        ss("current_spl_id").alias("spl_id"), ss("set_id").alias("spl_set_id"))
+    out = docs.join(label, "application_key", "left")
+    enrichment = F.when(F.col("spl_set_id").isNotNull(), F.struct(
+        "brand_name", "generic_name", "manufacturer_name", "product_ndc", "spl_id", "spl_set_id"))
+    return out.select("application_number", "sponsor_names", "products",
+                      enrichment.alias("enrichment"))
+
+
+def drug_application_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drug applications of the product directory, one document each, with label fields."""
+    products = read_table(spark, base_dir, "ndc_products")
+    dim = drug_dimension(products, read_table(spark, base_dir, "ndc_packages"),
+                         read_table(spark, base_dir, "label_versions"))
+    dim = dim.join(products.select("product_id", "application_number"), "product_id")
+    return application_documents(products, dim)
