@@ -52,9 +52,40 @@ def current_reports(raw: DataFrame) -> DataFrame:
     return latest_by(raw, ["safetyreportid"], order)
 
 
-def current_documents(raw: DataFrame) -> DataFrame:
-    """Current cases that have a patient: the documents searches run over."""
-    return current_reports(raw).where(F.col("patient").isNotNull())
+# Columns that decide which row of a case is current.
+ORDER_COLUMNS = ["safetyreportversion", "source_quarter", "receiptdate", "receivedate", "serious",
+                 "seriousnessdeath", "sender_organization"]
+
+
+def slim_reports(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """The id, the ordering columns and only the requested fields of each
+    report row, so the pick of the current row shuffles and reads no more
+    than the request needs.
+
+    ``fields`` are dotted paths; paths under ``patient`` keep a pruned
+    ``patient`` struct that is NULL exactly when the report has no patient.
+    """
+    top = [f for f in fields if "." not in f and f != "patient"]
+    sub = [f.split(".", 1)[1] for f in fields if f.startswith("patient.")]
+    cols = ["safetyreportid"] + [c for c in ORDER_COLUMNS] + [c for c in top if c not in ORDER_COLUMNS]
+    out = [F.col(c) for c in dict.fromkeys(cols)]
+    if "patient" in fields:
+        out.append(F.col("patient"))
+    else:
+        heads = list(dict.fromkeys(p.split(".", 1)[0] for p in sub))
+        pruned = F.struct(*[F.col(f"patient.{h}").alias(h) for h in heads]) if heads else F.lit(True)
+        out.append(F.when(F.col("patient").isNotNull(), pruned).alias("patient"))
+    return raw.select(*out)
+
+
+def current_documents(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Current cases that have a patient: the documents searches run over.
+
+    With ``fields``, only those paths (plus the id and ordering columns) are
+    carried; without, the whole report row.
+    """
+    rows = raw if fields is None else slim_reports(raw, fields)
+    return current_reports(rows).where(F.col("patient").isNotNull())
 
 
 def typed_cases(docs: DataFrame) -> DataFrame:
@@ -75,15 +106,16 @@ def typed_cases(docs: DataFrame) -> DataFrame:
 
 def case_table(raw: DataFrame) -> DataFrame:
     """Current case table: one typed row per current case with a patient."""
-    return typed_cases(current_documents(raw))
+    return typed_cases(current_documents(
+        raw, ["patient.patientonsetage", "patient.drug", "patient.reaction"]))
 
 
 def with_receive_day(docs: DataFrame) -> DataFrame:
     return docs.withColumn("receive_day", parse_date(F.col("receivedate"), "yyyyMMdd"))
 
 
-def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_documents(read_table(spark, base_dir, "drug_event_reports"))
+def _docs(spark: SparkSession, base_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return current_documents(read_table(spark, base_dir, "drug_event_reports"), fields)
 
 
 # ---------------------------------------------------------------- jobs
@@ -133,24 +165,24 @@ def reaction_values(docs: DataFrame) -> Column:
 
 def reaction_term_counts(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     """Documents per reaction term, most frequent first."""
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, ["patient.reaction"])
     return count_terms(docs, reaction_values(docs), limit)
 
 
 def top_terms_approx(spark: SparkSession, base_dir: str, limit: int = 100,
                      error: float = 0.01) -> DataFrame:
     """Top reaction terms with counts at most ``error`` x cases below the truth."""
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, ["patient.reaction"])
     return approx_top_terms(docs, reaction_values(docs), limit, error)
 
 
 def drug_event_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [])
     return count_by_day(docs, parse_date(F.col("receivedate"), "yyyyMMdd"))
 
 
 def search_daily_counts(spark: SparkSession, base_dir: str, product: str = "VELMOXANE") -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, ["patient.drug"])
     hits = docs.where(S.match_exact(docs, "patient.drug.medicinalproduct", product))
     return count_by_day(hits, parse_date(F.col("receivedate"), "yyyyMMdd"))
 
@@ -159,7 +191,7 @@ DEFAULT_ORDER = [SortKey("receive_day", descending=True)]
 
 
 def _sortable(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_receive_day(_docs(spark, base_dir)).select(
+    return with_receive_day(_docs(spark, base_dir, [])).select(
         "safetyreportid", "receive_day", "serious", "sender_organization")
 
 
@@ -207,7 +239,7 @@ def cursor_traversal(spark: SparkSession, base_dir: str, page_size: int = 1000)
 
 def batch_report_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current cases per source drop."""
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [])
     return docs.groupBy("source_quarter").agg(F.count(F.lit(1)).alias("cases"))
 
 
@@ -224,30 +256,30 @@ def _ids(df: DataFrame) -> DataFrame:
 
 
 def match_all_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ids(_docs(spark, base_dir).where(S.match_all()))
+    return _ids(_docs(spark, base_dir, []).where(S.match_all()))
 
 
 def term_search(spark: SparkSession, base_dir: str, text: str = "lisxanol TRIPRA",
                 path: str = "patient.reaction.reactionmeddrapt") -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [path])
     return _ids(docs.where(S.match_terms(docs, path, text)))
 
 
 def phrase_search(spark: SparkSession, base_dir: str, phrase: str = "kanulul tripra",
                   path: str = "patient.drug.drugindication") -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [path])
     return _ids(docs.where(S.match_phrase(docs, path, phrase)))
 
 
 def exact_value_search(spark: SparkSession, base_dir: str, value: str = "KANULUL TRIPRA",
                        path: str = "patient.reaction.reactionmeddrapt") -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [path])
     return _ids(docs.where(S.match_exact(docs, path, value, upper=True)))
 
 
 def wildcard_search(spark: SparkSession, base_dir: str, pattern: str = "*oxAne",
                     path: str = "patient.drug.medicinalproduct") -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [path])
     return _ids(docs.where(S.match_wildcard(docs, path, pattern)))
 
 
@@ -259,7 +291,7 @@ def range_search(spark: SparkSession, base_dir: str, lower: str | None = "201501
     def day(s):
         return dt.datetime.strptime(s, "%Y%m%d").date() if s else None
 
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [])
     cond = S.in_range(docs, "receivedate", day(lower), day(upper), include_lower, include_upper,
                       convert=lambda v: parse_date(v, "yyyyMMdd"))
     return _ids(docs.where(cond))
@@ -267,13 +299,13 @@ def range_search(spark: SparkSession, base_dir: str, lower: str | None = "201501
 
 def field_presence_search(spark: SparkSession, base_dir: str,
                           path: str = "patient.drug.drugindication") -> DataFrame:
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, [path])
     return docs.select("safetyreportid", S.has_value(docs, path).alias("present"))
 
 
 def boolean_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """(term 'lisxanol' on reactions OR exact 'VELMOXANE' on products) AND NOT serious = '1'."""
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, ["patient.reaction", "patient.drug"])
     either = S.combine(should=[
         S.match_terms(docs, "patient.reaction.reactionmeddrapt", "lisxanol"),
         S.match_exact(docs, "patient.drug.medicinalproduct", "VELMOXANE")])
@@ -288,7 +320,7 @@ def any_field_search(spark: SparkSession, base_dir: str, term: str = "velmoxane"
 
 def array_element_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two predicates on one array path, each satisfied by any element."""
-    docs = _docs(spark, base_dir)
+    docs = _docs(spark, base_dir, ["patient.drug"])
     cond = S.combine(must=[
         S.match_exact(docs, "patient.drug.medicinalproduct", "VELMOXANE"),
         S.match_exact(docs, "patient.drug.drugcharacterization", "1")])
