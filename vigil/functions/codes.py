@@ -117,3 +117,14 @@ def submission_class(number: Column) -> Column:
 def sha256_hex(*cols: Column) -> Column:
     """Lower-case hex SHA-256 of the columns concatenated with no separator."""
     return F.sha2(F.concat(*cols), 256)
+
+
+def identifier_id(agency: Column, primary_id: Column) -> Column:
+    """Document id of a device identifier record: lower-cased issuing agency,
+    an underscore, and the primary identifier (``gs1_00844588018923``)."""
+    return F.concat(F.lower(F.trim(agency)), F.lit("_"), F.trim(primary_id))
+
+
+def report_id_without_check(report_id: Column) -> Column:
+    """A report id with its trailing check digit part (``-N``) removed."""
+    return F.regexp_replace(report_id, r"-\d$", "")
