@@ -67,3 +67,15 @@ def test_write_partitioned(spark, sf001):
     assert os.path.isdir(os.path.join(out, "data", "partition=all_other"))
     schema = spark.read.text(os.path.join(out, "schema")).first()[0]
     assert "safetyreportid" in schema
+
+
+def test_export_manifest_matches_partitions(spark, sf001):
+    man = {r.partition: r for r in X.export_manifest(spark, sf001).collect()}
+    parts = {}
+    for r in X.quarter_partitioned_export(spark, sf001).collect():
+        parts[r.partition] = parts.get(r.partition, 0) + 1
+    assert {p: m.records for p, m in man.items()} == parts
+    for p, m in man.items():
+        assert m.files == -(-m.records // X.DRUG_EVENT_CHUNK_ROWS)
+        assert m.display_name == ("All other data" if p == "all_other" else f"{p[:4]} Q{p[5]}")
+        assert m.size_mb >= 0

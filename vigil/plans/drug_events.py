@@ -48,13 +48,14 @@ def current_reports(raw: DataFrame) -> DataFrame:
     """
     order = [version_number(F.col("safetyreportversion")), F.col("source_quarter"),
              F.col("receiptdate"), F.col("receivedate"), F.col("serious"),
-             F.col("seriousnessdeath"), F.col("sender_organization")]
+             F.col("seriousnessdeath"), F.col("sender_organization"), F.col("companynumb"),
+             F.col("occurcountry")]
     return latest_by(raw, ["safetyreportid"], order)
 
 
 # Columns that decide which row of a case is current.
 ORDER_COLUMNS = ["safetyreportversion", "source_quarter", "receiptdate", "receivedate", "serious",
-                 "seriousnessdeath", "sender_organization"]
+                 "seriousnessdeath", "sender_organization", "companynumb", "occurcountry"]
 
 
 def slim_reports(raw: DataFrame, fields: list[str]) -> DataFrame:
@@ -339,7 +340,8 @@ SELECT * EXCLUDE (_rn) FROM (
                   THEN CAST(safetyreportversion AS BIGINT) END DESC NULLS LAST,
              source_quarter DESC, receiptdate DESC, receivedate DESC NULLS LAST,
              serious DESC NULLS LAST, seriousnessdeath DESC NULLS LAST,
-             sender_organization DESC NULLS LAST) AS _rn
+             sender_organization DESC NULLS LAST, companynumb DESC NULLS LAST,
+             occurcountry DESC NULLS LAST) AS _rn
   FROM drug_event_reports) WHERE _rn = 1
 """
 
