@@ -192,10 +192,10 @@ def with_positions(df: DataFrame, keys: Sequence[SortKey], id_col: str,
 def attach_total(rows: DataFrame, source: DataFrame, name: str = "total") -> DataFrame:
     """Put the exact row count of ``source`` on every row of ``rows``.
 
-    The count is a one-row aggregate, broadcast and joined on a constant key.
+    The count is a scalar subquery: one partial count per task, combined into
+    a single value, with no join.
     """
-    total = source.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return rows.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    return rows.withColumn(name, source.select(F.count(F.lit(1))).scalar())
 
 
 def traverse_pages(df: DataFrame, keys: Sequence[SortKey], id_col: str,
