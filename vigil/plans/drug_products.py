@@ -57,14 +57,17 @@ def current_labels(labels: DataFrame, key: Column, eligible: Column | None = Non
 def label_table(labels: DataFrame) -> DataFrame:
     """Current human or cellular label per document set."""
     eligible = F.lower(F.col("document_type")).rlike(LABEL_TYPE_PATTERN)
-    cur = current_labels(labels, F.lower(F.col("set_id")), eligible)
+    # Sizes are taken before the pick, so section texts never shuffle.
+    slim = labels.where(eligible).select(
+        "set_id", "spl_id", "version_number", "effective_time", "title",
+        (F.coalesce(F.size("source_ndcs"), F.lit(0)) == 0).alias("is_original_packager"),
+        F.coalesce(F.size("sections"), F.lit(0)).cast("int").alias("n_sections"))
+    cur = current_labels(slim, F.lower(F.col("set_id")))
     return cur.select(
         F.col("_set").alias("set_id"), F.lower(F.col("spl_id")).alias("spl_id"),
         F.col("_version").alias("version"),
         clamped_compact_date(F.col("effective_time")).alias("effective_date"),
-        "title",
-        (F.coalesce(F.size("source_ndcs"), F.lit(0)) == 0).alias("is_original_packager"),
-        F.coalesce(F.size("sections"), F.lit(0)).cast("int").alias("n_sections"))
+        "title", "is_original_packager", "n_sections")
 
 
 def sections_by_code(sections: Column) -> Column:
@@ -107,9 +110,11 @@ def drug_dimension(products: DataFrame, packages: DataFrame, labels: DataFrame)
     before the join, so a product never fans out.
     """
     rows = labels.select(F.lower("spl_id").alias("_spl"), F.lower("set_id").alias("set_id"))
-    current = current_labels(labels, F.lower(F.col("set_id"))).select(
+    slim = labels.select("set_id", "spl_id", "version_number",
+                         (F.coalesce(F.size("source_ndcs"), F.lit(0)) == 0).alias("is_original_packager"))
+    current = current_labels(slim, F.lower(F.col("set_id"))).select(
         F.col("_set").alias("set_id"), F.lower("spl_id").alias("current_spl_id"),
-        (F.coalesce(F.size("source_ndcs"), F.lit(0)) == 0).alias("is_original_packager"))
+        "is_original_packager")
     p = products.withColumn("_spl", F.lower(label_id_of_product(F.col("product_id"))))
     linked = p.join(rows, "_spl", "inner").join(current, "set_id", "inner")
     codes = (packages.groupBy("product_id")
