@@ -11,6 +11,7 @@ CASES = [
     (R.recall_view_search, R.RECALL_VIEW_SEARCH_SQL),
     (R.search_match_total, R.SEARCH_MATCH_TOTAL_SQL),
     (R.upsert_changed_documents, R.UPSERT_SQL),
+    (R.recall_report_date_counts, R.RECALL_REPORT_DATE_COUNTS_SQL),
 ]
 
 

@@ -483,3 +483,25 @@ SELECT coalesce(c.product_code, s.product_code) AS product_code, c.device_name,
 FROM (SELECT * FROM c WHERE product_code IS NOT NULL AND trim(product_code) <> '') c
 FULL OUTER JOIN s ON s.product_code = c.product_code
 """
+
+
+def device_product_code_counts(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
+    """Count request on device reports: current reports per device product code.
+
+    A code repeated among one report's devices counts once. The most common
+    codes hold a large share of all devices; the count combines on the map
+    side, so they never form one hot shuffle partition.
+    """
+    from vigil.operators.aggregate import count_terms
+
+    docs = device_event_ingest(spark, base_dir)
+    return count_terms(docs, F.col("devices.product_code"), limit)
+
+
+DEVICE_PRODUCT_CODE_COUNTS_SQL = f"""
+WITH d AS ({DEVICE_INGEST_SQL}),
+t AS (SELECT DISTINCT mdr_report_key, unnest(list_transform(devices, lambda x: x.product_code)) AS term FROM d),
+c AS (SELECT term, count(*) AS count FROM t WHERE term IS NOT NULL AND term <> '' GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank, term, count
+FROM c ORDER BY count DESC, term LIMIT 100
+"""

@@ -340,3 +340,16 @@ SELECT coalesce(b.id, t.id) AS id, coalesce(b.recall_number, t.recall_number) AS
   CASE WHEN b.id IS NULL THEN t.status ELSE b.status END AS status
 FROM t FULL OUTER JOIN b ON t.id = b.id
 """
+
+
+def recall_report_date_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count request by date on recalls: current recalls per report day."""
+    from vigil.operators.aggregate import count_by_day
+
+    return count_by_day(recall_ingest(spark, base_dir), F.col("report_date"))
+
+
+RECALL_REPORT_DATE_COUNTS_SQL = f"""
+SELECT strftime(report_date, '%Y%m%d') AS time, count(*) AS count
+FROM ({RECALL_TABLE_SQL}) WHERE report_date IS NOT NULL GROUP BY report_date ORDER BY report_date
+"""
