@@ -34,7 +34,7 @@ def _rebuild(col: Column, dtype: T.DataType, path: str, renames: Mapping[str, st
 def rename_nested(df: DataFrame, renames: Mapping[str, str | None]) -> DataFrame:
     """Rename (``path -> new name``) or remove (``path -> None``) fields at any
     depth. Paths are dotted and pass through arrays without an index
-    (``openfda.k_number``, ``products.name``)."""
+    (``enrichment.k_number``, ``products.name``)."""
     out = []
     for f in df.schema.fields:
         if f.name in renames and renames[f.name] is None:
