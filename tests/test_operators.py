@@ -116,3 +116,41 @@ def test_sinks(spark):
             for line in open(os.path.join(root, "keyed", f)) if line.strip()]
     merged = {k: v for o in objs for k, v in o.items()}
     assert merged == {"1": {"id": "1", "v": "a"}, "2": {"id": "2"}}
+
+
+def test_merge_deltas_inherits_base_text(spark):
+    from vigil.operators.ranking import merge_deltas
+
+    base = spark.createDataFrame([("1", "old", "base text"), ("2", "b2", "t2"), ("3", "b3", "t3")],
+                                 "k string, v string, text string")
+    adds = spark.createDataFrame([("2", "a2", "added"), ("4", "a4", "new")], "k string, v string, text string")
+    changes = spark.createDataFrame([("1", "c1", ""), ("2", "c2", None)], "k string, v string, text string")
+    got = {r.k: (r.v, r.text) for r in merge_deltas(base, adds, changes, ["k"], inherit=["text"]).collect()}
+    assert got == {"1": ("c1", "base text"), "2": ("c2", "t2"), "3": ("b3", "t3"), "4": ("a4", "new")}
+
+
+def test_downloads_from_both_logs(spark):
+    from vigil.plans.usage import downloads_from_logs
+
+    cols = "date string, method string, path string, status string, bytes string, user_agent string"
+    cdn = spark.createDataFrame([("2020-01-02", "GET", "/download/drug/event/a.zip", "200", "10", "curl"),
+                                 ("2020-01-02", "GET", "/download/drug/event/b.zip", "200", "5", "Googlebot")], cols)
+    store = spark.createDataFrame([("2018-01-02", "GET", "/download/food/event/a.zip", "206", "7", None),
+                                   ("2020-05-01", "GET", "/download/food/event/a.zip", "200", "9", None),
+                                   ("2018-01-03", "HEAD", "/download/food/event/a.zip", "200", "1", None)], cols)
+    datasets = spark.createDataFrame([("drug/event", "/download/drug/event/"),
+                                      ("food/event", "/download/food/event/")], "dataset string, prefix string")
+    got = {r.dataset: (r.downloads, r.bytes) for r in downloads_from_logs(cdn, store, datasets, "2019-12-31").collect()}
+    assert got == {"drug/event": (1, 10), "food/event": (1, 7)}
+
+
+def test_page_fields(spark):
+    from vigil.functions.markup import page_fields, terminated_date
+
+    # Made-up recall detail page for the test.
+    html = ("<table><tr><th>Recall Number</th><td> Z-1234-2020 </td></tr>"
+            "<tr><th>Recall Status<sup>1</sup></th><td>Terminated on 5/6/2021</td></tr></table>")
+    r = spark.createDataFrame([(html,)], "h string").select(page_fields(F.col("h")).alias("m")).first()
+    assert r.m == {"Recall Number": "Z-1234-2020", "Recall Status 1": "Terminated on 5/6/2021"}
+    d = spark.range(1).select(terminated_date(F.lit("Terminated on 5/6/2021")).alias("d")).first().d
+    assert str(d) == "2021-05-06"

@@ -72,3 +72,25 @@ def label_metadata(df: DataFrame, col: str = "xml") -> DataFrame:
     """Label metadata from label XML text."""
     out = extract_xml_fields(df, col, LABEL_FIELDS, LABEL_LISTS)
     return out.withColumn("spl_id", F.lower("spl_id")).withColumn("set_id", F.lower("set_id"))
+
+
+# Header and cell pairs of a two-column HTML detail table.
+TABLE_ROW = r"<tr[^>]*>\s*<th[^>]*>(.*?)</th>\s*<td[^>]*>(.*?)</td>"
+
+
+def page_fields(html: Column) -> Column:
+    """A stored detail page's header/cell pairs as a map, tags removed and
+    white space collapsed (``Recall Number -> Z-1234-2020``)."""
+    heads = F.regexp_extract_all(html, F.lit(TABLE_ROW), 1)
+    cells = F.regexp_extract_all(html, F.lit(TABLE_ROW), 2)
+
+    def clean(c: Column) -> Column:
+        return F.trim(F.regexp_replace(F.regexp_replace(c, r"<[^>]+>", " "), r"\s+", " "))
+
+    return F.map_from_arrays(F.transform(heads, clean), F.transform(cells, clean))
+
+
+def terminated_date(status: Column) -> Column:
+    """The date of a ``Terminated on <M/d/yyyy>`` status, else NULL."""
+    d = F.regexp_extract(status, r"Terminated on\s+(\d{1,2}/\d{1,2}/\d{4})", 1)
+    return F.when(d != "", F.try_to_date(d, "M/d/yyyy"))

@@ -30,3 +30,31 @@ def deduplicate(df: DataFrame, keys: Sequence[str] | None = None,
     if not keys:
         return df.distinct()
     return latest_by(df, keys, order or [F.lit(0)])
+
+
+def merge_deltas(base: DataFrame, adds: DataFrame, changes: DataFrame, keys: Sequence[str],
+                 inherit: Sequence[str] = ()) -> DataFrame:
+    """Next base table: a change beats an add, which beats the base row.
+
+    There are no deletes: keys only in the base survive. A column in
+    ``inherit`` that is NULL or blank in the winning row takes the value of
+    the key's base row (a change file that leaves the narrative empty keeps
+    the base narrative). One aggregation picks the winner and the base value
+    together, so every input row shuffles once by key.
+    """
+    tagged = (base.withColumn("_rank", F.lit(0))
+              .unionByName(adds.withColumn("_rank", F.lit(1)))
+              .unionByName(changes.withColumn("_rank", F.lit(2))))
+    cols = [c for c in tagged.columns if c not in keys and c != "_rank"]
+    aggs = [F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_rank")).alias("_row")]
+    for c in inherit:
+        aggs.append(F.max(F.when(F.col("_rank") == 0, F.col(c))).alias(f"_base_{c}"))
+    g = tagged.groupBy(*keys).agg(*aggs)
+    out = []
+    for c in cols:
+        v = F.col(f"_row.`{c}`")
+        if c in inherit:
+            blank = v.isNull() | (F.trim(v.cast("string")) == "")
+            v = F.when(blank, F.coalesce(F.col(f"_base_{c}"), v)).otherwise(v)
+        out.append(v.alias(c))
+    return g.select(*keys, *out)

@@ -130,3 +130,27 @@ SELECT regexp_replace(path, '/$', '') AS endpoint, count(*) AS requests, avg(lat
        WHEN count(*) FILTER (WHERE status BETWEEN 500 AND 599) > 1 THEN 'YELLOW' ELSE 'GREEN' END AS status
 FROM api_requests GROUP BY 1
 """
+
+
+def downloads_from_logs(cdn: DataFrame, object_store: DataFrame, datasets: DataFrame,
+                        cutoff: str | None = None, patterns: list[str] = BOT_PATTERNS) -> DataFrame:
+    """Successful non-bot downloads per dataset from both download log kinds.
+
+    Both logs are read as ``date, method, path, status, bytes, user_agent``
+    (see :func:`vigil.sources.raw.read_access_logs`). Object store lines
+    dated after ``cutoff`` (``yyyy-MM-dd``) are ignored, since the CDN log
+    covers that period. ``datasets`` holds ``(dataset, prefix)``: a request
+    counts for the dataset whose path prefix it starts with. The prefix
+    table is small and broadcast after a size check; the prefix match is a
+    ``startswith`` join condition on it.
+    """
+    from vigil.operators.joins import small_side
+
+    store = object_store if cutoff is None else object_store.where(F.col("date") <= cutoff)
+    logs = cdn.select("date", "method", "path", "status", "bytes", "user_agent").unionByName(
+        store.select("date", "method", "path", "status", "bytes", "user_agent"))
+    ok = logs.where((F.col("method") == "GET") & F.col("status").cast("int").between(200, 299)
+                    & ~is_bot(F.col("user_agent"), patterns))
+    matched = ok.join(small_side(datasets), F.col("path").startswith(F.col("prefix")))
+    return matched.groupBy("dataset").agg(F.count(F.lit(1)).alias("downloads"),
+                                          F.sum(F.col("bytes").cast("long")).alias("bytes"))
