@@ -140,9 +140,10 @@ def downloads_from_logs(cdn: DataFrame, object_store: DataFrame, datasets: DataF
     (see :func:`vigil.sources.raw.read_access_logs`). Object store lines
     dated after ``cutoff`` (``yyyy-MM-dd``) are ignored, since the CDN log
     covers that period. ``datasets`` holds ``(dataset, prefix)``: a request
-    counts for the dataset whose path prefix it starts with. The prefix
-    table is small and broadcast after a size check; the prefix match is a
-    ``startswith`` join condition on it.
+    counts for the dataset whose path prefix (ending in ``/``, prefixes not
+    nested in one another) it starts with. Each path yields its own folder
+    prefixes, so the match is an equi-join on the prefix; the prefix table is
+    small and broadcast after a size check.
     """
     from vigil.operators.joins import small_side
 
@@ -151,6 +152,10 @@ def downloads_from_logs(cdn: DataFrame, object_store: DataFrame, datasets: DataF
         store.select("date", "method", "path", "status", "bytes", "user_agent"))
     ok = logs.where((F.col("method") == "GET") & F.col("status").cast("int").between(200, 299)
                     & ~is_bot(F.col("user_agent"), patterns))
-    matched = ok.join(small_side(datasets), F.col("path").startswith(F.col("prefix")))
+    parts = F.split(F.col("path"), "/")
+    folders = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
+                          lambda i: F.concat(F.array_join(F.slice(parts, 1, i + 1), "/"), F.lit("/")))
+    candidates = ok.select("bytes", F.explode(folders).alias("prefix"))
+    matched = candidates.join(small_side(datasets), "prefix")
     return matched.groupBy("dataset").agg(F.count(F.lit(1)).alias("downloads"),
                                           F.sum(F.col("bytes").cast("long")).alias("bytes"))
