@@ -74,3 +74,13 @@ def lookup_with_fallback(df: DataFrame, id_col: str, names_col: str, primary: Da
                                 .alias("matches"))
     return df.join(per, id_col, "left").withColumn(
         "matches", F.coalesce("matches", F.array().cast("array<string>")))
+
+
+def broadcast_within(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``bound_rows``, a proven upper bound of its row
+    count (such as a multiple of a source table's size), is small enough.
+
+    Use this instead of :func:`small_side` when ``df`` is expensive to
+    compute and a bound is known from its inputs: no extra job runs.
+    """
+    return F.broadcast(df) if bound_rows <= max_rows else df
