@@ -154,3 +154,40 @@ def test_page_fields(spark):
     assert r.m == {"Recall Number": "Z-1234-2020", "Recall Status 1": "Terminated on 5/6/2021"}
     d = spark.range(1).select(terminated_date(F.lit("Terminated on 5/6/2021")).alias("d")).first().d
     assert str(d) == "2021-05-06"
+
+
+def test_upc_e_round_trip(spark):
+    from vigil.functions.codes import code_is_valid, upc_a_to_e, upc_e_to_a
+
+    # Standard examples: UPC-E and their UPC-A forms.
+    pairs = [("04252614", "042100005264"), ("01234565", "012345000065"), ("01234531", "012300000451"),
+             ("01234543", "012340000053")]
+    df = spark.createDataFrame(pairs, "e string, a string")
+    got = df.select(upc_e_to_a(F.col("e")).alias("a2"), upc_a_to_e(F.col("a")).alias("e2"),
+                    code_is_valid(F.col("a")).alias("ok")).collect()
+    assert [r.a2 for r in got] == [a for _, a in pairs]
+    assert [r.e2 for r in got] == [e for e, _ in pairs]
+    assert all(r.ok for r in got)
+
+
+def test_label_sections_and_scanned_barcodes(spark):
+    from vigil.functions.markup import first_scanned_barcode, label_sections
+
+    # Made-up label and scanner report for the test.
+    label = ('<document xmlns="urn:hl7-org:v3"><id root="AB-1"/><component><structuredBody>'
+             '<section><code code="34067-9"/><title>Uses</title><text>Relieves pain</text>'
+             '<component><section><code code="42229-5"/><text>Sub part</text></section></component>'
+             '<component><section><text>uncoded</text></section></component></section>'
+             '</structuredBody></component></document>')
+    df = spark.createDataFrame([(label,), ("<broken",)], "xml string")
+    names = spark.createDataFrame([("34067-9", "indications_and_usage")], "code string, name string")
+    rows = sorted(tuple(r) for r in label_sections(df, "xml", names).collect())
+    assert rows == [("ab-1", "34067-9", "indications_and_usage", "Uses Relieves pain Sub part uncoded"),
+                    ("ab-1", "42229-5", None, "Sub part")]
+    report = ('<barcodes><source href="images/0123-abcd.jpg"><index>'
+              '<symbol type="UPC-A" quality="5"><data>012345678905</data></symbol>'
+              '<symbol type="EAN-13" quality="87"><data>0012345678905</data></symbol>'
+              '<symbol type="EAN-13" quality="10"><data>9999999999999</data></symbol>'
+              '</index></source></barcodes>')
+    got = first_scanned_barcode(spark.createDataFrame([(report,), ("<x>",)], "xml string")).collect()
+    assert [tuple(r) for r in got] == [("0123-abcd", "0012345678905", 87)]

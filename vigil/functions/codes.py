@@ -128,3 +128,39 @@ def identifier_id(agency: Column, primary_id: Column) -> Column:
 def report_id_without_check(report_id: Column) -> Column:
     """A report id with its trailing check digit part (``-N``) removed."""
     return F.regexp_replace(report_id, r"-\d$", "")
+
+
+def upc_e_to_a(code: Column) -> Column:
+    """Expand an 8-digit UPC-E code (number system, six digits, check digit)
+    to its 12-digit UPC-A form, by the standard rule on the sixth digit:
+
+    0-2: manufacturer d1 d2 d6 00, product 00 d3 d4 d5
+    3:   manufacturer d1 d2 d3 00, product 000 d4 d5
+    4:   manufacturer d1 d2 d3 d4 0, product 0000 d5
+    5-9: manufacturer d1..d5, product 0000 d6
+    """
+    ns = F.substring(code, 1, 1)
+    d = [F.substring(code, i + 1, 1) for i in range(1, 7)]
+    last = d[5].cast("int")
+    body = (F.when(last <= 2, F.concat(d[0], d[1], d[5], F.lit("0000"), d[2], d[3], d[4]))
+            .when(last == 3, F.concat(d[0], d[1], d[2], F.lit("00000"), d[3], d[4]))
+            .when(last == 4, F.concat(d[0], d[1], d[2], d[3], F.lit("00000"), d[4]))
+            .otherwise(F.concat(d[0], d[1], d[2], d[3], d[4], F.lit("0000"), d[5])))
+    return F.when(code.rlike(r"^[01]\d{7}$"), F.concat(ns, body, F.substring(code, 8, 1)))
+
+
+def upc_a_to_e(code: Column) -> Column:
+    """Compress a 12-digit UPC-A code to UPC-E when one of the standard
+    patterns applies (number system 0 or 1), else NULL."""
+    ns, m, p, chk = (F.substring(code, 1, 1), F.substring(code, 2, 5), F.substring(code, 7, 5),
+                     F.substring(code, 12, 1))
+    m3 = F.substring(m, 3, 3)
+    e = (F.when(m3.isin("000", "100", "200") & (F.substring(p, 1, 2) == "00"),
+                F.concat(F.substring(m, 1, 2), F.substring(p, 3, 3), F.substring(m, 3, 1)))
+         .when((F.substring(m, 4, 2) == "00") & (F.substring(p, 1, 3) == "000"),
+               F.concat(F.substring(m, 1, 3), F.substring(p, 4, 2), F.lit("3")))
+         .when((F.substring(m, 5, 1) == "0") & (F.substring(p, 1, 4) == "0000"),
+               F.concat(F.substring(m, 1, 4), F.substring(p, 5, 1), F.lit("4")))
+         .when((F.substring(p, 1, 4) == "0000") & (F.substring(p, 5, 1).cast("int") >= 5),
+               F.concat(m, F.substring(p, 5, 1))))
+    return F.when(code.rlike(r"^[01]\d{11}$") & e.isNotNull(), F.concat(ns, e, chk))

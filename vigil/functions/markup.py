@@ -94,3 +94,86 @@ def terminated_date(status: Column) -> Column:
     """The date of a ``Terminated on <M/d/yyyy>`` status, else NULL."""
     d = F.regexp_extract(status, r"Terminated on\s+(\d{1,2}/\d{1,2}/\d{4})", 1)
     return F.when(d != "", F.try_to_date(d, "M/d/yyyy"))
+
+
+SECTION_ROWS = "spl_id string, code string, name string, text string"
+
+
+def label_sections(df: DataFrame, col: str = "xml", section_names: DataFrame | None = None
+                   ) -> DataFrame:
+    """One row per coded section of each label XML document:
+    ``(spl_id, code, name, text)``.
+
+    A section's text includes the text of its subsections; subsections that
+    carry their own code also get their own row. Sections without a code
+    are not emitted on their own. Walking the nested sections needs a tree
+    walk, so each document is parsed once inside the task with the standard
+    XML parser. ``section_names`` ``(code, name)`` names the sections; it is
+    reduced to one name per code and joined (broadcast once proven small).
+    """
+    def walk(batches):
+        import xml.etree.ElementTree as ET
+
+        import pyarrow as pa
+
+        def local(tag):
+            return tag.rsplit("}", 1)[-1]
+
+        out_schema = pa.schema([("spl_id", pa.string()), ("code", pa.string()),
+                                ("text", pa.string())])
+        for batch in batches:
+            rows = {"spl_id": [], "code": [], "text": []}
+            for doc in batch.column(col).to_pylist():
+                if not doc:
+                    continue
+                try:
+                    root = ET.fromstring(repair_text(doc))
+                except ET.ParseError:
+                    continue
+                spl = next((e.get("root") for e in root if local(e.tag) == "id"), None)
+                for sec in root.iter():
+                    if local(sec.tag) != "section":
+                        continue
+                    code = next((c.get("code") for c in sec if local(c.tag) == "code"), None)
+                    if not code:
+                        continue
+                    text = " ".join(" ".join(sec.itertext()).split())
+                    rows["spl_id"].append(spl.lower() if spl else None)
+                    rows["code"].append(code)
+                    rows["text"].append(text)
+            yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
+
+    out = df.select(col).mapInArrow(walk, "spl_id string, code string, text string")
+    if section_names is None:
+        return out.withColumn("name", F.lit(None).cast("string")).select("spl_id", "code", "name", "text")
+    from vigil.operators.joins import small_side
+
+    names = section_names.groupBy("code").agg(F.min("name").alias("name"))
+    return out.join(small_side(names), "code", "left").select("spl_id", "code", "name", "text")
+
+
+def repair_text(doc: str) -> str:
+    """The Python twin of :func:`repair_markup` for one document."""
+    import re
+    doc = re.sub(CONTROL_CHARS, "", doc)
+    doc = re.sub(BARE_AMPERSAND, "&amp;", doc)
+    doc = re.sub(r"\s+xmlns(:\w+)?=\"[^\"]*\"", "", doc)
+    return re.sub(r"<(/?)[A-Za-z_][\w.-]*:", r"<\1", doc)
+
+
+def first_scanned_barcode(df: DataFrame, col: str = "xml", kind: str = "EAN-13") -> DataFrame:
+    """From stored barcode scanner reports, the first symbol of ``kind`` per
+    scanned image: ``(label_id, barcode, quality)``. The label id is the
+    image file name without its extension."""
+    fixed = repair_markup(F.col(col))
+    ok = well_formed(fixed)
+    href = F.xpath_string(fixed, F.lit("//source/@href"))
+    types = F.xpath(fixed, F.lit("//symbol/@type"))
+    data = F.xpath(fixed, F.lit("//symbol/data/text()"))
+    quality = F.xpath(fixed, F.lit("//symbol/@quality"))
+    pick = F.array_position(types, F.lit(kind))
+    out = df.select(
+        F.when(ok, F.regexp_extract(href, r"([^/]+?)(\.[^./]*)?$", 1)).alias("label_id"),
+        F.when(ok & (pick > 0), F.element_at(data, pick.cast("int"))).alias("barcode"),
+        F.when(ok & (pick > 0), F.element_at(quality, pick.cast("int")).cast("int")).alias("quality"))
+    return out.where(F.col("barcode").isNotNull())
