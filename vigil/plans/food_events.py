@@ -44,8 +44,10 @@ def consolidate_reports(rows: DataFrame) -> DataFrame:
         F.max(blank_to_null(F.col("age_units"))).alias("age_units"),
         F.max(blank_to_null(F.col("sex"))).alias("sex"),
         F.sort_array(F.collect_list(product)).alias("products"),
-        F.flatten(F.collect_list(split_terms(F.col("case_meddra_preferred_terms")))).alias("_r"),
-        F.flatten(F.collect_list(split_terms(F.col("case_outcome")))).alias("_o"))
+        # Every row of a report repeats its reactions and outcomes: distinct
+        # lists are collected, so repeats are dropped before the shuffle.
+        F.flatten(F.collect_set(split_terms(F.col("case_meddra_preferred_terms")))).alias("_r"),
+        F.flatten(F.collect_set(split_terms(F.col("case_outcome")))).alias("_o"))
     return g.select("report_id", "date_received", "date_event", "age", "age_units", "sex", "products",
                     F.array_sort(F.array_distinct("_r")).alias("reactions"),
                     F.array_sort(F.array_distinct("_o")).alias("outcomes"))

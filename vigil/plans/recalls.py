@@ -37,8 +37,9 @@ def codes_per_recall(rows: DataFrame) -> DataFrame:
     """``(recall_number, product_ndcs, barcodes, barcode_candidates)`` over all
     rows of each recall.
 
-    Codes are extracted row by row and only the per-row code arrays are
-    grouped, so a recall reported in many batches never builds one long text.
+    Codes are extracted row by row and only the distinct per-row code arrays
+    are grouped (each task drops repeats before the shuffle), so a recall
+    reported in many batches never builds one long text or one long list.
     Codes cannot span two rows' texts: they are separated by a space.
     """
     per_row = rows.select("recall_number", recall_text(rows).alias("_text"))
@@ -47,8 +48,8 @@ def codes_per_recall(rows: DataFrame) -> DataFrame:
         extract_drug_codes(F.col("_text")).alias("_ndcs"),
         barcode_candidates(F.col("_text")).alias("_cands"))
     grouped = per_row.groupBy("recall_number").agg(
-        F.flatten(F.collect_list("_ndcs")).alias("_ndcs"),
-        F.flatten(F.collect_list("_cands")).alias("_cands"))
+        F.flatten(F.collect_set("_ndcs")).alias("_ndcs"),
+        F.flatten(F.collect_set("_cands")).alias("_cands"))
     cands = F.array_sort(F.array_distinct(F.col("_cands")))
     return grouped.select(
         "recall_number",
@@ -87,7 +88,7 @@ def merge_recall_state(state: DataFrame) -> DataFrame:
     """Combine state rows of the same recall: greatest ordering wins, codes unite."""
     return state.groupBy("recall_number").agg(
         F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("product_ndcs")))).alias("product_ndcs"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("product_ndcs")))).alias("product_ndcs"))
 
 
 def recall_from_state(state: DataFrame) -> DataFrame:
