@@ -12,6 +12,8 @@ product code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -505,3 +507,20 @@ c AS (SELECT term, count(*) AS count FROM t WHERE term IS NOT NULL AND term <> '
 SELECT CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank, term, count
 FROM c ORDER BY count DESC, term LIMIT 100
 """
+
+
+def load_device_events(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
+    """The device event load: quarantine malformed master records, merge the
+    weekly files, assemble the documents and upsert the changed ones into
+    the event table under ``out_root``. Returns documents per upsert action."""
+    from vigil.operators.sinks import upsert_into, write_split
+
+    lines = read_table(spark, base_dir, "device_event_lines")
+    parsed = parse_master_records(stitch_master_lines(lines))
+    run = f"{out_root}/runs/{uuid.uuid4().hex[:12]}"
+    accepted_path, _ = write_split(parsed, f"{run}/master")
+    masters = merge_masters(with_merge_order(spark.read.parquet(accepted_path))).select(*MASTER_COLUMNS)
+    docs = assemble_reports(masters, read_table(spark, base_dir, "device_event_devices"),
+                            read_table(spark, base_dir, "device_event_texts"),
+                            read_table(spark, base_dir, "code_lookup"))
+    return upsert_into(spark, docs, "mdr_report_key", f"{out_root}/events")

@@ -524,3 +524,11 @@ SELECT safetyreportid FROM ({CURRENT_DOCUMENTS_SQL})
 WHERE list_contains(flatten(list_transform(list_concat({', '.join(_ANY_FIELD_LEAVES)}),
         lambda v: {_TOKENS.format(x='v')})), 'velmoxane')
 """
+
+
+def load_checked_reports(spark: SparkSession, base_dir: str, out_root: str) -> tuple[str, str]:
+    """Write the typed accepted report rows and the rejected rows with their
+    reason (the quarantine table) under ``out_root``."""
+    from vigil.operators.sinks import write_split
+
+    return write_split(drug_event_schema_enforce(spark, base_dir), out_root)

@@ -116,3 +116,10 @@ c AS (SELECT term, count(*) AS count FROM t WHERE term IS NOT NULL AND term <> '
 SELECT CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank, term, count
 FROM c ORDER BY count DESC, term LIMIT 100
 """
+
+
+def load_food_events(spark: SparkSession, base_dir: str, out_root: str) -> str:
+    """Full reload of the food event table under ``out_root``."""
+    from vigil.operators.sinks import replace_table
+
+    return replace_table(spark, food_event_ingest(spark, base_dir), out_root)
