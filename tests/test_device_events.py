@@ -17,6 +17,7 @@ CASES = [
     (V.device_public_projection, V.PUBLIC_PROJECTION_SQL),
     (V.device_dimension_build, V.DEVICE_DIMENSION_SQL),
     (V.device_product_code_counts, V.DEVICE_PRODUCT_CODE_COUNTS_SQL),
+    (V.device_narrative_search, V.DEVICE_NARRATIVE_SEARCH_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ CASES = [
     (FE.food_event_ingest, FE.FOOD_EVENT_SQL),
     (FE.food_date_normalize, FE.FOOD_DATE_SQL),
     (FE.search_count_terms, FE.SEARCH_COUNT_TERMS_SQL),
+    (FE.food_event_daily_counts, FE.FOOD_DAILY_COUNTS_SQL),
     (U.download_stats, U.DOWNLOAD_STATS_SQL),
     (U.api_usage_report, U.API_USAGE_SQL),
     (U.dataset_status, U.DATASET_STATUS_SQL),

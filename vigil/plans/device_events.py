@@ -524,3 +524,22 @@ def load_device_events(spark: SparkSession, base_dir: str, out_root: str) -> Dat
                             read_table(spark, base_dir, "device_event_texts"),
                             read_table(spark, base_dir, "code_lookup"))
     return upsert_into(spark, docs, "mdr_report_key", f"{out_root}/events")
+
+
+def device_narrative_search(spark: SparkSession, base_dir: str,
+                            phrase: str = "lonupex quilo") -> DataFrame:
+    """Phrase search on device reports: reports whose narrative texts hold
+    the phrase's tokens adjacent and in order within one text. Texts are
+    searched whole, however long."""
+    from vigil.functions import search as S
+
+    docs = device_event_ingest(spark, base_dir)
+    return docs.where(S.match_phrase(docs, "texts.text", phrase)).select("mdr_report_key")
+
+
+DEVICE_NARRATIVE_SEARCH_SQL = f"""
+SELECT mdr_report_key FROM ({DEVICE_INGEST_SQL})
+WHERE coalesce(list_bool_or(list_transform(texts, lambda t: coalesce(contains(
+  ' ' || array_to_string(regexp_extract_all(lower(t.text), '[\\p{{L}}\\p{{N}}]+'), ' ') || ' ',
+  ' lonupex quilo '), false))), false)
+"""

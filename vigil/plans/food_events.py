@@ -123,3 +123,16 @@ def load_food_events(spark: SparkSession, base_dir: str, out_root: str) -> str:
     from vigil.operators.sinks import replace_table
 
     return replace_table(spark, food_event_ingest(spark, base_dir), out_root)
+
+
+def food_event_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count request by date on food reports: reports per receive day."""
+    from vigil.operators.aggregate import count_by_day
+
+    return count_by_day(food_event_ingest(spark, base_dir), F.col("date_received"))
+
+
+FOOD_DAILY_COUNTS_SQL = f"""
+SELECT strftime(date_received, '%Y%m%d') AS time, count(*) AS count
+FROM ({FOOD_EVENT_SQL}) WHERE date_received IS NOT NULL GROUP BY date_received ORDER BY date_received
+"""
