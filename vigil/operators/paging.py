@@ -154,6 +154,11 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], group_col: str | None =
     one task.
     """
     order = list(keys) if group_col is None else [SortKey(group_col), *keys]
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # The count, the sample and the numbering all read one materialized
+        # copy in the cluster's checkpoint folder instead of recomputing the
+        # input three times.
+        df = df.checkpoint(eager=True)
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(1, min(n, MAX_BUCKETS))
     cols = [k.column for k in order]
