@@ -64,30 +64,11 @@ def page(df: DataFrame, keys: Sequence[SortKey], id_col: str, skip: int = 0,
 
 
 def _after(keys: Sequence[SortKey], id_col: str, cursor: Sequence) -> Column:
-    """Null-aware lexicographic "strictly after" for a cursor tuple.
-
-    Missing values sort after all values in both directions, matching
-    ``asc_nulls_last`` / ``desc_nulls_last``.
-    """
+    """Rows strictly after a cursor tuple (one value per sort key, id last)."""
     full = [k for k in keys if k.column != id_col] + [SortKey(id_col)]
     if len(cursor) != len(full):
         raise ValueError("cursor must give one value per sort key, id last")
-    cond = F.lit(False)
-    eq = F.lit(True)
-    for key, value in zip(full, cursor):
-        c = F.col(key.column)
-        if value is None:
-            # Cursor value missing: only other missing values can tie; no
-            # present value can come after it.
-            beyond = F.lit(False)
-            same = c.isNull()
-        else:
-            v = F.lit(value)
-            beyond = c.isNull() | ((c < v) if key.descending else (c > v))
-            same = c.isNotNull() & (c == v)
-        cond = cond | (eq & beyond)
-        eq = eq & same
-    return cond
+    return _strictly_after(full, cursor)
 
 
 def page_after(df: DataFrame, keys: Sequence[SortKey], id_col: str, cursor: Sequence | None,
@@ -106,12 +87,15 @@ def page_after(df: DataFrame, keys: Sequence[SortKey], id_col: str, cursor: Sequ
 
 def _strictly_after(keys: Sequence[SortKey], values: Sequence) -> Column:
     """Null-aware lexicographic "row comes strictly after ``values``" for a
-    full sort order (missing values sort last in both directions)."""
+    full sort order. Missing values sort after all values in both
+    directions, matching ``asc_nulls_last`` / ``desc_nulls_last``."""
     cond = F.lit(False)
     eq = F.lit(True)
     for key, value in zip(keys, values):
         c = F.col(key.column)
         if value is None:
+            # A missing value ties only with missing values; no present
+            # value comes after it.
             beyond = F.lit(False)
             same = c.isNull()
         else:
