@@ -68,3 +68,38 @@ def test_core_plans_stay_in_the_jvm(spark, sf001, job):
             args = next(line for line in sec.splitlines() if line.startswith("Arguments:"))
             parts = re.findall(r"\], \[([^\]]*)\]", args)
             assert parts and parts[0].strip(), args
+
+
+def test_sort_over_array_elements(spark):
+    # Built rows: arrays sort by their largest element descending; empty and
+    # NULL arrays count as missing and come last.
+    rows = [("a", [1, 9]), ("b", [5]), ("c", []), ("d", None), ("e", [9, 2]), ("f", [3, 4])]
+    df = spark.createDataFrame(rows * 1, "id string, vals array<int>")
+    key = SortKey("vals", descending=True, over_elements=True)
+    got = [r.id for r in traverse_pages(df, [key], "id", 2).orderBy("position").collect()]
+    assert got == ["a", "e", "b", "f", "c", "d"]
+    first = [r.id for r in page(df, [key], "id", 0, 3).orderBy("position").collect()]
+    assert first == ["a", "e", "b"]
+    after = page_after(df, [key], "id", (9, "e"), 10).orderBy("position").collect()
+    assert [r.id for r in after] == ["b", "f", "c", "d"]
+    asc = SortKey("vals", over_elements=True)
+    got = [r.id for r in traverse_pages(df, [asc], "id", 4, ).orderBy("position").collect()]
+    assert got == ["a", "e", "f", "b", "c", "d"]
+
+
+def test_sort_over_array_elements_with_buckets(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(f"r{i:04d}", None if i % 11 == 0 else [rnd.randint(0, 40) for _ in range(rnd.randint(0, 3))])
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id string, vals array<int>")
+    key = SortKey("vals", descending=True, over_elements=True)
+    got = [r.id for r in traverse_pages(df, [key], "id", 50).orderBy("position").collect()]
+
+    def sort_key(row):
+        vals = row[1]
+        top = max(vals) if vals else None
+        return (top is None, -(top or 0), row[0])
+
+    assert got == [r[0] for r in sorted(rows, key=sort_key)]

@@ -21,13 +21,25 @@ MAX_SKIP = 25000
 
 @dataclass(frozen=True)
 class SortKey:
-    """One sort key: a column name and its direction. Missing values go last."""
+    """One sort key: a column name and its direction. Missing values go last.
+
+    With ``over_elements`` the column is an array and sorts by its smallest
+    element ascending or its largest element descending; an empty or NULL
+    array counts as missing.
+    """
     column: str
     descending: bool = False
+    over_elements: bool = False
 
-    def expr(self) -> Column:
+    def value(self) -> Column:
         c = F.col(self.column)
-        return c.desc_nulls_last() if self.descending else c.asc_nulls_last()
+        if self.over_elements:
+            return F.array_max(c) if self.descending else F.array_min(c)
+        return c
+
+    def expr(self) -> Column:
+        v = self.value()
+        return v.desc_nulls_last() if self.descending else v.asc_nulls_last()
 
 
 def sort_exprs(keys: Sequence[SortKey], id_col: str) -> list[Column]:
@@ -92,7 +104,7 @@ def _strictly_after(keys: Sequence[SortKey], values: Sequence) -> Column:
     cond = F.lit(False)
     eq = F.lit(True)
     for key, value in zip(keys, values):
-        c = F.col(key.column)
+        c = key.value()
         if value is None:
             # A missing value ties only with missing values; no present
             # value comes after it.
@@ -145,13 +157,14 @@ def number_rows(df: DataFrame, keys: Sequence[SortKey], group_col: str | None =
         df = df.checkpoint(eager=True)
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(1, min(n, MAX_BUCKETS))
-    cols = [k.column for k in order]
     total = df.count()
     bounds: list[tuple] = []
     if n > 1 and total > n:
         fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
-        sample = (df.select(*cols).sample(fraction=fraction, seed=17)
-                  .orderBy(*[k.expr() for k in order]).collect())
+        values = [k.value().alias(f"_v{i}") for i, k in enumerate(order)]
+        sample = (df.select(*values).sample(fraction=fraction, seed=17)
+                  .orderBy(*[SortKey(f"_v{i}", k.descending).expr() for i, k in enumerate(order)])
+                  .collect())
         step = len(sample) / n
         picks = sorted({int(step * i) for i in range(1, n)} - {0})
         bounds = [tuple(sample[i]) for i in picks if i < len(sample)]
