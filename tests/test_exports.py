@@ -42,6 +42,8 @@ def test_written_chunks_match_listing(spark, sf001):
         assert body["meta"]["limit"] == 500 and len(ids) <= 500
         seen.extend(ids)
     assert len(seen) == len(set(seen)) == docs.count()
+    schema = spark.read.text(os.path.join(out, "schema")).first()[0]
+    assert '"safetyreportid"' in schema and '"partition"' not in schema
     man = X.manifest(spark.createDataFrame(written)).collect()
     assert sum(r.records for r in man) == docs.count()
 

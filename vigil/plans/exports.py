@@ -111,11 +111,16 @@ def changed_partitions(previous: DataFrame, current: DataFrame, cols: list[str])
 # ---------------------------------------------------------------- writing
 
 
+def write_schema(df: DataFrame, path: str) -> None:
+    """Write the table's schema as one JSON document under ``path``."""
+    schema = df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string")
+    schema.coalesce(1).write.mode("errorifexists").text(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "partition") -> None:
     """Write one folder per partition value, with the schema as JSON alongside."""
     df.write.partitionBy(partition_col).mode("errorifexists").json(os.path.join(path, "data"))
-    schema = df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string")
-    schema.coalesce(1).write.mode("errorifexists").text(os.path.join(path, "schema"))
+    write_schema(df, os.path.join(path, "schema"))
 
 
 CHUNK_RESULT = T.StructType([
@@ -134,9 +139,11 @@ def write_chunks(docs: DataFrame, id_col: str, out_dir: str, chunk_rows: int, pr
     "results": [...]}``. ``out_dir`` must be a folder every executor can
     write (a shared mount). Documents become JSON text inside the JVM; the
     Python side only concatenates and compresses one bounded chunk per call.
+    The documents' schema is written to ``out_dir/schema`` right away.
     Returns one row per file written, with its size in bytes.
     """
     body = [c for c in docs.columns if c != "partition"]
+    write_schema(docs.select(*[F.col(f"`{c}`") for c in body]), os.path.join(out_dir, "schema"))
     rows = docs.select("partition", F.col(id_col).alias("_id"),
                        F.to_json(F.struct(*[F.col(f"`{c}`") for c in body])).alias("_json"))
     numbered = positions_within(rows, "partition", [SortKey("_id")])
