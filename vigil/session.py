@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, AQE for runtime re-planning
-# (partition coalescing and skew-join splitting), and no web UI.
+# (partition coalescing and skew-join splitting), and no web UI. Coalesced
+# shuffle partitions aim at 128 MB and scan splits stay at 128 MB. On a busy
+# shared cluster also set spark.sql.adaptive.coalescePartitions.parallelismFirst
+# to false, so partitions are sized by bytes rather than by free cores.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
