@@ -93,15 +93,37 @@ def match_terms(df: DataFrame, path: str, text: str, op: str = "or") -> Column:
     if not wanted:
         return F.lit(False)
     values = field_values(df, path)
-    doc_tokens = F.flatten(F.array_compact(F.transform(values, tokens)))
-    want = F.array(*[F.lit(t) for t in wanted])
     if op == "or":
-        return F.coalesce(F.arrays_overlap(doc_tokens, want), F.lit(False))
+        want = F.array(*[F.lit(t) for t in wanted])
+        return _any(values, lambda v: _contains_any(v, wanted) & F.arrays_overlap(tokens(v), want))
     if op == "and":
-        return F.coalesce(F.forall(want, lambda t: F.array_contains(doc_tokens, t)), F.lit(False))
+        cond = F.lit(True)
+        for t in wanted:
+            cond = cond & _any(values, lambda v, t=t: _contains_all(v, [t])
+                               & F.array_contains(tokens(v), F.lit(t)))
+        return cond
     raise ValueError("op must be 'or' or 'and'")
 
 
+def _contains_any(value: Column, parts: list[str]) -> Column:
+    """Cheap test that must hold before tokenizing: a token equal to a
+    lower-case part is a substring of the lower-cased value."""
+    low = F.lower(value)
+    cond = F.lit(False)
+    for p in parts:
+        cond = cond | low.contains(p)
+    return cond
+
+
+def _contains_all(value: Column, parts: list[str]) -> Column:
+    low = F.lower(value)
+    cond = F.lit(True)
+    for p in parts:
+        if p:
+            cond = cond & low.contains(p)
+    return cond
+
+
 def match_phrase(df: DataFrame, path: str, phrase: str) -> Column:
     """The phrase's tokens appear adjacent and in order inside one value."""
     wanted = literal_tokens(phrase)
@@ -109,8 +131,10 @@ def match_phrase(df: DataFrame, path: str, phrase: str) -> Column:
         return F.lit(False)
     needle = " " + " ".join(wanted) + " "
     values = field_values(df, path)
-    return _any(values, lambda v: F.concat(F.lit(" "), F.array_join(tokens(v), " "), F.lit(" "))
-                .contains(needle))
+    # Values that lack any phrase token as a substring are skipped before
+    # they are tokenized.
+    return _any(values, lambda v: _contains_all(v, wanted)
+                & F.concat(F.lit(" "), F.array_join(tokens(v), " "), F.lit(" ")).contains(needle))
 
 
 def match_exact(df: DataFrame, path: str, value, upper: bool = False) -> Column:
@@ -135,8 +159,10 @@ def match_wildcard(df: DataFrame, path: str, pattern: str) -> Column:
     if pattern.strip() == "*":
         return has_value(df, path)
     rx = wildcard_regex(pattern)
+    literal_parts = [p for p in pattern.lower().split("*") if p]
     values = field_values(df, path)
-    return _any(values, lambda v: F.exists(tokens(v), lambda t: t.rlike(rx)))
+    return _any(values, lambda v: _contains_all(v, literal_parts)
+                & F.exists(tokens(v), lambda t: t.rlike(rx)))
 
 
 def in_range(df: DataFrame, path: str, lo=None, hi=None, include_lo: bool = True,

@@ -9,6 +9,8 @@ served.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,37 +258,61 @@ def _ids(df: DataFrame) -> DataFrame:
     return df.select("safetyreportid")
 
 
+def flagged_documents(raw: DataFrame, flags: dict[str, Callable[[DataFrame], Column]]
+                      ) -> DataFrame:
+    """Current cases with a patient, carrying only the id, the ordering
+    columns and one column per flag.
+
+    A flag is a predicate (or any expression) built on the report schema.
+    The current document of a case is one of its report rows, so each flag
+    is evaluated on every row before the current row is picked: the pick
+    then shuffles a few small columns instead of whole reports.
+    """
+    cols = [F.col("safetyreportid"), *[F.col(c) for c in ORDER_COLUMNS],
+            F.when(F.col("patient").isNotNull(), F.lit(True)).alias("patient")]
+    cols += [build(raw).alias(name) for name, build in flags.items()]
+    return current_reports(raw.select(*cols)).where(F.col("patient").isNotNull())
+
+
+def _search(spark: SparkSession, base_dir: str,
+            predicate: Callable[[DataFrame], Column]) -> DataFrame:
+    raw = read_table(spark, base_dir, "drug_event_reports")
+    return _ids(flagged_documents(raw, {"_hit": predicate}).where(F.col("_hit")))
+
+
 def match_all_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current case: no search given."""
     return _ids(_docs(spark, base_dir, []).where(S.match_all()))
 
 
 def term_search(spark: SparkSession, base_dir: str, text: str = "lisxanol TRIPRA",
                 path: str = "patient.reaction.reactionmeddrapt") -> DataFrame:
-    docs = _docs(spark, base_dir, [path])
-    return _ids(docs.where(S.match_terms(docs, path, text)))
+    """Cases where any token of ``text`` is a token of a value at ``path``."""
+    return _search(spark, base_dir, lambda d: S.match_terms(d, path, text))
 
 
 def phrase_search(spark: SparkSession, base_dir: str, phrase: str = "kanulul tripra",
                   path: str = "patient.drug.drugindication") -> DataFrame:
-    docs = _docs(spark, base_dir, [path])
-    return _ids(docs.where(S.match_phrase(docs, path, phrase)))
+    """Cases where one value at ``path`` holds the phrase's tokens in order."""
+    return _search(spark, base_dir, lambda d: S.match_phrase(d, path, phrase))
 
 
 def exact_value_search(spark: SparkSession, base_dir: str, value: str = "KANULUL TRIPRA",
                        path: str = "patient.reaction.reactionmeddrapt") -> DataFrame:
-    docs = _docs(spark, base_dir, [path])
-    return _ids(docs.where(S.match_exact(docs, path, value, upper=True)))
+    """Cases where an upper-cased reaction term equals ``value``."""
+    return _search(spark, base_dir, lambda d: S.match_exact(d, path, value, upper=True))
 
 
 def wildcard_search(spark: SparkSession, base_dir: str, pattern: str = "*oxAne",
                     path: str = "patient.drug.medicinalproduct") -> DataFrame:
-    docs = _docs(spark, base_dir, [path])
-    return _ids(docs.where(S.match_wildcard(docs, path, pattern)))
+    """Cases where a token of a value at ``path`` fits the ``*`` pattern."""
+    return _search(spark, base_dir, lambda d: S.match_wildcard(d, path, pattern))
 
 
 def range_search(spark: SparkSession, base_dir: str, lower: str | None = "20150101",
                  upper: str | None = "20160101", include_lower: bool = True,
                  include_upper: bool = False) -> DataFrame:
+    """Cases whose receive date lies in the range (open sides allowed)."""
     import datetime as dt
 
     def day(s):
@@ -300,32 +326,33 @@ def range_search(spark: SparkSession, base_dir: str, lower: str | None = "201501
 
 def field_presence_search(spark: SparkSession, base_dir: str,
                           path: str = "patient.drug.drugindication") -> DataFrame:
-    docs = _docs(spark, base_dir, [path])
-    return docs.select("safetyreportid", S.has_value(docs, path).alias("present"))
+    """Every current case with whether it has a value at ``path``."""
+    raw = read_table(spark, base_dir, "drug_event_reports")
+    docs = flagged_documents(raw, {"present": lambda d: S.has_value(d, path)})
+    return docs.select("safetyreportid", "present")
 
 
 def boolean_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """(term 'lisxanol' on reactions OR exact 'VELMOXANE' on products) AND NOT serious = '1'."""
-    docs = _docs(spark, base_dir, ["patient.reaction", "patient.drug"])
-    either = S.combine(should=[
-        S.match_terms(docs, "patient.reaction.reactionmeddrapt", "lisxanol"),
-        S.match_exact(docs, "patient.drug.medicinalproduct", "VELMOXANE")])
-    cond = S.combine(must=[either], must_not=[S.match_exact(docs, "serious", "1")])
-    return _ids(docs.where(cond))
+    def cond(d: DataFrame) -> Column:
+        either = S.combine(should=[
+            S.match_terms(d, "patient.reaction.reactionmeddrapt", "lisxanol"),
+            S.match_exact(d, "patient.drug.medicinalproduct", "VELMOXANE")])
+        return S.combine(must=[either], must_not=[S.match_exact(d, "serious", "1")])
+
+    return _search(spark, base_dir, cond)
 
 
 def any_field_search(spark: SparkSession, base_dir: str, term: str = "velmoxane") -> DataFrame:
-    docs = _docs(spark, base_dir)
-    return _ids(docs.where(S.match_any_field(docs, term)))
+    """Cases where ``term`` is a token of any string value of the report."""
+    return _search(spark, base_dir, lambda d: S.match_any_field(d, term))
 
 
 def array_element_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two predicates on one array path, each satisfied by any element."""
-    docs = _docs(spark, base_dir, ["patient.drug"])
-    cond = S.combine(must=[
-        S.match_exact(docs, "patient.drug.medicinalproduct", "VELMOXANE"),
-        S.match_exact(docs, "patient.drug.drugcharacterization", "1")])
-    return _ids(docs.where(cond))
+    return _search(spark, base_dir, lambda d: S.combine(must=[
+        S.match_exact(d, "patient.drug.medicinalproduct", "VELMOXANE"),
+        S.match_exact(d, "patient.drug.drugcharacterization", "1")]))
 
 
 # ------------------------------------------------------- reference SQL
