@@ -185,12 +185,11 @@ def drug_event_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_daily_counts(spark: SparkSession, base_dir: str, product: str = "VELMOXANE") -> DataFrame:
-    docs = _docs(spark, base_dir, ["patient.drug"])
-    hits = docs.where(S.match_exact(docs, "patient.drug.medicinalproduct", product))
-    return count_by_day(hits, parse_date(F.col("receivedate"), "yyyyMMdd"))
-
-
-DEFAULT_ORDER = [SortKey("receive_day", descending=True)]
+    """Cases naming ``product`` exactly, counted per receive day."""
+    raw = read_table(spark, base_dir, "drug_event_reports")
+    docs = flagged_documents(
+        raw, {"_hit": lambda d: S.match_exact(d, "patient.drug.medicinalproduct", product)})
+    return count_by_day(docs.where(F.col("_hit")), parse_date(F.col("receivedate"), "yyyyMMdd"))
 
 
 def _sortable(spark: SparkSession, base_dir: str) -> DataFrame:
