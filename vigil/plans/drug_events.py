@@ -192,6 +192,10 @@ def search_daily_counts(spark: SparkSession, base_dir: str, product: str = "VELM
     return count_by_day(docs.where(F.col("_hit")), parse_date(F.col("receivedate"), "yyyyMMdd"))
 
 
+# Default order of served case lists: newest receive day first.
+DEFAULT_ORDER = [SortKey("receive_day", descending=True)]
+
+
 def _sortable(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_receive_day(_docs(spark, base_dir, [])).select(
         "safetyreportid", "receive_day", "serious", "sender_organization")
