@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,8 +53,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job inside the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "vigil-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+    """A fresh folder for one run of a job inside the shared folder (a URI
+    or path that Spark's readers and writers accept)."""
+    return f"{shared_dir(spark)}/vigil-runs/{job}-{uuid.uuid4().hex[:12]}"
