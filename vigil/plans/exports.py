@@ -216,17 +216,34 @@ def export_manifest(spark: SparkSession, base_dir: str,
 
 def changed_partition_detect(spark: SparkSession, base_dir: str,
                              previous_through: str = "2022q4") -> DataFrame:
-    """Export partitions changed between drops up to ``previous_through`` and all drops."""
-    rows = read_table(spark, base_dir, "drug_event_reports")
+    """Export partitions changed between drops up to ``previous_through`` and all drops.
 
-    def parts(raw: DataFrame) -> DataFrame:
-        docs = current_documents(raw)
-        return with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd")),
-                              "_day")
+    The two row hashes of the fingerprint are functions of a report row, so
+    they are computed on every row before the current row is picked; the
+    pick then moves two numbers per row instead of whole reports.
+    """
+    from vigil.plans.drug_events import flagged_documents
 
+    rows = read_table(spark, base_dir, "drug_event_reports")
     cols = rows.columns
-    return changed_partitions(parts(rows.where(F.col("source_quarter") <= previous_through)),
-                              parts(rows), cols)
+
+    def doc(d: DataFrame) -> Column:
+        return F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), {"ignoreNullFields": "false"})
+
+    def fingerprint(raw: DataFrame) -> DataFrame:
+        docs = flagged_documents(raw, {"_h1": lambda d: F.xxhash64(doc(d)),
+                                       "_h2": lambda d: F.hash(doc(d))})
+        docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd")),
+                              "_day")
+        return docs.groupBy("partition").agg(F.struct(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_h1"),
+            F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_h2")).alias("_fp"))
+
+    old = fingerprint(rows.where(F.col("source_quarter") <= previous_through)).withColumnRenamed("_fp", "_old")
+    new = fingerprint(rows).withColumnRenamed("_fp", "_new")
+    j = old.join(new, "partition", "full_outer")
+    return j.select("partition", (~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed"))
 
 
 def dataset_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
