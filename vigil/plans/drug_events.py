@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vigil.functions import search as S
 from vigil.functions.dates import parse_date
 from vigil.functions.text import name_key
-from vigil.operators.aggregate import approx_top_terms, count_by_day, count_terms, field_coverage
+from vigil.operators.aggregate import approx_top_terms, count_by_day, count_terms
 from vigil.operators.paging import SortKey, attach_total, page, page_after, traverse_pages, with_positions
 from vigil.operators.ranking import latest_by
 from vigil.sources.tables import read_table
@@ -250,8 +250,22 @@ def batch_report_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drug_field_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents with a value at each leaf of the current case schema."""
-    return field_coverage(_docs(spark, base_dir))
+    """Documents with a value at each leaf of the current case schema.
+
+    Presence is a property of a report row, so one flag per leaf is computed
+    on every row before the current row is picked; the pick shuffles those
+    flags, not the reports.
+    """
+    from vigil.functions.search import has_value, scalar_leaves
+
+    raw = read_table(spark, base_dir, "drug_event_reports")
+    paths = scalar_leaves(raw.schema)
+    flags = {f"_c{i}": (lambda d, p=p: has_value(d, p)) for i, p in enumerate(paths)}
+    docs = flagged_documents(raw, flags)
+    wide = docs.agg(*[F.count_if(F.col(f"_c{i}")).alias(f"_c{i}") for i in range(len(paths))])
+    stack = F.explode(F.array(*[F.struct(F.lit(p).alias("path"), F.col(f"_c{i}").alias("documents"))
+                                for i, p in enumerate(paths)]))
+    return wide.select(stack.alias("s")).select("s.path", "s.documents")
 
 
 # ---------------------------------------------------------------- searches

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from vigil.functions.dates import parse_date, quarter_end, quarter_label
 from vigil.operators.paging import SortKey, positions_within
-from vigil.plans.drug_events import case_table, current_documents
+from vigil.plans.drug_events import case_table
 from vigil.sources.tables import read_table
 
 CATCH_ALL = "all_other"
@@ -202,11 +202,16 @@ def export_manifest(spark: SparkSession, base_dir: str,
     a written export (:func:`manifest` over :func:`write_chunks`) reports the
     zipped sizes.
     """
-    raw = current_documents(read_table(spark, base_dir, "drug_event_reports"))
-    docs = with_partition(raw.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd")), "_day")
-    size = F.length(F.to_json(F.struct(*[F.col(c) for c in raw.columns]))) + 1
+    from vigil.plans.drug_events import flagged_documents
+
+    rows = read_table(spark, base_dir, "drug_event_reports")
+    # A document's JSON size is a property of its report row: it is measured
+    # before the current row is picked, so the pick moves one number per row.
+    size = F.length(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))) + 1
+    docs = flagged_documents(rows, {"_size": lambda d: size})
+    docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd")), "_day")
     per = docs.groupBy("partition").agg(F.count(F.lit(1)).alias("records"),
-                                        F.sum(size).alias("bytes"))
+                                        F.sum("_size").alias("bytes"))
     files = per.select("partition", "records", "bytes",
                        F.ceil(F.col("records") / F.lit(chunk_rows)).cast("int").alias("files"))
     return files.select("partition", display_name(F.col("partition")).alias("display_name"), "files",
