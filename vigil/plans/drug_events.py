@@ -91,8 +91,7 @@ def current_documents(raw: DataFrame, fields: list[str] | None = None) -> DataFr
     return current_reports(rows).where(F.col("patient").isNotNull())
 
 
-def typed_cases(docs: DataFrame) -> DataFrame:
-    """The served case columns, typed."""
+def _typed(docs: DataFrame, onset: Column, n_drugs: Column, n_reactions: Column) -> DataFrame:
     return docs.select(
         "safetyreportid",
         version_number(F.col("safetyreportversion")).cast("int").alias("safetyreportversion"),
@@ -101,16 +100,39 @@ def typed_cases(docs: DataFrame) -> DataFrame:
         F.when(F.col("serious").rlike(r"^\d{1,9}$"), F.col("serious").cast("int")).alias("serious"),
         F.coalesce(F.col("seriousnessdeath") == "1", F.lit(False)).alias("death"),
         "sender_organization",
-        decimal_or_null(F.col("patient.patientonsetage")).alias("patient_onset_age"),
-        F.coalesce(F.size(F.col("patient.drug")), F.lit(0)).cast("int").alias("n_drugs"),
-        F.coalesce(F.size(F.col("patient.reaction")), F.lit(0)).cast("int").alias("n_reactions"),
+        onset.alias("patient_onset_age"),
+        n_drugs.alias("n_drugs"),
+        n_reactions.alias("n_reactions"),
     )
 
 
+def _onset(d: DataFrame) -> Column:
+    return decimal_or_null(F.col("patient.patientonsetage"))
+
+
+def _n_drugs(d: DataFrame) -> Column:
+    return F.coalesce(F.size(F.col("patient.drug")), F.lit(0)).cast("int")
+
+
+def _n_reactions(d: DataFrame) -> Column:
+    return F.coalesce(F.size(F.col("patient.reaction")), F.lit(0)).cast("int")
+
+
+def typed_cases(docs: DataFrame) -> DataFrame:
+    """The served case columns, typed, from whole current documents."""
+    return _typed(docs, _onset(docs), _n_drugs(docs), _n_reactions(docs))
+
+
 def case_table(raw: DataFrame) -> DataFrame:
-    """Current case table: one typed row per current case with a patient."""
-    return typed_cases(current_documents(
-        raw, ["patient.patientonsetage", "patient.drug", "patient.reaction"]))
+    """Current case table: one typed row per current case with a patient.
+
+    The onset age and the drug and reaction counts are computed on every
+    report row before the current row is picked, so the drug and reaction
+    lists never shuffle.
+    """
+    docs = flagged_documents(raw, {"_onset": _onset, "_n_drugs": _n_drugs,
+                                   "_n_reactions": _n_reactions})
+    return _typed(docs, F.col("_onset"), F.col("_n_drugs"), F.col("_n_reactions"))
 
 
 def with_receive_day(docs: DataFrame) -> DataFrame:
