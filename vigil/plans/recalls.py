@@ -76,14 +76,19 @@ def recall_state(rows: DataFrame) -> DataFrame:
     The current row and the codes come out of one aggregation, so the batch
     rows shuffle once by recall number.
     """
-    others = [c for c in rows.columns if c not in ("recall_number", "batch_week", "report_date")]
-    ordering = F.struct(*[F.col(c) for c in ["batch_week", "report_date"] + others])
     row = F.struct(*[F.col(c) for c in rows.columns if c != "recall_number"])
-    per_row = rows.select("recall_number", row.alias("_row"), ordering.alias("_order"),
+    per_row = rows.select("recall_number", row.alias("_row"), recall_order(rows).alias("_order"),
                           extract_drug_codes(recall_text(rows)).alias("product_ndcs"))
     return merge_recall_state(per_row)
 
 
+def recall_order(rows: DataFrame) -> Column:
+    """Which row of a recall is current: latest batch week, then greatest
+    report date; the other columns only make the pick among ties repeatable."""
+    others = [c for c in rows.columns if c not in ("recall_number", "batch_week", "report_date")]
+    return F.struct(*[F.col(c) for c in ["batch_week", "report_date"] + others])
+
+
 def merge_recall_state(state: DataFrame) -> DataFrame:
     """Combine state rows of the same recall: greatest ordering wins, codes unite."""
     return state.groupBy("recall_number").agg(
