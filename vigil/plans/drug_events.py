@@ -110,12 +110,14 @@ def _onset(d: DataFrame) -> Column:
     return decimal_or_null(F.col("patient.patientonsetage"))
 
 
+# List lengths are taken from one leaf of each list (same length as the
+# list), so the Parquet scan reads that leaf instead of every field.
 def _n_drugs(d: DataFrame) -> Column:
-    return F.coalesce(F.size(F.col("patient.drug")), F.lit(0)).cast("int")
+    return F.coalesce(F.size(F.col("patient.drug.medicinalproduct")), F.lit(0)).cast("int")
 
 
 def _n_reactions(d: DataFrame) -> Column:
-    return F.coalesce(F.size(F.col("patient.reaction")), F.lit(0)).cast("int")
+    return F.coalesce(F.size(F.col("patient.reaction.reactionmeddrapt")), F.lit(0)).cast("int")
 
 
 def typed_cases(docs: DataFrame) -> DataFrame:
