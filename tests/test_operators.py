@@ -191,3 +191,18 @@ def test_label_sections_and_scanned_barcodes(spark):
               '</index></source></barcodes>')
     got = first_scanned_barcode(spark.createDataFrame([(report,), ("<x>",)], "xml string")).collect()
     assert [tuple(r) for r in got] == [("0123-abcd", "0012345678905", 87)]
+
+
+def test_check_digits_standard_examples(spark):
+    from vigil.functions.codes import barcode_kind, code_check_digit, code_is_valid
+
+    # Published examples: an EAN-13, an EAN-8 and a UPC-A, each valid, and a
+    # copy of each with its last digit changed.
+    codes = ["4006381333931", "73513537", "036000291452", "4006381333932", "73513536", "036000291453"]
+    rows = spark.createDataFrame([(c,) for c in codes], "c string").select(
+        "c", barcode_kind(F.col("c")).alias("k"), code_check_digit(F.col("c")).alias("d"),
+        code_is_valid(F.col("c")).alias("ok")).collect()
+    got = {r.c: (r.k, r.d, r.ok) for r in rows}
+    assert got["4006381333931"] == ("ean_13", 1, True) and got["73513537"] == ("ean_8", 7, True)
+    assert got["036000291452"] == ("upc_a", 2, True)
+    assert not any(got[c][2] for c in codes[3:])
