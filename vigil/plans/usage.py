@@ -63,7 +63,12 @@ def usage_report(requests: DataFrame, start: dt.date, end: dt.date,
     One aggregation with grouping sets computes all three levels.
     """
     day = F.to_date("ts")
-    rows = requests.where(day.between(F.lit(start), F.lit(end))).select(
+    # The day range as a half-open range on the timestamp itself, so the
+    # filter reaches the Parquet scan (row groups outside it are skipped).
+    ts_type = dict(requests.dtypes)["ts"]
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast(ts_type)
+    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast(ts_type)
+    rows = requests.where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(
         day.alias("day"),
         F.when(F.col("path").isin(*known), F.col("path")).otherwise(F.lit("others")).alias("endpoint"))
     agg = rows.groupingSets([["day", "endpoint"], ["endpoint"], []], "day", "endpoint").agg(
