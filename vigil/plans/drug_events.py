@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.functions import search as S
 from vigil.functions.dates import parse_date
@@ -76,11 +77,30 @@ def slim_reports(raw: DataFrame, fields: list[str]) -> DataFrame:
         out.append(F.col("patient"))
     else:
         heads = list(dict.fromkeys(p.split(".", 1)[0] for p in sub))
-        pruned = F.struct(*[F.col(f"patient.{h}").alias(h) for h in heads]) if heads else F.lit(True)
+        members = []
+        for h in heads:
+            leaves = [p.split(".", 1)[1] for p in sub if p.startswith(h + ".")]
+            whole = h in sub or any("." in leaf for leaf in leaves)
+            col = F.col(f"patient.{h}")
+            if not whole and isinstance(_field_type(raw, h), T.ArrayType):
+                # Only the requested leaves of each list element are kept.
+                col = F.transform(col, _keep_leaves(list(dict.fromkeys(leaves))))
+            members.append(col.alias(h))
+        pruned = F.struct(*members) if members else F.lit(True)
         out.append(F.when(F.col("patient").isNotNull(), pruned).alias("patient"))
     return raw.select(*out)
 
 
+def _keep_leaves(leaves: list[str]) -> Callable[[Column], Column]:
+    def keep(element: Column) -> Column:
+        return F.struct(*[element.getField(leaf).alias(leaf) for leaf in leaves])
+    return keep
+
+
+def _field_type(raw: DataFrame, head: str) -> T.DataType:
+    return raw.schema["patient"].dataType[head].dataType
+
+
 def current_documents(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Current cases that have a patient: the documents searches run over.
 
@@ -192,14 +212,14 @@ def reaction_values(docs: DataFrame) -> Column:
 
 def reaction_term_counts(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
     """Documents per reaction term, most frequent first."""
-    docs = _docs(spark, base_dir, ["patient.reaction"])
+    docs = _docs(spark, base_dir, ["patient.reaction.reactionmeddrapt"])
     return count_terms(docs, reaction_values(docs), limit)
 
 
 def top_terms_approx(spark: SparkSession, base_dir: str, limit: int = 100,
                      error: float = 0.01) -> DataFrame:
     """Top reaction terms with counts at most ``error`` x cases below the truth."""
-    docs = _docs(spark, base_dir, ["patient.reaction"])
+    docs = _docs(spark, base_dir, ["patient.reaction.reactionmeddrapt"])
     return approx_top_terms(docs, reaction_values(docs), limit, error)
 
 
