@@ -206,3 +206,11 @@ def test_check_digits_standard_examples(spark):
     assert got["4006381333931"] == ("ean_13", 1, True) and got["73513537"] == ("ean_8", 7, True)
     assert got["036000291452"] == ("upc_a", 2, True)
     assert not any(got[c][2] for c in codes[3:])
+
+
+def test_write_json_lines(spark):
+    root = tempfile.mkdtemp(prefix="sink-")
+    df = spark.createDataFrame([("1", "a"), ("2", None)], "id string, v string")
+    write_json(df, f"{root}/lines")
+    back = spark.read.schema("id string, v string").json(f"{root}/lines")
+    assert sorted(tuple(r) for r in back.collect()) == [("1", "a"), ("2", None)]

@@ -111,3 +111,10 @@ def test_access_logs_and_links(spark):
                                    ('<a href="files/a1.zip"> <a href="files/old_a3.zip">',)], "html string")
     links = raw.harvest_links(pages, "html", r'href="([^"]+\.zip)"', exclude="old_")
     assert sorted(r.link for r in links.collect()) == ["files/a1.zip", "files/a2.zip"]
+
+
+def test_read_xml_records_without_schema_keeps_text(spark):
+    d = folder()
+    p = write(os.path.join(d, "r.xml"), b"<root><r><code>007</code></r><r><code>010</code></r></root>")
+    rows = raw.read_xml_records(spark, p, "r").collect()
+    assert sorted(r.code for r in rows) == ["007", "010"]
