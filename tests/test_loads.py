@@ -1,5 +1,7 @@
 import tempfile
 
+import pytest
+
 from vigil.plans import device_events, drug_events, drug_products, food_events
 from vigil.streaming.snapshots import SnapshotStore
 
@@ -8,12 +10,14 @@ def actions(df):
     return {r.action: r["count"] for r in df.collect()}
 
 
-def test_device_load_upserts_once(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_device_load_upserts_once(spark, request, which):
+    base = request.getfixturevalue(which)
     root = tempfile.mkdtemp(prefix="load-")
-    first = actions(device_events.load_device_events(spark, sf001, root))
-    n = device_events.device_event_ingest(spark, sf001).count()
+    first = actions(device_events.load_device_events(spark, base, root))
+    n = device_events.device_event_ingest(spark, base).count()
     assert first == {"insert": n}
-    again = actions(device_events.load_device_events(spark, sf001, root))
+    again = actions(device_events.load_device_events(spark, base, root))
     assert again == {"unchanged": n}
     store = SnapshotStore(spark, f"{root}/events")
     assert store.commits().count() == 1 and store.latest().count() == n
