@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +39,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from the cluster's checkpoint setting.
 
-    Stateful jobs (streams, restartable merges, upserts) keep their
-    checkpoints and snapshots there so that a lost executor or a restarted
-    application finds them again.
+    Jobs that keep state or cut lineage write there, so that a lost executor
+    or a restarted application finds the data again. With a local master and
+    no setting, a temporary folder serves (all tasks run on this machine);
+    on a cluster the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir "
