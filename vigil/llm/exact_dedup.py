@@ -9,59 +9,13 @@ possible repeats, are shuffled and compared exactly by SHA-256.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.bloom import filter_of, filter_size, flag
 from vigil.llm.staging import staged
 from vigil.sources.tables import read_table
 
-HASHES = 2
-BITS_PER_ROW = 16
-MAX_BITS = 1 << 30  # for each hash; bounds the broadcast bitmaps to 256 MB
-
-
-def _bits(text: Column, size: int) -> list[Column]:
-    """Bit positions of a text, each hash in a range of its own."""
-    key = F.xxhash64(text)
-    return [F.shiftrightunsigned(key, 32 * i).bitwiseAND(F.lit(size - 1)) + F.lit(i * size)
-            for i in range(HASHES)]
-
-
-def repeated_bits(texts: DataFrame, size: int) -> DataFrame:
-    """Bitmap blocks (``block``, ``bits``) of the filter bits that two or more rows set."""
-    return (texts.select(F.explode(F.array(*_bits(F.col("text"), size))).alias("bit"))
-            .groupBy("bit").count().where("count > 1")
-            .groupBy(F.expr("bitmap_bucket_number(bit)").alias("block"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits")))
-
-
-def flag_repeats(rows: DataFrame, blocks: DataFrame, size: int, flag: str) -> DataFrame:
-    """Add ``flag``: false only if the row's ``text`` surely occurs once."""
-    found = F.lit(True)
-    for i, bit in enumerate(_bits(F.col("text"), size)):
-        rows = rows.withColumn(f"_bit{i}", bit)
-        side = blocks.select(F.col("block").alias(f"_block{i}"), F.col("bits").alias(f"_bits{i}"))
-        # At most HASHES * MAX_BITS / 8 bytes, whatever the input.
-        rows = rows.join(F.broadcast(side),
-                         F.expr(f"bitmap_bucket_number(_bit{i}) = _block{i}"), "left")
-        byte = F.expr(f"conv(hex(substring(_bits{i}, cast(bitmap_bit_position(_bit{i}) div 8 as int)"
-                      f" + 1, 1)), 16, 10)").cast("int")
-        bit_set = F.expr(f"shiftright({{}}, cast(bitmap_bit_position(_bit{i}) % 8 as int)) & 1 = 1"
-                         .format(f"_byte{i}"))
-        rows = (rows.withColumn(f"_byte{i}", byte).withColumn(f"_set{i}", bit_set)
-                .drop(f"_bit{i}", f"_block{i}", f"_bits{i}", f"_byte{i}"))
-        found = found & F.coalesce(F.col(f"_set{i}"), F.lit(False))
-    return rows.withColumn(flag, found).drop(*(f"_set{i}" for i in range(HASHES)))
-
-
-def filter_size(n_rows: int) -> int:
-    """Bits for each hash: a power of two, about ``BITS_PER_ROW`` a row up to ``MAX_BITS``.
-
-    A larger input makes more rows possible repeats, but never changes a result.
-    """
-    return min(MAX_BITS, 1 << max(15, (BITS_PER_ROW * n_rows - 1).bit_length()))
-
-
 def exact_groups(docs: DataFrame) -> DataFrame:
     """Group documents with identical texts; one row per document.
 
@@ -71,8 +25,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = filter_size(docs.count())
-    blocks = staged(repeated_bits(texts, size), "repeated-bits")
-    hashed = staged(flag_repeats(texts, blocks, size, "repeat")
+    repeats = staged(filter_of(texts, F.col("text"), size, least=2), "repeated-bits")
+    hashed = staged(flag(texts, F.col("text"), repeats, size, "repeat")
                     .select("doc_id", F.sha2("text", 256).alias("text_sha256"), "repeat"), "text-hashes")
     groups = staged(hashed.where("repeat").groupBy("text_sha256")
                     .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
@@ -93,20 +47,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     All columns of ``docs`` stay. Rows whose text surely occurs once are not
     shuffled; of the possible repeats, the dropped ones leave by an anti join.
     """
-    columns = docs.columns
     size = filter_size(docs.count())
     text = F.coalesce("text", F.lit(""))
-    blocks = staged(repeated_bits(docs.select(text.alias("text")), size), "repeated-bits")
-    flags = flag_repeats(docs.select("doc_id", text.alias("text")), blocks, size, "repeat")
-    hashed = staged(flags.where("repeat").select("doc_id", F.sha2("text", 256).alias("sha")),
-                    "repeat-hashes")
-    keep = staged(hashed.groupBy("sha").agg(F.max("doc_id").alias("doc_id")).select("doc_id"),
-                  "kept-repeats")
-    marked = (docs.withColumn("_given", F.col("text")).withColumn("text", text)
-              .transform(lambda rows: flag_repeats(rows, blocks, size, "_repeat"))
-              .withColumn("text", F.col("_given")))
-    once = marked.where("not _repeat").select(columns)
-    return once.union(marked.where("_repeat").join(keep, "doc_id", "left_semi").select(columns))
+    repeats = staged(filter_of(docs, text, size, least=2), "repeated-bits")
+    marked = flag(docs, text, repeats, size, "_repeat")
+    hashed = staged(marked.where("_repeat").select("doc_id", F.sha2(text, 256).alias("sha")), "repeat-hashes")
+    keep = staged(hashed.groupBy("sha").agg(F.max("doc_id").alias("doc_id")).select("doc_id"), "kept-repeats")
+    once = marked.where("not _repeat").select(docs.columns)
+    return once.union(marked.where("_repeat").join(keep, "doc_id", "left_semi").select(docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
