@@ -9,7 +9,7 @@ and the language with the shortest code for the whole text is the prediction.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +54,12 @@ class ContextTrees:
 
     def __init__(self, languages: list[str], words: list[bytes], counts: np.ndarray):
         """``counts[i, k]``: occurrences of ``words[i]`` in language ``k``."""
-        self.languages = languages
+        self.languages, self.levels = languages, []
+        if not languages:
+            return
         owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
         weights = counts[owner].astype(np.float64)
         shorter_keys, shorter_bits = np.arange(256, dtype=np.uint64), np.full((256, len(languages)), 8.0)
-        self.levels = []
         for length, followed, context in reversed(list(contexts(words, ORDER))):
             keys, each = np.unique(followed, return_inverse=True)
             seen = np.stack([np.bincount(each, weights[:, k], len(keys)) for k in range(len(languages))], 1)
@@ -107,7 +108,7 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Contex
                .where("word != ''").groupBy("lang", "word").count().toPandas())
     languages = sorted(counted["lang"].unique())
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return ContextTrees([], [], np.empty((0, 0)))
     table = counted.pivot_table(index="word", columns="lang", values="count", fill_value=0)[languages].sort_index()
     return ContextTrees(languages, [w.encode() for w in table.index], table.to_numpy())
 
@@ -125,12 +126,16 @@ def _cache(trees: ContextTrees) -> WordCache:
     return _caches[key]
 
 
-def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``doc_id`` for every whole text.
+def predict(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` for every whole text.
 
     ``score`` is the posterior probability of the prediction if all languages are
-    equally likely at first. A text that is null or has no letter gets ``und`` and 0.
+    equally likely at first. A text that is null or has no letter gets ``und`` and 0,
+    and so do all texts if the model knows no language.
     """
+    keep = [name for name in keep if name not in ("lang_pred", "score")]
+    if not trees.languages:
+        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     model = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the training sample
 
     def run(batches):
@@ -147,15 +152,23 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                 best.append(total.argmin(axis=1))
                 score.append(1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1))
             best, score = np.concatenate(best or [[]]).astype(int), np.concatenate(score or [[]])
-            letters = batch["has_letter"].to_numpy(zero_copy_only=False)
+            letters = batch["_has_letter"].to_numpy(zero_copy_only=False)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in keep},
                 "lang_pred": pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
                 "score": pa.array(np.where(letters, score, 0.0), pa.float64())})
 
-    texts = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")
+    schema = docs.select(keep).schema.add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*keep, "text"]), has_letter).mapInArrow(run, schema)
+
+
+def drop_undetermined(docs: DataFrame) -> DataFrame:
+    """Keep the documents whose language can be told, with all their columns."""
+    given = {name: f"_given_{name}" for name in ("lang_pred", "score")}
+    renamed = docs.withColumnsRenamed(given)
+    return (predict(renamed, train(docs), keep=renamed.columns).where(F.col("lang_pred") != UNDETERMINED)
+            .drop(*given).withColumnsRenamed({new: name for name, new in given.items()}))
 
 
 def held_out(doc_id: Column) -> Column:

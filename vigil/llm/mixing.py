@@ -137,8 +137,8 @@ def mix(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it has copies, with all its columns."""
-    chosen = mix(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(chosen, "doc_id").withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    chosen = staged(mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")), "mix-copies")
+    return (docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(docs.columns))
 
 
