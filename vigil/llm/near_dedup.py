@@ -9,6 +9,7 @@ the pairs found there are verified by their exact weighted Jaccard similarity.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 6
 BINS = BANDS * ROWS
 FREQUENCY_BITS = 18  # document frequencies are counted for this many bits of a shingle's hash
-MOST_DIFFERENT = 30  # sample bits, of BINS, in which similar documents may differ
-FEW_SHINGLES = 64    # documents with fewer have too few samples for that test
+HALVES = -(-BINS // 64)  # 64-bit numbers that hold one bit of every sample
+PLANES = 4           # bits kept of each sample to compare documents by
+BLOCK = 512          # texts of a bucket that one task compares with as many others
+CERTAIN = 3.0        # standard deviations that a pair's samples may differ more than expected
 
 
 class Shingles(NamedTuple):
@@ -125,24 +128,26 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
             for words in words_of(batch["text"], fold=True):
                 n_texts = words.last - words.first
                 found = shingles(words)
-                drawn = samples(found, weights(found.keys, found.times, table.value), n_texts)
+                weight = weights(found.keys, found.times, table.value)
+                drawn = samples(found, weight, n_texts)
                 bands = np.zeros((n_texts, BANDS), np.uint64)
                 for column in drawn[:, deal].reshape(n_texts, BANDS, ROWS).transpose(2, 0, 1):
                     bands = mix(bands * np.uint64(BASE) + column)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-                bits = np.packbits((drawn >> np.uint64(1) & np.uint64(1)).astype(np.uint8), axis=1)
-                bits = np.pad(bits, ((0, 0), (0, 16 - bits.shape[1]))).view(np.int64)
+                planes = [np.packbits((drawn >> np.uint64(i + 1) & np.uint64(1)).astype(np.uint8), axis=1) for i in range(PLANES)]
+                bits = np.hstack([np.pad(plane, ((0, 0), (0, -plane.shape[1] % 8))).view(np.int64) for plane in planes])
                 place = np.arange(len(words.keys)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
                 terms = np.append(0, np.cumsum(mix(words.keys + powers(BASE, int(place.max(initial=0)) + 1)[place]), dtype=np.uint64))
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(words.first, n_texts),
                     "words": pa.array((terms[words.bounds[1:]] - terms[words.bounds[:-1]]).view(np.int64)),
                     "n": pa.array(np.bincount(found.owner, minlength=n_texts), pa.int32()),
+                    "weight": pa.array(np.bincount(found.owner, weight, n_texts)),
                     "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
-                    "bits0": pa.array(bits[:, 0]), "bits1": pa.array(bits[:, 1])})
+                    "bits": pa.array(list(bits), pa.list_(pa.int64()))})
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, words long, n int, bands array<long>, bits0 long, bits1 long")
+        run, f"doc_id {kind}, words long, n int, weight double, bands array<long>, bits array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -165,26 +170,39 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, keys binary, times binary")
 
 
+def needed_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets of the documents in ``ids`` and a few more; only these are cut into shingles."""
+    size = filter_size(ids.count())
+    needed = staged(filter_of(ids, F.col("doc_id"), size), "needed-documents")
+    return shingle_sets(flag(docs.select("doc_id", "text"), F.col("doc_id"), needed, size, "needed").where("needed"))
+
+
+class WeightedSet:
+    """Shingles of one document, in ascending order, with their weights."""
+
+    def __init__(self, keys: bytes, times: bytes | None, idf: np.ndarray):
+        self.keys = np.frombuffer(keys, np.uint32)
+        self.weights = weights(self.keys, np.frombuffer(times, np.uint32) if times else 1, idf)
+        self.total = self.weights.sum()
+
+    def is_close(self, other: WeightedSet, similarity: float) -> bool:
+        """Whether the weighted Jaccard similarity is at least ``similarity``."""
+        at = np.minimum(np.searchsorted(other.keys, self.keys), len(other.keys) - 1)
+        common = other.keys[at] == self.keys
+        shared = np.minimum(self.weights[common], other.weights[at[common]]).sum()
+        # Sums in another order differ in the last digits, which must not decide a tie.
+        return bool(shared * (1 + 1e-9) >= similarity * (self.total + other.total - shared))
+
+
 def verify(docs: DataFrame, pairs: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose weighted Jaccard similarity is high enough."""
     table = docs.sparkSession.sparkContext.broadcast(idf)
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    size = filter_size(wanted.count())
-    needed = staged(filter_of(wanted, F.col("doc_id"), size), "pair-documents")
-    # Only texts that occur in a pair, and a few more, are cut into shingles and shuffled.
-    sets = shingle_sets(flag(docs.select("doc_id", "text"), F.col("doc_id"), needed, size, "needed").where("needed"))
+    sets = needed_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
 
     def run(batches):
         for batch in batches:
-            close = []
-            for keys_a, times_a, keys_b, times_b in zip(*(batch[c].to_pylist() for c in ("keys_a", "times_a", "keys_b", "times_b"))):
-                a, b = np.frombuffer(keys_a, np.uint32), np.frombuffer(keys_b, np.uint32)
-                in_a = weights(a, np.frombuffer(times_a, np.uint32) if times_a else 1, table.value)
-                in_b = weights(b, np.frombuffer(times_b, np.uint32) if times_b else 1, table.value)
-                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                common = b[at] == a
-                shared = np.minimum(in_a[common], in_b[at[common]]).sum()
-                close.append(shared >= similarity * (in_a.sum() + in_b.sum() - shared))
+            close = [WeightedSet(ka, ta, table.value).is_close(WeightedSet(kb, tb, table.value), similarity)
+                     for ka, ta, kb, tb in zip(*(batch[c].to_pylist() for c in ("keys_a", "times_a", "keys_b", "times_b")))]
             yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(close, pa.bool_()))
 
     def side(name: str) -> DataFrame:
@@ -205,8 +223,8 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     signed = staged(signatures(docs, idf), "signatures")
     # Texts of the same words take part once, as the document with the smallest id.
     texts = staged(signed.groupBy("words", "n").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("bits0").alias("bits0"),
-        F.first("bits1").alias("bits1")), "distinct-texts")
+        F.min("doc_id").alias("id"), F.first("weight").alias("weight"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
+        "distinct-texts")
     banded = texts.where("n > 0").select("id", F.explode("bands").alias("bucket"))
     buckets = staged(banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
                      .where("size > 1").drop("size"), "buckets")
@@ -214,32 +232,72 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     # First each text against one of its bucket, which joins the large groups of copies.
     pairs = staged(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
     links = staged(verify(docs, pairs, idf, similarity), "links")
-    rest = staged(open_pairs(members, texts, connected_components(links)).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
-    links = links.union(staged(verify(docs, rest, idf, similarity), "more-links"))
+    links = links.union(staged(link_groups(docs, members, texts, connected_components(links), idf, similarity), "more-links"))
     groups = staged(texts.join(connected_components(links), F.col("id") == F.col("node"), "left")
                     .select("words", "n", F.coalesce("component", "id").alias("group_id")), "text-groups")
     return (signed.select("doc_id", "words", "n").join(groups, ["words", "n"])
             .select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept")))
 
 
-def open_pairs(members: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a bucket that are not in one group yet and whose samples look similar.
+def link_groups(docs: DataFrame, members: DataFrame, texts: DataFrame, groups: DataFrame, idf: np.ndarray,
+                similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between texts that share a bucket but are not in one group yet.
 
-    In each bucket the texts outside its largest group meet all texts of other groups, so
-    no link between groups is missed and the members of a large group do not meet each other.
+    Buckets whose texts are all in one group are done, as those of large groups of copies.
+    The others are compared in blocks of at most about ``BLOCK`` by ``BLOCK`` texts, each
+    within one task: pairs whose samples look similar are verified exactly, unless links
+    found before already connect them.
     """
     placed = staged(members.select("bucket", "id").join(groups, F.col("id") == F.col("node"), "left")
                     .select("bucket", "id", F.coalesce("component", "id").alias("group")), "bucket-groups")
-    largest = (placed.groupBy("bucket", "group").count().groupBy("bucket")
-               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-               .where("groups > 1").drop("groups"))
-    split = staged(placed.join(staged(largest, "split-buckets"), "bucket")
-                   .join(texts.select("id", "n", "bits0", "bits1"), "id"), "split-members")
-    x, y = split.where("group != largest").alias("x"), split.alias("y")
-    different = F.expr("bit_count(x.bits0 ^ y.bits0) + bit_count(x.bits1 ^ y.bits1)")
-    similar = (different <= MOST_DIFFERENT) | (F.least("x.n", "y.n") < FEW_SHINGLES)
-    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group")) & similar)
-            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+    split = (placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.min("group").alias("g0"),
+                                          F.max("group").alias("g1")).where("g0 != g1").select("bucket", "parts"))
+    rows = staged(placed.join(staged(split, "split-buckets"), "bucket"), "split-members")
+    sets = needed_sets(docs, rows.select(F.col("id").alias("doc_id")).distinct())
+    part = F.col("part")
+    blocks = (rows.join(texts.select("id", "n", "weight", "bits"), "id").join(sets.withColumnRenamed("doc_id", "id"), "id")
+              .withColumn("part", F.abs(F.xxhash64("id")) % F.col("parts"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .withColumn("low", F.least(part, "other")).withColumn("high", F.greatest(part, "other")))
+    table = docs.sparkSession.sparkContext.broadcast(idf)
+    expected = (1 - similarity) * (1 - 0.5 ** PLANES)  # share of samples in which such a pair differs
+    spread = CERTAIN * np.sqrt(expected * (1 - expected))
+
+    def compare(block: pa.Table) -> pa.Table:
+        n, weight, group, parts = (block[name].to_numpy() for name in ("n", "weight", "group", "part"))
+        bits = np.array(block["bits"].to_pylist(), np.int64).reshape(len(n), PLANES, HALVES)
+        filled = BINS * (1 - np.exp(-n / BINS))  # a short document fills few bins, so its samples vary more
+        within = block["low"][0].as_py() == block["high"][0].as_py()
+        above, found = np.arange(len(n)), []
+
+        @cache
+        def set_of(i: int) -> WeightedSet:
+            return WeightedSet(block["keys"][i].as_py(), block["times"][i].as_py(), table.value)
+
+        def top(i: int) -> int:
+            while above[i] != i:
+                above[i] = above[above[i]]
+                i = above[i]
+            return i
+
+        known = {g: i for i, g in enumerate(group.tolist())}
+        above[:] = [known[g] for g in group.tolist()]
+        for i in range(len(n)):
+            others = np.arange(i + 1, len(n)) if within else np.flatnonzero((parts > parts[i]))
+            others = others[(group[others] != group[i])
+                            & (np.minimum(weight[others], weight[i]) * (1 + 1e-9) >= similarity * np.maximum(weight[others], weight[i]))]
+            different = np.bitwise_count(np.bitwise_or.reduce(bits[others] ^ bits[i], axis=1)).sum(axis=1)
+            limit = BINS * (expected + spread / np.sqrt(np.minimum(filled[others], filled[i])))
+            for j in others[different <= limit].tolist():
+                if top(i) != top(j):
+                    if set_of(i).is_close(set_of(j), similarity):
+                        above[top(i)] = top(j)
+                        found.append((i, j))
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": block["id"].take(pa.array(a)), "b": block["id"].take(pa.array(b))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return blocks.groupBy("bucket", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
