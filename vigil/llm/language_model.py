@@ -31,6 +31,7 @@ DISCOUNT = 0.75
 PART_BYTES = 32 << 20        # text behind one part of the model
 PASS_BYTES = 192 << 20       # model parts that a task holds at once
 TOKENS_AT_ONCE = 4_000_000
+SCORED_BYTES = 4 << 20       # text whose distinct pairs are looked up together
 STEP = 1 / 4096              # of the stored corrections, in powers of ten
 
 
@@ -159,21 +160,25 @@ class Part:
         return np.where(found, self.counts[np.minimum(place, len(self.counts) - 1)], 0)
 
     def correction(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Log10 of how much likelier each token is after ``before`` than by itself."""
-        place, known = self.words.successor(before)
-        out = np.zeros(len(before))
-        at = np.flatnonzero(known)
-        place = place[at]
-        out[at] = self.unseen[place] * STEP
-        start, end = self.pointers[place].astype(np.int64), self.pointers[place + 1].astype(np.int64)
-        some = start < end
-        at, start, end = at[some], start[some], end[some]
-        base = np.zeros(len(at), np.uint64)
-        later = start > 0
+        """Log10 of how much likelier each token is after ``before`` than by itself; ``before`` ascends."""
+        first = np.flatnonzero(np.append(True, before[1:] != before[:-1])[:len(before)])
+        heads = before[first]
+        start, end, base, unseen = (np.zeros(len(heads), kind) for kind in (np.int64, np.int64, np.uint64, np.float64))
+        place, known = self.words.successor(heads)
+        at, place = np.flatnonzero(known), place[known]
+        unseen[at] = self.unseen[place] * STEP
+        # Only a word that some pair is kept of has less than everything left for unseen ones.
+        at, place = at[unseen[at] < 0], place[unseen[at] < 0]
+        start[at], end[at] = self.pointers[place], self.pointers[place + 1]
+        later = at[start[at] > 0]
         base[later] = self.followers[start[later] - 1] + np.uint64(1)
-        place, found = self.followers.successor(base + follower_key(tokens[at]))
-        found &= (place >= start) & (place < end)
-        out[at[found]] = self.corrections[place[found]] * STEP
+        each = np.repeat(np.arange(len(heads)), np.diff(np.append(first, len(before))))
+        out = unseen[each]
+        some = np.flatnonzero((start < end)[each])
+        each = each[some]
+        place, found = self.followers.successor(base[each] + follower_key(tokens[some]))
+        found &= (place >= start[each]) & (place < end[each])
+        out[some[found]] = self.corrections[place[found]] * STEP
         return out
 
 
@@ -197,7 +202,10 @@ def train(docs: DataFrame) -> tuple[DataFrame, int, int]:
     range_of = F.floor(F.col("before") * F.lit(parts) / F.lit(float(1 << KEY_BITS))).cast("int").alias("part")
     rows = (pairs.where("token is not null").join(singles, "token")
             .select(range_of, "before", "token", F.lit(None).cast("long").alias("count"), F.log10(after / alone).alias("value"))
-            .union(heads.select(range_of, "before", "token", F.col("total"), F.log10(F.greatest(1 - F.col("kept"), F.lit(1e-7))))))
+            .union(heads.select(range_of, "before", "token", F.col("total"), 
+                           # Never rounded to 0 where pairs are kept: that marks words without any.
+                           F.when(F.col("kept") > 0, F.least(F.log10(F.greatest(1 - F.col("kept"), F.lit(1e-7))), F.lit(-STEP)))
+                           .otherwise(0.0))))
 
     def build(block: pa.Table) -> pa.Table:
         before, counts, value = (block[name].to_numpy() for name in ("before", "count", "value"))
@@ -229,7 +237,7 @@ def score(docs: DataFrame, model: DataFrame, n_tokens: int, n_distinct: int) ->
         def run(batches):
             parts = [(low, high, Part.load(data)) for low, high, data in model.value]
             for batch in batches:
-                for words in words_of(batch["text"], fold=True):
+                for words in words_of(batch["text"], fold=True, size=SCORED_BYTES):
                     before, tokens, owner = word_pairs(words)
                     n_texts = words.last - words.first
                     single, each = np.unique(tokens, return_inverse=True)

@@ -78,11 +78,11 @@ class Words(NamedTuple):
                 for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist())]
 
 
-def words_of(texts: pa.Array, fold: bool = False, stops: bool = False) -> Iterator[Words]:
+def words_of(texts: pa.Array, fold: bool = False, stops: bool = False, size: int = SLICE) -> Iterator[Words]:
     """Words of a string column, slice by slice; null counts as empty.
 
     With ``fold``, the letters A to Z hash like a to z. With ``stops``, words also
-    end between an ASCII letter and a full stop or comma.
+    end between an ASCII letter and a full stop or comma. A slice has about ``size`` bytes.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -96,7 +96,7 @@ def words_of(texts: pa.Array, fold: bool = False, stops: bool = False) -> Iterat
     data = np.frombuffer(raw, np.uint8) if raw else np.empty(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield _words(first, last, data[offsets[first]:offsets[last]],
                      offsets[first:last + 1] - offsets[first], fold, stops)
