@@ -30,8 +30,8 @@ LEAST_PAIRS = 3              # pairs of words seen less often count as unseen
 DISCOUNT = 0.75
 PART_BYTES = 32 << 20        # text behind one part of the model
 PASS_BYTES = 192 << 20       # model parts that a task holds at once
-TOKENS_AT_ONCE = 4_000_000
-SCORED_BYTES = 4 << 20       # text whose distinct pairs are looked up together
+TOKENS_AT_ONCE = 2_000_000
+SCORED_BYTES = 2 << 20       # text whose distinct pairs are looked up together
 STEP = 1 / 4096              # of the stored corrections, in powers of ten
 
 
