@@ -142,7 +142,7 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
                     "doc_id": batch["doc_id"].slice(words.first, n_texts),
                     "words": pa.array((terms[words.bounds[1:]] - terms[words.bounds[:-1]]).view(np.int64)),
                     "n": pa.array(np.bincount(found.owner, minlength=n_texts), pa.int32()),
-                    "weight": pa.array(np.bincount(found.owner, weight, n_texts)),
+                    "weight": pa.array(np.bincount(found.owner, weight, n_texts), pa.float64()),
                     "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
                     "bits": pa.array(list(bits), pa.list_(pa.int64()))})
 
