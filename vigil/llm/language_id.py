@@ -20,7 +20,7 @@ from vigil.llm.words import WordCache, words_of
 from vigil.sources.tables import read_table
 
 ORDER = 5
-TEXTS_PER_LANGUAGE = 800  # bound of the training sample
+TEXTS_PER_LANGUAGE = 300  # bound of the training sample
 UNDETERMINED = "und"
 
 
@@ -58,11 +58,12 @@ class ContextTrees:
         if not languages:
             return
         owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
-        weights = counts[owner].astype(np.float64)
+        weights = counts.astype(np.float64)
         shorter_keys, shorter_bits = np.arange(256, dtype=np.uint64), np.full((256, len(languages)), 8.0)
-        for length, followed, context in reversed(list(contexts(words, ORDER))):
+        for length in range(ORDER + 1):
+            _, followed, _ = next(contexts(words, length))  # one length at a time, to hold less
             keys, each = np.unique(followed, return_inverse=True)
-            seen = np.stack([np.bincount(each, weights[:, k], len(keys)) for k in range(len(languages))], 1)
+            seen = np.stack([np.bincount(each, weights[owner, k], len(keys)) for k in range(len(languages))], 1)
             parents, parent = np.unique(keys & ~np.uint64(255) if length else np.zeros(len(keys), np.uint64),
                                         return_inverse=True)
             total = np.stack([np.bincount(parent, seen[:, k], len(parents)) for k in range(len(languages))], 1)
