@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.words import WordCache, words_of
+from vigil.llm.worker_memory import keep as keep_in_worker
 from vigil.sources.tables import read_table
 
 ORDER = 5
@@ -114,17 +115,11 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Contex
     return ContextTrees(languages, [w.encode() for w in table.index], table.to_numpy())
 
 
-_caches: dict[int, WordCache] = {}
-
-
 def _cache(trees: ContextTrees) -> WordCache:
     """The worker's cache of word code lengths for this model."""
     key = hash((tuple(trees.languages), *(level[1].tobytes() for level in trees.levels)))
-    if key not in _caches:
-        _caches.clear()
-        _caches[key] = WordCache(lambda words, at: trees.code_lengths(
-            [w.lower().encode() for w in words.spell(at)]))
-    return _caches[key]
+    return keep_in_worker(("code lengths", key), lambda: WordCache(
+        lambda words, at: trees.code_lengths([w.lower().encode() for w in words.spell(at)])))
 
 
 def predict(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

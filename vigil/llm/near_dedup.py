@@ -21,6 +21,7 @@ from vigil.llm.bloom import filter_of, filter_size, flag
 from vigil.llm.components import connected_components
 from vigil.llm.staging import staged
 from vigil.llm.words import BASE, Words, mix, powers, words_of
+from vigil.llm.worker_memory import release
 from vigil.sources.tables import read_table
 
 SHINGLE = 5
@@ -64,6 +65,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     size, part = 1 << FREQUENCY_BITS, 1 << 12
 
     def count(batches):
+        release()
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for words in words_of(batch["text"], fold=True):
@@ -124,6 +126,7 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
+        release()
         for batch in batches:
             for words in words_of(batch["text"], fold=True):
                 n_texts = words.last - words.first
@@ -155,6 +158,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
+        release()
         for batch in batches:
             for words in words_of(batch["text"], fold=True):
                 found = shingles(words)
@@ -200,6 +204,7 @@ def verify(docs: DataFrame, pairs: DataFrame, idf: np.ndarray, similarity: float
     sets = needed_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
 
     def run(batches):
+        release()
         for batch in batches:
             close = [WeightedSet(ka, ta, table.value).is_close(WeightedSet(kb, tb, table.value), similarity)
                      for ka, ta, kb, tb in zip(*(batch[c].to_pylist() for c in ("keys_a", "times_a", "keys_b", "times_b")))]

@@ -8,12 +8,12 @@ of a text are those of its words, cut with ``words_of(texts, stops=True)``.
 from __future__ import annotations
 
 import os
-from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from vigil.llm.words import WordCache, Words
+from vigil.llm.worker_memory import keep
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -63,8 +63,7 @@ class Encoder:
         return self.cache(words)
 
 
-@cache
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
-    return Encoder(path)
+    return keep(("encoder", path), lambda: Encoder(path))
