@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vigil.llm.elias_fano import EliasFano
 from vigil.llm.staging import staged
 from vigil.llm.words import BASE, mix, words_of
+from vigil.llm.worker_memory import release
 from vigil.sources.tables import read_table
 
 KEY_BITS = 48
@@ -71,6 +72,7 @@ def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
                                        **{name: pa.array([x[mine].astype(kind).tobytes()], pa.binary()) for name, x, kind in (
                                            ("before", before, "<u8"), ("token", tokens, "<u8"), ("n", times, "<u4"))}})
 
+        release()
         held, size = [], 0
         for batch in batches:
             for words in words_of(batch["text"], fold=True):
@@ -154,6 +156,10 @@ class Part:
             fields[name] = EliasFano(*bits[2 * i:2 * i + 2], *shape[2 * i:2 * i + 2])
         return cls(fields)
 
+    def __reduce__(self):
+        """A copy in another process is mapped into memory there, so no task holds the bytes."""
+        return Part.load, (self.to_bytes(),)
+
     def count(self, words: np.ndarray) -> np.ndarray:
         """Training count of each word, 0 if unseen."""
         place, found = self.words.successor(words)
@@ -235,7 +241,8 @@ def score(docs: DataFrame, model: DataFrame, n_tokens: int, n_distinct: int) ->
 
     def scorer(model):
         def run(batches):
-            parts = [(low, high, Part.load(data)) for low, high, data in model.value]
+            parts = model.value
+            release()
             for batch in batches:
                 for words in words_of(batch["text"], fold=True, size=SCORED_BYTES):
                     before, tokens, owner = word_pairs(words)
@@ -274,7 +281,7 @@ def score(docs: DataFrame, model: DataFrame, n_tokens: int, n_distinct: int) ->
     scored = None
     for lows in passes or [[]]:
         held = model.where(F.col("low").between(lows[0], lows[-1])).collect() if lows else []
-        sent = context.broadcast([(r["low"], r["high"], bytes(r["model"])) for r in held])
+        sent = context.broadcast([(r["low"], r["high"], Part.load(r["model"])) for r in held])
         part = docs.select("doc_id", "text").mapInArrow(
             scorer(sent), f"doc_id {kind}, n_tokens long, n_known long, base double, more double")
         scored = part if scored is None else scored.union(part)
