@@ -37,7 +37,7 @@ def test_read_lines_and_json(spark):
     assert [r.line for r in raw.read_lines(spark, p).collect()] == ["first", "second", ""]
     j = write(os.path.join(d, "j.json"), b'{"a": "1"}\nnot json\n{"a": "2", "b": "x"}\n')
     got = raw.read_json_lines(spark, j, "a string, b string").collect()
-    assert [(r.a, r.b) for r in got] == [("1", None), ("2", "x")]
+    assert [tuple(r) for r in got] == [("1", None, None), (None, None, "not json"), ("2", "x", None)]
     e = os.path.join(d, "e")
     os.makedirs(e)
     write(os.path.join(e, "o.json"), b'{"k1": {"x": 1}, "k2": "v"}')

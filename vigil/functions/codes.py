@@ -90,9 +90,9 @@ def repair_key(col: Column) -> Column:
 
 
 def key_as_long(col: Column) -> Column:
-    """Repaired key as a number; NULL when it is not all digits."""
+    """Repaired key as a number; NULL when it is not all digits or too large."""
     r = repair_key(col)
-    return F.when(r.rlike(r"^\d{1,18}$"), r.cast("long"))
+    return F.when(r.rlike(r"^\d+$"), r.try_cast("long"))
 
 
 # Premarket submission number prefixes: clearances and approvals. Numbers

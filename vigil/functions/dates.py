@@ -28,11 +28,14 @@ _SPARK_PATTERN = {
 }
 
 
-def parse_date(col: Column, fmt: str) -> Column:
-    """Parse one layout; NULL when the text does not have that shape or is no calendar date."""
+def parse_date(col: Column, fmt: str, strip: bool = True) -> Column:
+    """Parse one layout; NULL when the text does not have that shape or is no calendar date.
+
+    Outer spaces are ignored, or make the text invalid if ``strip`` is false.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported date layout {fmt!r}")
-    text = F.trim(col)
+    text = F.trim(col) if strip else col
     return F.when(text.rlike(FORMATS[fmt]), F.try_to_date(text, _SPARK_PATTERN[fmt]))
 
 

@@ -6,7 +6,7 @@ runs inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
-import regex
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def tokens(col: Column) -> Column:
 
 def literal_tokens(text: str) -> list[str]:
     """Tokens of a search parameter, with the same rule as :func:`tokens`."""
-    return regex.findall(TOKEN_PATTERN, (text or "").lower())
+    return re.findall(r"[^\W_]+", (text or "").lower())
 
 
 def strip_edges(col: Column) -> Column:

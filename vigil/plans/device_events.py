@@ -126,7 +126,7 @@ def master_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_rows(devices: DataFrame) -> DataFrame:
     """Device rows keyed by the repaired integer report key (rows whose key is
     not an integer are left out), with the sequence number as an integer."""
-    return (devices.withColumn("_seq", key_as_long(F.col("device_sequence_number")).cast("int"))
+    return (devices.withColumn("_seq", key_as_long(F.col("device_sequence_number")).try_cast("int"))
             .withColumn("mdr_report_key", key_as_long(F.col("mdr_report_key")))
             .where(F.col("mdr_report_key").isNotNull()))
 

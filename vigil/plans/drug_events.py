@@ -9,7 +9,7 @@ served.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ CASE_COLUMNS = ["safetyreportid", "safetyreportversion", "source_quarter", "rece
 
 def version_number(col: Column) -> Column:
     """Report version as a number; NULL (oldest) when it is not all digits."""
-    return F.when(col.rlike(r"^\d{1,18}$"), col.cast("long"))
+    return F.when(col.rlike(r"^\d+$"), col.try_cast("decimal(38,0)"))
 
 
 def decimal_or_null(col: Column) -> Column:
@@ -42,17 +42,17 @@ def decimal_or_null(col: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
-def current_reports(raw: DataFrame) -> DataFrame:
+def current_reports(raw: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Current row per case over all drops (patient may still be NULL).
 
     Highest version as an integer, then latest ``source_quarter``, then
-    greatest ``receiptdate``; the remaining columns only make the pick of
-    exact ties repeatable.
+    greatest ``receiptdate``; the remaining columns, and then those named in
+    ``ties``, only make the pick of exact ties repeatable.
     """
     order = [version_number(F.col("safetyreportversion")), F.col("source_quarter"),
              F.col("receiptdate"), F.col("receivedate"), F.col("serious"),
              F.col("seriousnessdeath"), F.col("sender_organization"), F.col("companynumb"),
-             F.col("occurcountry")]
+             F.col("occurcountry"), *map(F.col, ties)]
     return latest_by(raw, ["safetyreportid"], order)
 
 
@@ -114,9 +114,9 @@ def current_documents(raw: DataFrame, fields: list[str] | None = None) -> DataFr
 def _typed(docs: DataFrame, onset: Column, n_drugs: Column, n_reactions: Column) -> DataFrame:
     return docs.select(
         "safetyreportid",
-        version_number(F.col("safetyreportversion")).cast("int").alias("safetyreportversion"),
+        version_number(F.col("safetyreportversion")).try_cast("int").alias("safetyreportversion"),
         "source_quarter",
-        parse_date(F.col("receivedate"), "yyyyMMdd").alias("receivedate"),
+        parse_date(F.col("receivedate"), "yyyyMMdd", strip=False).alias("receivedate"),
         F.when(F.col("serious").rlike(r"^\d{1,9}$"), F.col("serious").cast("int")).alias("serious"),
         F.coalesce(F.col("seriousnessdeath") == "1", F.lit(False)).alias("death"),
         "sender_organization",
@@ -158,7 +158,7 @@ def case_table(raw: DataFrame) -> DataFrame:
 
 
 def with_receive_day(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("receive_day", parse_date(F.col("receivedate"), "yyyyMMdd"))
+    return docs.withColumn("receive_day", parse_date(F.col("receivedate"), "yyyyMMdd", strip=False))
 
 
 def _docs(spark: SparkSession, base_dir: str, fields: list[str] | None = None) -> DataFrame:
@@ -175,7 +175,7 @@ def drug_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def schema_enforce(raw: DataFrame) -> DataFrame:
     """Every raw row, typed, with the first failing check as ``reject_reason``."""
-    day = parse_date(F.col("receivedate"), "yyyyMMdd")
+    day = parse_date(F.col("receivedate"), "yyyyMMdd", strip=False)
     reason = (F.when(F.col("patient").isNull(), "no_patient")
               .when(~F.coalesce(F.col("safetyreportversion").rlike(r"^\d+$"), F.lit(False)),
                     "bad_version")
@@ -225,7 +225,7 @@ def top_terms_approx(spark: SparkSession, base_dir: str, limit: int = 100,
 
 def drug_event_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _docs(spark, base_dir, [])
-    return count_by_day(docs, parse_date(F.col("receivedate"), "yyyyMMdd"))
+    return count_by_day(docs, parse_date(F.col("receivedate"), "yyyyMMdd", strip=False))
 
 
 def search_daily_counts(spark: SparkSession, base_dir: str, product: str = "VELMOXANE") -> DataFrame:
@@ -233,7 +233,7 @@ def search_daily_counts(spark: SparkSession, base_dir: str, product: str = "VELM
     raw = read_table(spark, base_dir, "drug_event_reports")
     docs = flagged_documents(
         raw, {"_hit": lambda d: S.match_exact(d, "patient.drug.medicinalproduct", product)})
-    return count_by_day(docs.where(F.col("_hit")), parse_date(F.col("receivedate"), "yyyyMMdd"))
+    return count_by_day(docs.where(F.col("_hit")), parse_date(F.col("receivedate"), "yyyyMMdd", strip=False))
 
 
 # Default order of served case lists: newest receive day first.
@@ -319,20 +319,21 @@ def _ids(df: DataFrame) -> DataFrame:
     return df.select("safetyreportid")
 
 
-def flagged_documents(raw: DataFrame, flags: dict[str, Callable[[DataFrame], Column]]
-                      ) -> DataFrame:
+def flagged_documents(raw: DataFrame, flags: dict[str, Callable[[DataFrame], Column]],
+                      ties: Sequence[str] = ()) -> DataFrame:
     """Current cases with a patient, carrying only the id, the ordering
     columns and one column per flag.
 
     A flag is a predicate (or any expression) built on the report schema.
     The current document of a case is one of its report rows, so each flag
     is evaluated on every row before the current row is picked: the pick
-    then shuffles a few small columns instead of whole reports.
+    then shuffles a few small columns instead of whole reports. The flags
+    named in ``ties`` decide between rows that are otherwise equally current.
     """
     cols = [F.col("safetyreportid"), *[F.col(c) for c in ORDER_COLUMNS],
             F.when(F.col("patient").isNotNull(), F.lit(True)).alias("patient")]
     cols += [build(raw).alias(name) for name, build in flags.items()]
-    return current_reports(raw.select(*cols)).where(F.col("patient").isNotNull())
+    return current_reports(raw.select(*cols), ties).where(F.col("patient").isNotNull())
 
 
 def _search(spark: SparkSession, base_dir: str,

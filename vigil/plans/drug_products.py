@@ -26,9 +26,9 @@ LABEL_TYPE_PATTERN = "human|cellular"
 
 
 def version_int(col: Column) -> Column:
-    """Label version text as an integer (NULL when it is not one)."""
+    """Label version text as a whole number of any length (NULL when it is not one)."""
     t = F.trim(col)
-    return F.when(t.rlike(r"^[0-9]{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("decimal(38,0)"))
 
 
 def label_id_of_product(product_id: Column) -> Column:
@@ -46,11 +46,11 @@ def brand_with_suffix(name: Column, suffix: Column) -> Column:
 # ---------------------------------------------------------------- labels
 
 
-def current_labels(labels: DataFrame, key: Column, eligible: Column | None = None) -> DataFrame:
-    """Highest numeric version per set key; ties go to the greatest label id."""
-    rows = labels if eligible is None else labels.where(eligible)
-    rows = rows.withColumn("_set", key).withColumn("_version", version_int(F.col("version_number")))
-    picked = latest_by(rows, ["_set"], [F.col("_version"), F.lower(F.col("spl_id")), F.col("spl_id")])
+def current_labels(labels: DataFrame, key: Column, fold_case: bool = True) -> DataFrame:
+    """Highest numeric version per set key; ties go to the greatest label id, by default in lower case."""
+    label_id = F.lower(F.col("spl_id")) if fold_case else F.col("spl_id")
+    rows = labels.withColumn("_set", key).withColumn("_version", version_int(F.col("version_number")))
+    picked = latest_by(rows, ["_set"], [F.col("_version"), label_id, F.col("spl_id")])
     return picked
 
 
@@ -65,7 +65,7 @@ def label_table(labels: DataFrame) -> DataFrame:
     cur = current_labels(slim, F.lower(F.col("set_id")))
     return cur.select(
         F.col("_set").alias("set_id"), F.lower(F.col("spl_id")).alias("spl_id"),
-        F.col("_version").alias("version"),
+        F.col("_version").try_cast("int").alias("version"),
         clamped_compact_date(F.col("effective_time")).alias("effective_date"),
         "title", "is_original_packager", "n_sections")
 
@@ -152,8 +152,8 @@ def drug_label_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_label_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest numeric version per set id (as given) over all document types."""
     labels = read_table(spark, base_dir, "label_versions")
-    cur = current_labels(labels.select("set_id", "spl_id", "version_number"), F.col("set_id"))
-    return cur.select(F.col("_set").alias("set_id"), "spl_id", F.col("_version").alias("version"))
+    cur = current_labels(labels.select("set_id", "spl_id", "version_number"), F.col("set_id"), fold_case=False)
+    return cur.select(F.col("_set").alias("set_id"), "spl_id", F.col("_version").try_cast("int").alias("version"))
 
 
 def label_keep_known(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ LATEST_LABEL_VERSION_SQL = f"""
 SELECT set_id, spl_id, version FROM (
   SELECT set_id, spl_id, {_VERSION_SQL} AS version,
     row_number() OVER (PARTITION BY set_id ORDER BY {_VERSION_SQL} DESC NULLS LAST,
-                       lower(spl_id) DESC, spl_id DESC) AS rn
+                       spl_id DESC) AS rn
   FROM label_versions) WHERE rn = 1
 """
 

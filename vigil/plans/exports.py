@@ -209,7 +209,7 @@ def export_manifest(spark: SparkSession, base_dir: str,
     # before the current row is picked, so the pick moves one number per row.
     size = F.length(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))) + 1
     docs = flagged_documents(rows, {"_size": lambda d: size})
-    docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd")), "_day")
+    docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd", strip=False)), "_day")
     per = docs.groupBy("partition").agg(F.count(F.lit(1)).alias("records"),
                                         F.sum("_size").alias("bytes"))
     files = per.select("partition", "records", "bytes",
@@ -237,8 +237,8 @@ def changed_partition_detect(spark: SparkSession, base_dir: str,
 
     def fingerprint(raw: DataFrame) -> DataFrame:
         docs = flagged_documents(raw, {"_h1": lambda d: F.xxhash64(doc(d)),
-                                       "_h2": lambda d: F.hash(doc(d))})
-        docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd")),
+                                       "_h2": lambda d: F.hash(doc(d))}, ties=["_h1", "_h2"])
+        docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd", strip=False)),
                               "_day")
         return docs.groupBy("partition").agg(F.struct(
             F.count(F.lit(1)).alias("_n"),

@@ -63,8 +63,15 @@ def read_lines(spark: SparkSession, paths: str | list[str], with_file: bool = Fa
 
 def read_json_lines(spark: SparkSession, paths: str | list[str], schema: T.StructType | str
                     ) -> DataFrame:
-    """One document per line with a declared schema; malformed lines are dropped."""
-    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(paths)
+    """One document per line with a declared schema.
+
+    The last column, ``malformed_line``, is NULL or the text of a line that is
+    no document of this schema.
+    """
+    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    checked = T.StructType([*fields.fields, T.StructField("malformed_line", T.StringType())])
+    return (spark.read.schema(checked).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "malformed_line").json(paths))
 
 
 def read_json_entries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -75,9 +82,8 @@ def read_json_entries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     as_map = F.from_json(F.col("doc"), "map<string,string>")
     as_list = F.from_json(F.col("doc"), "array<string>")
     entries = F.when(F.col("doc").startswith("["),
-                     F.map_from_arrays(
-                         F.transform(F.sequence(F.lit(0), F.size(as_list) - 1), lambda i: i.cast("string")),
-                         as_list)).otherwise(as_map)
+                     F.map_from_arrays(F.transform(as_list, lambda value, i: i.cast("string")), as_list)
+                     ).otherwise(as_map)
     return files.select("file_path", F.explode(entries).alias("key", "value"))
 
 
@@ -115,8 +121,9 @@ ARCHIVE_MEMBERS = T.StructType([T.StructField("archive", T.StringType()),
 
 
 def expand_archives(files: DataFrame, member_glob: str = "*") -> DataFrame:
-    """Zip archives (also zips inside zips, and gzip files) as member rows
-    ``(archive, member, content)``. Each archive is opened inside one task."""
+    """Zip archives (also zips inside zips, at any depth, and gzip files) as member
+    rows ``(archive, member, content)``. Each archive is opened inside one task,
+    which passes its members on one at a time."""
     def expand(batches):
         import fnmatch
         import gzip
@@ -125,27 +132,24 @@ def expand_archives(files: DataFrame, member_glob: str = "*") -> DataFrame:
 
         import pyarrow as pa
 
-        def members(name, data, depth=0):
-            if data[:2] == b"PK" and depth < 3:
+        def members(name, data):
+            if data[:2] == b"PK":
                 with zipfile.ZipFile(io.BytesIO(data)) as z:
                     for info in z.infolist():
                         if not info.is_dir():
-                            yield from members(info.filename, z.read(info), depth + 1)
+                            yield from members(info.filename, z.read(info))
             elif data[:2] == b"\x1f\x8b":
                 yield name, gzip.decompress(data)
             else:
                 yield name, data
 
         for batch in batches:
-            out = {"archive": [], "member": [], "content": []}
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 for name, data in members(path, content):
                     if fnmatch.fnmatch(name.rsplit("/", 1)[-1], member_glob):
-                        out["archive"].append(path)
-                        out["member"].append(name)
-                        out["content"].append(data)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("archive", pa.string()), ("member", pa.string()), ("content", pa.binary())]))
+                        yield pa.record_batch({"archive": pa.array([path], pa.string()),
+                                               "member": pa.array([name], pa.string()),
+                                               "content": pa.array([data], pa.binary())})
 
     return files.select("path", "content").mapInArrow(expand, ARCHIVE_MEMBERS)
 
@@ -164,14 +168,16 @@ def read_reports(spark: SparkSession, paths: str | list[str], skip_rows: int,
 
     Each file's header is read from the file itself; ``aliases`` maps every
     known header spelling (compared upper-cased and trimmed) to a column.
+    Where several headers of a file map to one column, the first counts.
     Values are parsed with Spark's CSV parser, so quoted commas stay inside.
     """
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.split(F.regexp_replace(strip_control(F.col("value")), "\r\n", "\n"), "\n").alias("lines"))
-    width = 64
-    wide = ", ".join(f"_c{i} string" for i in range(width))
     header = F.get(F.col("lines"), skip_rows)
+    # No header has more columns than the one with most commas.
+    width = files.select(F.max(F.size(F.split(header, ",")))).first()[0] or 1
+    wide = ", ".join(f"_c{i} string" for i in range(width))
     alias_map = F.create_map(*[x for k, v in aliases.items() for x in (F.lit(k.strip().upper()), F.lit(v))])
     header_cols = F.from_csv(header, wide)
     header_names = F.array(*[F.coalesce(alias_map[F.upper(F.trim(header_cols.getField(f"_c{i}")))],
@@ -181,12 +187,9 @@ def read_reports(spark: SparkSession, paths: str | list[str], skip_rows: int,
     body = body.where(F.trim("_line") != "")
     parsed = F.from_csv(F.col("_line"), wide)
     values = F.array(*[parsed.getField(f"_c{i}") for i in range(width)])
-    as_map = F.map_from_arrays(F.col("_names"), values)
     return body.select("file_path", (F.col("_pos") + skip_rows + 2).alias("line_no"),
-                       *[as_map[c].alias(c) for c in columns])
-
+                       *[F.get(values, F.array_position("_names", c).cast("int") - 1).alias(c) for c in columns])
 
-ACCESS_LOG_COLUMNS = ["date", "time", "method", "path", "status", "bytes", "user_agent"]
 
 # Object store access log line: owner bucket [time] ip requester id operation key
 # "request-uri" status error bytes object-size total turnaround "referer" "user-agent" ...
@@ -199,7 +202,8 @@ def read_access_logs(spark: SparkSession, paths: str | list[str], kind: str) ->
 
     ``kind='cdn'``: tab separated with ``#`` header lines (date, time, edge,
     bytes, ip, method, host, uri, status, referer, user agent, ...).
-    ``kind='object_store'``: space separated server access log lines.
+    ``kind='object_store'``: space separated server access log lines; one of
+    another form has only ``malformed_line``, which is NULL for all others.
     """
     if kind == "cdn":
         df = (spark.read.option("sep", "\t").option("comment", "#").option("header", False)
@@ -207,16 +211,18 @@ def read_access_logs(spark: SparkSession, paths: str | list[str], kind: str) ->
         return df.select(F.col("_c0").alias("date"), F.col("_c1").alias("time"),
                          F.col("_c5").alias("method"), F.col("_c7").alias("path"),
                          F.col("_c8").alias("status"), F.col("_c3").alias("bytes"),
-                         F.url_decode(F.col("_c10")).alias("user_agent"))
+                         F.url_decode(F.col("_c10")).alias("user_agent"),
+                         F.lit(None).cast("string").alias("malformed_line"))
     if kind == "object_store":
         lines = spark.read.text(paths).select(F.col("value").alias("l"))
-        parts = [F.regexp_extract("l", OBJECT_LOG_PATTERN, i) for i in range(1, 8)]
+        matches = F.col("l").rlike(OBJECT_LOG_PATTERN)
+        parts = [F.when(matches, F.regexp_extract("l", OBJECT_LOG_PATTERN, i)) for i in range(1, 8)]
         day = F.date_format(F.to_date(parts[0], "dd/MMM/yyyy"), "yyyy-MM-dd")
-        out = lines.where(F.col("l").rlike(OBJECT_LOG_PATTERN)).select(
+        return lines.select(
             day.alias("date"), parts[1].alias("time"), parts[2].alias("method"),
             parts[3].alias("path"), parts[4].alias("status"),
-            F.when(parts[5] != "-", parts[5]).alias("bytes"), parts[6].alias("user_agent"))
-        return out
+            F.when(parts[5] != "-", parts[5]).alias("bytes"), parts[6].alias("user_agent"),
+            F.when(~matches, F.col("l")).alias("malformed_line"))
     raise ValueError("kind must be 'cdn' or 'object_store'")
 
 
