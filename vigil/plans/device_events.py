@@ -336,7 +336,7 @@ FROM r WHERE rn = 1
 """
 
 _REPAIR_SQL = r"CASE WHEN regexp_full_match(trim({c}), '[0-9]+\.0') THEN regexp_replace(trim({c}), '\.0$', '') ELSE trim({c}) END"
-_KEY_SQL = r"CASE WHEN regexp_full_match(" + _REPAIR_SQL + r", '[0-9]{{1,18}}') THEN CAST(" + _REPAIR_SQL + r" AS BIGINT) END"
+_KEY_SQL = r"CASE WHEN regexp_full_match(" + _REPAIR_SQL + r", '[0-9]+') THEN TRY_CAST(" + _REPAIR_SQL + r" AS BIGINT) END"
 
 REPORT_KEY_REPAIR_SQL = f"""
 SELECT mdr_report_key AS mdr_report_key_raw, device_sequence_number AS device_sequence_number_raw,
@@ -387,7 +387,7 @@ FROM (SELECT DISTINCT pma_pmn_number FROM device_event_devices WHERE pma_pmn_num
 FIRST_DEVICE_SQL = f"""
 WITH m AS ({MERGE_SQL}),
 d AS (SELECT {_KEY_SQL.format(c='mdr_report_key')} AS key,
-        CAST({_KEY_SQL.format(c='device_sequence_number')} AS INTEGER) AS sequence,
+        TRY_CAST({_KEY_SQL.format(c='device_sequence_number')} AS INTEGER) AS sequence,
         device_report_product_code AS product_code, brand_name, model_number
       FROM device_event_devices),
 r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY sequence NULLS LAST,
@@ -403,7 +403,7 @@ DEVICE_INGEST_SQL = f"""
 WITH m AS ({MERGE_SQL}),
 et AS (SELECT c, d FROM {_LOOKUP_SQL} WHERE kn = 'event_type'),
 d AS (SELECT {_KEY_SQL.format(c='mdr_report_key')} AS key,
-        list_sort(list({{'sequence': CAST({_KEY_SQL.format(c='device_sequence_number')} AS INTEGER),
+        list_sort(list({{'sequence': TRY_CAST({_KEY_SQL.format(c='device_sequence_number')} AS INTEGER),
              'product_code': device_report_product_code, 'brand_name': brand_name}})) AS devices
       FROM device_event_devices GROUP BY 1),
 t1 AS (SELECT {_KEY_SQL.format(c='mdr_report_key')} AS key, mdr_text_key, text_type_code, text,
