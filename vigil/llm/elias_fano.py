@@ -65,18 +65,26 @@ class EliasFano:
         """Place of the first number not below each ``x`` (``n`` if none), and whether it equals ``x``."""
         x = x.astype(np.uint64)
         part, rest = (x >> np.uint64(self.width)).astype(np.int64), x & np.uint64((1 << self.width) - 1)
-        inside = part <= self.zeros[-1] - 1
-        before = np.where(inside, part, 0) - 1  # the clear bit that ends the part before
-        word = np.maximum(np.searchsorted(self.zeros, before, side="right") - 1, 0)
-        bit = np.where(before >= 0, word * 64 + _nth_one(~self.high[word], np.maximum(before - self.zeros[word], 0)) + 1, 0)
-        i, found = np.where(inside, bit - before - 1, self.n), np.zeros(len(x), bool)
-        active = np.flatnonzero(inside)
-        while len(active):  # the few numbers with the same high part
-            here = bit[active]
-            active = active[(self.high[here >> 6] >> (here & 63).astype(np.uint64)) & ONE == 1]
-            low = self._low(i[active])
-            found[active[low == rest[active]]] = True
-            active = active[low < rest[active]]
-            bit[active] += 1
-            i[active] += 1
+        inside = part < self.zeros[-1]
+        part = np.where(inside, part, 0)
+        i, found = np.where(inside, self._below(part), self.n), np.zeros(len(x), bool)
+        bit = i + part
+        # Numbers with the same high part ascend by their low bits.
+        active = np.flatnonzero(inside & ((self.high[bit >> 6] >> (bit & 63).astype(np.uint64)) & ONE == 1))
+        first, end, rest = i[active], self._below(part[active] + 1), rest[active]
+        last = end.copy()
+        while len(open_ := np.flatnonzero(first < last)):
+            middle = (first[open_] + last[open_]) >> 1
+            below = self._low(middle) < rest[open_]
+            first[open_[below]] = middle[below] + 1
+            last[open_[~below]] = middle[~below]
+        i[active] = first
+        some = np.flatnonzero(first < end)
+        found[active[some]] = self._low(first[some]) == rest[some]
         return i, found
+
+    def _below(self, part: np.ndarray) -> np.ndarray:
+        """How many numbers have a high part below each ``part``."""
+        before = np.maximum(part - 1, 0)  # the clear bit that ends the part before
+        word = np.searchsorted(self.zeros, before, side="right") - 1
+        return np.where(part > 0, word * 64 + _nth_one(~self.high[word], before - self.zeros[word]) - before, 0)

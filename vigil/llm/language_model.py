@@ -30,6 +30,7 @@ SMOOTHING = 0.1
 LEAST_PAIRS = 3              # pairs of words seen less often count as unseen
 DISCOUNT = 0.75
 PART_BYTES = 32 << 20        # text behind one part of the model
+COUNTED_BYTES = 8 << 20      # text behind one group of counted pairs
 PASS_BYTES = 192 << 20       # model parts that a task holds at once
 TOKENS_AT_ONCE = 2_000_000
 SCORED_BYTES = 2 << 20       # text whose distinct pairs are looked up together
@@ -51,23 +52,27 @@ def pair_hash(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(BASE) + tokens)
 
 
+def group_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """One of ``parts`` equal ranges of hashes, ascending with the hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of all pairs as (``before``, ``token``, ``n``, ``total``, ``kept``).
+    """Counts of all pairs as (``before``, ``token``, ``n``, ``kept``), dealt by hash of the whole pair.
 
-    Pairs seen at least ``LEAST_PAIRS`` times come with the count of their first word,
-    ``total``, and ``kept``, the discounted share of it that such pairs hold. Each first
-    word also has a row without a token.
+    A frequent first word is so spread over all groups. Only pairs seen at least
+    ``LEAST_PAIRS`` times have a row of their own. Rows without a token hold what a group
+    has of a first word: how often it occurs, and the discounted count of its frequent pairs.
     """
     def count(batches):
         def grouped(held):
             before, tokens = (np.concatenate(x) for x in zip(*held))
-            _, first, times = np.unique(pair_hash(before, tokens), return_index=True, return_counts=True)
+            # In order of their hash, so that each group's pairs lie side by side.
+            hashes, first, times = np.unique(pair_hash(before, tokens), return_index=True, return_counts=True)
             before, tokens = before[first], tokens[first]
-            part = (before * np.uint64(parts) >> np.uint64(KEY_BITS)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            edges = np.searchsorted(group_of(hashes, parts), np.arange(parts + 1))
             for p in np.flatnonzero(np.diff(edges)).tolist():
-                mine = order[edges[p]:edges[p + 1]]
+                mine = slice(edges[p], edges[p + 1])
                 yield pa.record_batch({"part": pa.array([p], pa.int32()),
                                        **{name: pa.array([x[mine].astype(kind).tobytes()], pa.binary()) for name, x, kind in (
                                            ("before", before, "<u8"), ("token", tokens, "<u8"), ("n", times, "<u4"))}})
@@ -88,23 +93,23 @@ def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
     def merge(block: pa.Table) -> pa.Table:
         before, tokens, times = (np.frombuffer(b"".join(block[name].to_pylist()), kind)
                                  for name, kind in (("before", "<u8"), ("token", "<u8"), ("n", "<u4")))
-        order = np.lexsort((tokens, before))
-        before, tokens, times = before[order], tokens[order], times[order].astype(np.int64)
-        at = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])))
-        before, tokens, times = before[at], tokens[at], np.add.reduceat(times, at)
-        first = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
-        total = np.add.reduceat(times, first)
+        hashes = pair_hash(before, tokens)
+        order = np.argsort(hashes, kind="stable")  # merges the ordered runs
+        hashes = hashes[order]
+        at = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        before, tokens, times = before[order[at]], tokens[order[at]], np.add.reduceat(times[order].astype(np.int64), at)
         often = times >= LEAST_PAIRS
-        kept = np.add.reduceat(np.where(often, times - DISCOUNT, 0), first) / total
-        owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(before))))[often]
+        heads, owner = np.unique(before, return_inverse=True)
+        total = np.bincount(owner, times).astype(np.int64)
+        kept = np.bincount(owner, np.where(often, times - DISCOUNT, 0))
         return pa.table({
-            "before": np.concatenate([before[first], before[often]]).astype(np.int64),
-            "token": pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(tokens[often].astype(np.int64))]),
+            "before": np.concatenate([heads, before[often]]).astype(np.int64),
+            "token": pa.concat_arrays([pa.nulls(len(heads), pa.int64()), pa.array(tokens[often].astype(np.int64))]),
             "n": np.concatenate([total, times[often]]),
-            "total": np.concatenate([total, total[owner]]), "kept": np.concatenate([kept, kept[owner]])})
+            "kept": pa.concat_arrays([pa.array(kept), pa.nulls(int(often.sum()), pa.float64())])})
 
     blocks = docs.select("text").mapInArrow(count, "part int, before binary, token binary, n binary")
-    return blocks.groupBy("part").applyInArrow(merge, "before long, token long, n long, total long, kept double")
+    return blocks.groupBy("part").applyInArrow(merge, "before long, token long, n long, kept double")
 
 
 class Part:
@@ -197,21 +202,22 @@ def train(docs: DataFrame) -> tuple[DataFrame, int, int]:
     """Model parts (``part``, ``low``, ``high``: range of keys; ``model``), all tokens, distinct tokens."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    pairs = staged(count_pairs(docs, parts), "word-pairs")
-    heads = pairs.where("token is null")
+    pairs = staged(count_pairs(docs, 1 + size // COUNTED_BYTES), "word-pairs")
+    heads = staged(pairs.where("token is null").groupBy("before").agg(
+        F.sum("n").alias("total"), (F.sum("kept") / F.sum("n")).alias("kept")), "word-counts")
+    n_tokens, n_distinct = heads.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     # A word is followed by something each time it occurs, and a text ends as often as it starts.
-    singles = staged(heads.select(F.when(F.col("before") == START, END).otherwise(F.col("before")).alias("token"),
-                                  F.col("total").alias("count")), "word-counts")
-    n_tokens, n_distinct = singles.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    singles = heads.select(F.when(F.col("before") == START, END).otherwise(F.col("before")).alias("token"),
+                           F.col("total").alias("count"))
     alone = (F.col("count") + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
     after = (F.col("n") - DISCOUNT) / F.col("total") + (1 - F.col("kept")) * alone
     range_of = F.floor(F.col("before") * F.lit(parts) / F.lit(float(1 << KEY_BITS))).cast("int").alias("part")
-    rows = (pairs.where("token is not null").join(singles, "token")
+    rows = (pairs.where("token is not null").drop("kept").join(heads, "before").join(singles, "token")
             .select(range_of, "before", "token", F.lit(None).cast("long").alias("count"), F.log10(after / alone).alias("value"))
-            .union(heads.select(range_of, "before", "token", F.col("total"), 
-                           # Never rounded to 0 where pairs are kept: that marks words without any.
-                           F.when(F.col("kept") > 0, F.least(F.log10(F.greatest(1 - F.col("kept"), F.lit(1e-7))), F.lit(-STEP)))
-                           .otherwise(0.0))))
+            .union(heads.select(range_of, "before", F.lit(None).cast("long"), "total",
+                                # Never rounded to 0 where pairs are kept: that marks words without any.
+                                F.when(F.col("kept") > 0, F.least(F.log10(F.greatest(1 - F.col("kept"), F.lit(1e-7))), F.lit(-STEP)))
+                                .otherwise(0.0))))
 
     def build(block: pa.Table) -> pa.Table:
         before, counts, value = (block[name].to_numpy() for name in ("before", "count", "value"))
