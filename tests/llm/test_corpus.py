@@ -137,12 +137,13 @@ def test_elias_fano_finds_successors():
 
 
 def test_language_model_scores(odd_docs, no_docs):
-    model, n_tokens, n_distinct = language_model.train(odd_docs)
-    rows = {r["doc_id"]: r for r in language_model.score(odd_docs, model, n_tokens, n_distinct).collect()}
-    assert n_tokens == sum(len((t or "").split()) + 1 for t in ODD)
+    model = language_model.train(odd_docs)
+    rows = {r["doc_id"]: r for r in language_model.score(odd_docs, model).collect()}
+    assert len(rows) == len(ODD)
+    assert model.n_tokens == sum(len((t or "").split()) + 1 for t in ODD)
     assert rows[0]["n_tokens"] == 1 and rows[8]["n_tokens"] == 30_001 and rows[8]["n_known"] == 30_001
     assert rows[8]["base_score"] < rows[8]["score"] < 0
-    assert language_model.score(no_docs, *language_model.train(no_docs)).count() == 0
+    assert language_model.score(no_docs, language_model.train(no_docs)).count() == 0
 
 
 def test_toxicity_held_out_accuracy(spark, odd_docs):

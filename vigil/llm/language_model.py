@@ -4,17 +4,21 @@ The model gives each word a smoothed probability and corrects it by the word bef
 is cut by hash of the earlier word into parts of bounded size. The first level of a part
 holds its words in ascending order, with their counts; monotone pointers lead from a word
 to its successors on the second level, whose corrections are stored in 16 bits. A lookup
-searches for the successor relative to where the word's own range starts. Corrections add
-up over the words of a text, so texts can be scored with a few parts at a time, which each
-task maps into memory, and a model of any size needs a bounded amount of it.
+searches for the successor relative to where the word's own range starts.
+
+Texts go to the model, not the model to the texts: each pair of words is sent to the part
+that holds its first word, and what the parts answer is added up for each text. A task maps
+one part into memory at a time, and the work grows with the texts alone.
 """
 
 from __future__ import annotations
 
 import tempfile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +35,8 @@ LEAST_PAIRS = 3              # pairs of words seen less often count as unseen
 DISCOUNT = 0.75
 PART_BYTES = 32 << 20        # text behind one part of the model
 COUNTED_BYTES = 8 << 20      # text behind one group of counted pairs
-PASS_BYTES = 192 << 20       # model parts that a task holds at once
-TOKENS_AT_ONCE = 2_000_000
-SCORED_BYTES = 2 << 20       # text whose distinct pairs are looked up together
+TOKENS_AT_ONCE = 1_000_000
+TASK_SHIFT = 40              # texts of a task are numbered from its partition number times 2 ** 40 on
 STEP = 1 / 4096              # of the stored corrections, in powers of ten
 
 
@@ -161,17 +164,16 @@ class Part:
             fields[name] = EliasFano(*bits[2 * i:2 * i + 2], *shape[2 * i:2 * i + 2])
         return cls(fields)
 
-    def __reduce__(self):
-        """A copy in another process is mapped into memory there, so no task holds the bytes."""
-        return Part.load, (self.to_bytes(),)
-
     def count(self, words: np.ndarray) -> np.ndarray:
         """Training count of each word, 0 if unseen."""
         place, found = self.words.successor(words)
         return np.where(found, self.counts[np.minimum(place, len(self.counts) - 1)], 0)
 
     def correction(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Log10 of how much likelier each token is after ``before`` than by itself; ``before`` ascends."""
+        """Log10 of how much likelier each token is after ``before`` than by itself.
+
+        ``before`` ascends; ``tokens`` are follower keys.
+        """
         first = np.flatnonzero(np.append(True, before[1:] != before[:-1])[:len(before)])
         heads = before[first]
         start, end, base, unseen = (np.zeros(len(heads), kind) for kind in (np.int64, np.int64, np.uint64, np.float64))
@@ -187,7 +189,7 @@ class Part:
         out = unseen[each]
         some = np.flatnonzero((start < end)[each])
         each = each[some]
-        place, found = self.followers.successor(base[each] + follower_key(tokens[some]))
+        place, found = self.followers.successor(base[each] + tokens[some])
         found &= (place >= start[each]) & (place < end[each])
         out[some[found]] = self.corrections[place[found]] * STEP
         return out
@@ -198,8 +200,21 @@ def follower_key(tokens: np.ndarray) -> np.ndarray:
     return mix(tokens) >> np.uint64(32)
 
 
-def train(docs: DataFrame) -> tuple[DataFrame, int, int]:
-    """Model parts (``part``, ``low``, ``high``: range of keys; ``model``), all tokens, distinct tokens."""
+class Model(NamedTuple):
+    """``parts`` has ``part`` (one of ``n_parts`` ranges of words), ``share`` and ``model``.
+
+    ``share`` is the number of tasks among which the questions to a part are dealt, more than
+    one if its words are frequent. ``n_tokens`` and ``n_distinct`` are those of the training texts.
+    """
+
+    parts: DataFrame
+    n_parts: int
+    n_tokens: int
+    n_distinct: int
+
+
+def train(docs: DataFrame) -> Model:
+    """Learn from the whole column ``text``; null counts as empty."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     pairs = staged(count_pairs(docs, 1 + size // COUNTED_BYTES), "word-pairs")
@@ -211,7 +226,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, int, int]:
                            F.col("total").alias("count"))
     alone = (F.col("count") + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
     after = (F.col("n") - DISCOUNT) / F.col("total") + (1 - F.col("kept")) * alone
-    range_of = F.floor(F.col("before") * F.lit(parts) / F.lit(float(1 << KEY_BITS))).cast("int").alias("part")
+    range_of = F.shiftright(F.shiftright("before", KEY_BITS - 32) * F.lit(parts), 32).cast("int").alias("part")
     rows = (pairs.where("token is not null").drop("kept").join(heads, "before").join(singles, "token")
             .select(range_of, "before", "token", F.lit(None).cast("long").alias("count"), F.log10(after / alone).alias("value"))
             .union(heads.select(range_of, "before", F.lit(None).cast("long"), "total",
@@ -230,73 +245,105 @@ def train(docs: DataFrame) -> tuple[DataFrame, int, int]:
         sort = np.lexsort((keys, before[rest]))
         part = Part.build(words, counts[order].astype(np.int64), value[order], np.searchsorted(words, before[rest][sort]),
                           keys[sort], value[rest][sort])
-        return pa.table({"low": words[:1], "high": words[-1:], "model": pa.array([part.to_bytes()], pa.binary())})
+        share = 1 + int(part.counts.sum()) * parts // n_tokens
+        return pa.table({"part": block["part"][:1], "share": pa.array([share], pa.int64()),
+                         "model": pa.array([part.to_bytes()], pa.binary())})
+
+    built = staged(rows.groupBy("part").applyInArrow(build, "part int, share long, model binary"), "model-parts")
+    return Model(built, parts, n_tokens, n_distinct)
+
+
+def questions(docs: DataFrame, model: Model) -> DataFrame:
+    """What texts ask of each model part: blocks of words, each with the words that follow it.
 
-    return staged(rows.groupBy("part").applyInArrow(build, "low long, high long, model binary"), "model-parts"), n_tokens, n_distinct
+    ``rows`` numbers the texts of a block and ``ids`` has their ``doc_id``; ``owner`` is the
+    text of each of the ``followers``, and ``times`` is how many of them each of ``heads`` has.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    shares = dict(model.parts.where("share > 1").select("part", "share").collect())  # two numbers a frequent part
+    n_parts = model.n_parts
+
+    def deal(held, first: int, turn: int):
+        ids, slices = [x[0] for x in held], [x[1] for x in held]
+        ids = pa.concat_arrays(ids)
+        shift = np.cumsum([0, *(len(x[0]) for x in held)])
+        before, tokens, owner = (np.concatenate(x) for x in zip(*slices))
+        owner += np.repeat(shift[:-1], [len(x[2]) for x in slices])
+        order = np.argsort(before, kind="stable")
+        before, followers, owner = before[order], follower_key(tokens[order]), owner[order]
+        parts, starts = np.unique(group_of(before << np.uint64(64 - KEY_BITS), n_parts), return_index=True)
+        for part, a, b in zip(parts.tolist(), starts, np.append(starts[1:], len(before))):
+            texts, each = np.unique(owner[a:b], return_inverse=True)
+            heads, times = np.unique(before[a:b], return_counts=True)
+            raw = {"owner": each.astype(np.min_scalar_type(len(texts))), "heads": heads.astype("<u8"),
+                   "times": times.astype("<u4"), "followers": followers[a:b].astype("<u4")}
+            yield pa.record_batch({
+                "part": pa.array([part], pa.int32()), "turn": pa.array([turn % shares.get(part, 1)], pa.int64()),
+                "rows": pa.array([texts + first], pa.list_(pa.int64())),
+                "ids": pa.ListArray.from_arrays([0, len(texts)], ids.take(pa.array(texts))),
+                **{name: pa.array([values.tobytes()], pa.binary()) for name, values in raw.items()}})
+
+    def run(batches):
+        release()
+        task = TaskContext.get().partitionId()
+        first, turn, held, size = task << TASK_SHIFT, task, [], 0
+        for batch in batches:
+            for words in words_of(batch["text"], fold=True):
+                pairs = word_pairs(words)
+                held.append((batch["doc_id"].slice(words.first, words.last - words.first), pairs))
+                size += len(pairs[0])
+                if size >= TOKENS_AT_ONCE:
+                    yield from deal(held, first, turn)
+                    first, turn, held, size = first + sum(len(x[0]) for x in held), turn + 1, [], 0
+        if held:
+            yield from deal(held, first, turn)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"part int, turn long, rows array<long>, ids array<{kind}>, owner binary, heads binary, times binary, followers binary")
 
 
-def score(docs: DataFrame, model: DataFrame, n_tokens: int, n_distinct: int) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score every whole text: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
     Tokens are the words, with A to Z in lower case, and one end; a null text is just the
     end. Both scores are sums of log10 probabilities, ``base_score`` without the word before.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    context = docs.sparkSession.sparkContext
-    whole = n_tokens + SMOOTHING * (n_distinct + 1)
-
-    def scorer(model):
-        def run(batches):
-            parts = model.value
-            release()
-            for batch in batches:
-                for words in words_of(batch["text"], fold=True, size=SCORED_BYTES):
-                    before, tokens, owner = word_pairs(words)
-                    n_texts = words.last - words.first
-                    single, each = np.unique(tokens, return_inverse=True)
-                    counts = np.zeros(len(single), np.int64)
-                    _, at, pair = np.unique(pair_hash(before, tokens), return_index=True, return_inverse=True)
-                    at = at[order := np.argsort(before[at])]
-                    first, second = before[at], tokens[at]
-                    more = np.zeros(len(at))
-                    for low, high, part in parts:
-                        # The end of a text has the count of its start.
-                        asked = np.where(single == END, START, single)
-                        mine = np.flatnonzero((asked >= low) & (asked <= high))
-                        counts[mine] = part.count(asked[mine])
-                        a, b = np.searchsorted(first, [low, high + 1])
-                        more[order[a:b]] = part.correction(first[a:b], second[a:b])
-                    known = counts[each] > 0
-                    base = np.where(known, np.log10((counts[each] + SMOOTHING) / whole), 0)
-                    yield pa.record_batch({
-                        "doc_id": batch["doc_id"].slice(words.first, n_texts),
-                        "n_tokens": pa.array(np.bincount(owner, minlength=n_texts)),
-                        "n_known": pa.array(np.bincount(owner, known, n_texts).astype(np.int64)),
-                        "base": pa.array(np.bincount(owner, base, n_texts)),
-                        "more": pa.array(np.bincount(owner, more[pair], n_texts))})
-        return run
-
-    sizes = model.select("low", F.length("model").alias("bytes")).orderBy("low").collect()  # one row a part
-    passes, room = [], 0
-    for low, size in sizes:
-        if not passes or size > room:
-            passes.append([])
-            room = PASS_BYTES
-        passes[-1].append(low)
-        room -= size
-    scored = None
-    for lows in passes or [[]]:
-        held = model.where(F.col("low").between(lows[0], lows[-1])).collect() if lows else []
-        sent = context.broadcast([(r["low"], r["high"], Part.load(r["model"])) for r in held])
-        part = docs.select("doc_id", "text").mapInArrow(
-            scorer(sent), f"doc_id {kind}, n_tokens long, n_known long, base double, more double")
-        scored = part if scored is None else scored.union(part)
-    if len(passes) > 1:
-        scored = scored.groupBy("doc_id").agg(F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-                                              F.sum("base").alias("base"), F.sum("more").alias("more"))
-    unknown = (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(SMOOTHING / whole))
-    return scored.select("doc_id", "n_tokens", "n_known", (F.col("base") + unknown).alias("base_score"),
-                         (F.col("base") + unknown + F.col("more")).alias("score"))
+    whole = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
+
+    def answer(batches):
+        release()
+        number = part = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if batch["model"][i].is_valid:
+                    number, part = batch["part"][i], Part.load(batch["model"][i].as_py())
+                    continue
+                heads, times, followers = (np.frombuffer(batch[name][i].as_py(), width) for name, width in (
+                    ("heads", "<u8"), ("times", "<u4"), ("followers", "<u4")))
+                owner = batch["owner"][i].as_py()
+                owner = np.frombuffer(owner, f"<u{len(owner) // len(followers)}")
+                n_texts = len(batch["rows"][i])
+                counts, more = np.zeros(len(heads), np.int64), np.zeros(len(followers))
+                if batch["part"][i] == number:  # else no training text has a word of this part
+                    counts, more = part.count(heads), part.correction(np.repeat(heads, times), followers.astype(np.uint64))
+                # Every token of a text comes before another once, if its end counts as its start.
+                base = np.where(counts > 0, np.log10((counts + SMOOTHING) / whole), 0)
+                yield pa.record_batch({
+                    "row": batch["rows"][i].values, "doc_id": batch["ids"][i].values,
+                    "n_tokens": pa.array(np.bincount(owner, minlength=n_texts)),
+                    "n_known": pa.array(np.bincount(owner, np.repeat(counts > 0, times), n_texts).astype(np.int64)),
+                    "base": pa.array(np.bincount(owner, np.repeat(base, times), n_texts)),
+                    "more": pa.array(np.bincount(owner, more, n_texts))})
+
+    # Each part comes before the questions to it, which then pass by block after block.
+    parts = model.parts.select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("share") - 1)).alias("turn"), "model")
+    answers = (questions(docs, model).unionByName(parts, allowMissingColumns=True).repartition("part", "turn")
+               .sortWithinPartitions("part", "turn", F.col("model").isNull())
+               .mapInArrow(answer, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, more double"))
+    scored = answers.groupBy("row", "doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "more")])
+    base = F.col("base") + (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(SMOOTHING / whole))
+    return scored.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), (base + F.col("more")).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -307,7 +354,7 @@ def held_out(doc_id: Column) -> Column:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all stored documents with a model of those that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
-    model, n_tokens, n_distinct = train(docs.where(~held_out(F.col("doc_id"))))
-    return score(docs, model, n_tokens, n_distinct).select(
+    model = train(docs.where(~held_out(F.col("doc_id"))))
+    return score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-        F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
