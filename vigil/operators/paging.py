@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import shared_dir
+
 MAX_LIMIT = 1000
 MAX_SKIP = 25000
 
@@ -119,69 +121,32 @@ def _strictly_after(keys: Sequence[SortKey], values: Sequence) -> Column:
     return cond
 
 
-# Rows sampled per bucket when choosing bucket bounds, and the largest
-# number of buckets (the bound search is a tree of that many comparisons).
-SAMPLE_PER_BUCKET = 32
-MAX_BUCKETS = 4096
-
-
-def _bucket_expr(keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
-    """Number of bounds a row comes strictly after, by binary search."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_strictly_after(keys, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-    return search(0, len(bounds))
-
-
 def number_rows(df: DataFrame, keys: Sequence[SortKey], group_col: str | None = None,
-                buckets: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add the 1-based ``position`` of every row in the total order ``keys``
     (which must end with a unique id), overall or within ``group_col``.
 
-    The order is cut into contiguous buckets by bounds taken from a bounded
-    sample (``SAMPLE_PER_BUCKET`` rows per bucket, sorted by Spark and
-    collected). A row's bucket is a pure function of its sort values, so
-    every step below gives the same answer however often it runs. Rows are
-    numbered inside (bucket, group) by a window whose partitions are one
-    bucket each, and a tiny table of row counts per (group, bucket) turns
-    that into a position. No step holds a whole group or the whole table in
-    one task.
+    The rows are range partitioned, sorted within each partition and checkpointed
+    once in the shared folder, which fixes their places. A position is the place in
+    the partition plus the row counts of the partitions before it.
     """
-    order = list(keys) if group_col is None else [SortKey(group_col), *keys]
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # The count, the sample and the numbering all read one materialized
-        # copy in the cluster's checkpoint folder instead of recomputing the
-        # input three times.
-        df = df.checkpoint(eager=True)
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = max(1, min(n, MAX_BUCKETS))
-    total = df.count()
-    bounds: list[tuple] = []
-    if n > 1 and total > n:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
-        values = [k.value().alias(f"_v{i}") for i, k in enumerate(order)]
-        sample = (df.select(*values).sample(fraction=fraction, seed=17)
-                  .orderBy(*[SortKey(f"_v{i}", k.descending).expr() for i, k in enumerate(order)])
-                  .collect())
-        step = len(sample) / n
-        picks = sorted({int(step * i) for i in range(1, n)} - {0})
-        bounds = [tuple(sample[i]) for i in picks if i < len(sample)]
-    group_key = [group_col] if group_col else []
-    tagged = df.withColumn("_bucket", _bucket_expr(order, bounds))
-    local = Window.partitionBy("_bucket", *group_key).orderBy(*[k.expr() for k in order])
-    tagged = tagged.withColumn("_local", F.row_number().over(local))
-    counts = tagged.groupBy(*group_key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (Window.partitionBy(*group_key) if group_key else Window.partitionBy(F.lit(0)))
-    earlier = earlier.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (group, bucket): bounded by groups plus buckets, since each
-    # bucket covers a contiguous range of the order.
-    offsets = counts.select(*group_key, "_bucket",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    out = tagged.join(offsets, [*group_key, "_bucket"])
-    return (out.withColumn("position", (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_local", "_offset"))
+    spark = df.sparkSession
+    shared_dir(spark)
+    order = [k.expr() for k in ([SortKey(group_col), *keys] if group_col else keys)]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint().select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place"))
+    # One row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    out = placed.join(offsets, "_part").withColumn("position", F.col("_offset") + F.col("_place") + 1)
+    if group_col:
+        first = out.groupBy(F.col(group_col).alias("_group")).agg(F.min("position").alias("_first"))
+        out = (out.join(first, F.col(group_col).eqNullSafe(F.col("_group")))
+               .withColumn("position", F.col("position") - F.col("_first") + 1).drop("_group", "_first"))
+    return out.drop("_part", "_place", "_offset")
 
 
 def with_positions(df: DataFrame, keys: Sequence[SortKey], id_col: str,
