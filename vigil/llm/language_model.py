@@ -7,8 +7,8 @@ to its successors on the second level, whose corrections are stored in 16 bits.
 searches for the successor relative to where the word's own range starts.
 
 Texts go to the model, not the model to the texts: each pair of words is sent to the part
-that holds its first word, and what the parts answer is added up for each text. A task maps
-one part into memory at a time, and the work grows with the texts alone.
+that holds its first word, and what the parts answer is added up for each block of texts. A
+task maps one part into memory at a time, and the work grows with the texts alone.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ DISCOUNT = 0.75
 PART_BYTES = 32 << 20        # text behind one part of the model
 COUNTED_BYTES = 8 << 20      # text behind one group of counted pairs
 TOKENS_AT_ONCE = 1_000_000
-TASK_SHIFT = 40              # texts of a task are numbered from its partition number times 2 ** 40 on
+TASK_SHIFT = 40              # blocks of a task are numbered from its partition number times 2 ** 40 on
 STEP = 1 / 4096              # of the stored corrections, in powers of ten
 
 
@@ -256,16 +256,16 @@ def train(docs: DataFrame) -> Model:
 def questions(docs: DataFrame, model: Model) -> DataFrame:
     """What texts ask of each model part: blocks of words, each with the words that follow it.
 
-    ``rows`` numbers the texts of a block and ``ids`` has their ``doc_id``; ``owner`` is the
+    ``texts`` are the places in the ``block`` of the texts that have such words; ``owner`` is the
     text of each of the ``followers``, and ``times`` is how many of them each of ``heads`` has.
+    ``ids`` has each ``doc_id`` of the block, in the question to the first part alone.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     shares = dict(model.parts.where("share > 1").select("part", "share").collect())  # two numbers a frequent part
     n_parts = model.n_parts
 
-    def deal(held, first: int, turn: int):
-        ids, slices = [x[0] for x in held], [x[1] for x in held]
-        ids = pa.concat_arrays(ids)
+    def deal(held, block: int, turn: int):
+        ids, slices = pa.concat_arrays([x[0] for x in held]), [x[1] for x in held]
         shift = np.cumsum([0, *(len(x[0]) for x in held)])
         before, tokens, owner = (np.concatenate(x) for x in zip(*slices))
         owner += np.repeat(shift[:-1], [len(x[2]) for x in slices])
@@ -275,31 +275,32 @@ def questions(docs: DataFrame, model: Model) -> DataFrame:
         for part, a, b in zip(parts.tolist(), starts, np.append(starts[1:], len(before))):
             texts, each = np.unique(owner[a:b], return_inverse=True)
             heads, times = np.unique(before[a:b], return_counts=True)
-            raw = {"owner": each.astype(np.min_scalar_type(len(texts))), "heads": heads.astype("<u8"),
-                   "times": times.astype("<u4"), "followers": followers[a:b].astype("<u4")}
+            raw = {"texts": texts.astype("<u4"), "owner": each.astype(np.min_scalar_type(len(texts))),
+                   "heads": heads.astype("<u8"), "times": times.astype("<u4"), "followers": followers[a:b].astype("<u4")}
             yield pa.record_batch({
                 "part": pa.array([part], pa.int32()), "turn": pa.array([turn % shares.get(part, 1)], pa.int64()),
-                "rows": pa.array([texts + first], pa.list_(pa.int64())),
-                "ids": pa.ListArray.from_arrays([0, len(texts)], ids.take(pa.array(texts))),
+                "block": pa.array([block], pa.int64()),
+                # The first part holds START, which every text has.
+                "ids": pa.nulls(1, pa.list_(ids.type)) if part else pa.ListArray.from_arrays([0, len(ids)], ids),
                 **{name: pa.array([values.tobytes()], pa.binary()) for name, values in raw.items()}})
 
     def run(batches):
         release()
         task = TaskContext.get().partitionId()
-        first, turn, held, size = task << TASK_SHIFT, task, [], 0
+        block, turn, held, size = task << TASK_SHIFT, task, [], 0
         for batch in batches:
             for words in words_of(batch["text"], fold=True):
                 pairs = word_pairs(words)
                 held.append((batch["doc_id"].slice(words.first, words.last - words.first), pairs))
                 size += len(pairs[0])
                 if size >= TOKENS_AT_ONCE:
-                    yield from deal(held, first, turn)
-                    first, turn, held, size = first + sum(len(x[0]) for x in held), turn + 1, [], 0
+                    yield from deal(held, block, turn)
+                    block, turn, held, size = block + 1, turn + 1, [], 0
         if held:
-            yield from deal(held, first, turn)
+            yield from deal(held, block, turn)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"part int, turn long, rows array<long>, ids array<{kind}>, owner binary, heads binary, times binary, followers binary")
+        run, f"part int, turn long, block long, ids array<{kind}>, texts binary, owner binary, heads binary, times binary, followers binary")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -323,25 +324,32 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     ("heads", "<u8"), ("times", "<u4"), ("followers", "<u4")))
                 owner = batch["owner"][i].as_py()
                 owner = np.frombuffer(owner, f"<u{len(owner) // len(followers)}")
-                n_texts = len(batch["rows"][i])
+                n_texts = len(batch["texts"][i].as_py()) // 4
                 counts, more = np.zeros(len(heads), np.int64), np.zeros(len(followers))
                 if batch["part"][i] == number:  # else no training text has a word of this part
                     counts, more = part.count(heads), part.correction(np.repeat(heads, times), followers.astype(np.uint64))
                 # Every token of a text comes before another once, if its end counts as its start.
                 base = np.where(counts > 0, np.log10((counts + SMOOTHING) / whole), 0)
-                yield pa.record_batch({
-                    "row": batch["rows"][i].values, "doc_id": batch["ids"][i].values,
-                    "n_tokens": pa.array(np.bincount(owner, minlength=n_texts)),
-                    "n_known": pa.array(np.bincount(owner, np.repeat(counts > 0, times), n_texts).astype(np.int64)),
-                    "base": pa.array(np.bincount(owner, np.repeat(base, times), n_texts)),
-                    "more": pa.array(np.bincount(owner, more, n_texts))})
+                sums = [np.bincount(owner, each, n_texts) for each in (
+                    np.ones(len(owner)), np.repeat(counts > 0, times), np.repeat(base, times), more)]
+                yield pa.record_batch({**{name: batch[name].slice(i, 1) for name in ("block", "ids", "texts")},
+                                       "sums": pa.array([np.stack(sums).tobytes()], pa.binary())})
+
+    def add(block: pa.Table) -> pa.Table:
+        ids = block["ids"].combine_chunks().flatten()
+        total = np.zeros((4, len(ids)))
+        for texts, sums in zip(block["texts"].to_pylist(), block["sums"].to_pylist()):
+            total[:, np.frombuffer(texts, "<u4")] += np.frombuffer(sums).reshape(4, -1)
+        n_tokens, n_known = total[:2].astype(np.int64)
+        return pa.table({"doc_id": ids, "n_tokens": n_tokens, "n_known": n_known, "base": total[2], "more": total[3]})
 
     # Each part comes before the questions to it, which then pass by block after block.
     parts = model.parts.select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("share") - 1)).alias("turn"), "model")
     answers = (questions(docs, model).unionByName(parts, allowMissingColumns=True).repartition("part", "turn")
                .sortWithinPartitions("part", "turn", F.col("model").isNull())
-               .mapInArrow(answer, f"row long, doc_id {kind}, n_tokens long, n_known long, base double, more double"))
-    scored = answers.groupBy("row", "doc_id").agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "more")])
+               .mapInArrow(answer, f"block long, ids array<{kind}>, texts binary, sums binary"))
+    # A block has about a million tokens, and its sums no more numbers than four times that.
+    scored = answers.groupBy("block").applyInArrow(add, f"doc_id {kind}, n_tokens long, n_known long, base double, more double")
     base = F.col("base") + (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(SMOOTHING / whole))
     return scored.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), (base + F.col("more")).alias("score"))
 
