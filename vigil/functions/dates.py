@@ -17,15 +17,13 @@ FORMATS = {
     "MM/dd/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
     "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
     "yyyyMM": r"^\d{6}$",
+    "MMMM d, yyyy": r"^[A-Z][a-z]+ \d{1,2}, \d{4}$",
+    "d-MMM-yyyy": r"^\d{1,2}-[A-Z][a-z]{2}-\d{4}$",
+    "d-MMM-yy": r"^\d{1,2}-[A-Z][a-z]{2}-\d{2}$",
 }
 
-# Spark patterns for the layouts above; single letters accept one or two digits.
-_SPARK_PATTERN = {
-    "yyyyMMdd": "yyyyMMdd",
-    "MM/dd/yyyy": "M/d/yyyy",
-    "yyyy-MM-dd": "yyyy-MM-dd",
-    "yyyyMM": "yyyyMM",
-}
+# Spark patterns where they differ from the name; single letters accept one or two digits.
+_SPARK_PATTERN = {"MM/dd/yyyy": "M/d/yyyy"}
 
 
 def parse_date(col: Column, fmt: str, strip: bool = True) -> Column:
@@ -36,7 +34,7 @@ def parse_date(col: Column, fmt: str, strip: bool = True) -> Column:
     if fmt not in FORMATS:
         raise ValueError(f"unsupported date layout {fmt!r}")
     text = F.trim(col) if strip else col
-    return F.when(text.rlike(FORMATS[fmt]), F.try_to_date(text, _SPARK_PATTERN[fmt]))
+    return F.when(text.rlike(FORMATS[fmt]), F.try_to_date(text, _SPARK_PATTERN.get(fmt, fmt)))
 
 
 def parse_first(col: Column, formats: list[str]) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.dates import parse_first
+
 # An ampersand that does not start an entity or character reference.
 BARE_AMPERSAND = r"&(?![A-Za-z][A-Za-z0-9]*;|#[0-9]+;|#x[0-9A-Fa-f]+;)"
 # Characters XML 1.0 does not allow (C0 controls other than tab, newline, return).
@@ -91,9 +93,9 @@ def page_fields(html: Column) -> Column:
 
 
 def terminated_date(status: Column) -> Column:
-    """The date of a ``Terminated on <M/d/yyyy>`` status, else NULL."""
-    d = F.regexp_extract(status, r"Terminated on\s+(\d{1,2}/\d{1,2}/\d{4})", 1)
-    return F.when(d != "", F.try_to_date(d, "M/d/yyyy"))
+    """The date of a ``Terminated on <date>`` status, in digits or with the month's name, else NULL."""
+    return parse_first(F.regexp_extract(status, r"Terminated on\s+(\d{1,2}/\d{1,2}/\d{4}|\w+ \d{1,2}, \d{4})", 1),
+                       ["MM/dd/yyyy", "MMMM d, yyyy"])
 
 
 SECTION_ROWS = "spl_id string, code string, name string, text string"

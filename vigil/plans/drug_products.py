@@ -127,8 +127,9 @@ def drug_dimension(products: DataFrame, packages: DataFrame, labels: DataFrame)
         F.upper("nonproprietary_name").alias("generic_name"),
         "is_original_packager",
         F.coalesce("package_ndcs", F.array().cast("array<string>")).alias("package_ndcs"),
-        # Fields kept for name matching.
-        "proprietary_name", "proprietary_name_suffix", "nonproprietary_name", "labeler_name")
+        # Fields kept for name matching and for what is added to matched records.
+        "proprietary_name", "proprietary_name_suffix", "nonproprietary_name", "labeler_name",
+        "application_number", "product_type_name", "route_name", "substance_name", "pharm_classes")
 
 
 DIMENSION_COLUMNS = ["product_id", "product_ndc", "set_id", "current_spl_id", "brand_name",
@@ -389,10 +390,7 @@ def application_documents(products: DataFrame, dim: DataFrame) -> DataFrame:
 def drug_application_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drug applications of the product directory, one document each, with label fields."""
     products = read_table(spark, base_dir, "ndc_products")
-    dim = drug_dimension(products, read_table(spark, base_dir, "ndc_packages"),
-                         read_table(spark, base_dir, "label_versions"))
-    dim = dim.join(products.select("product_id", "application_number"), "product_id")
-    return application_documents(products, dim)
+    return application_documents(products, dimension_from(spark, base_dir))
 
 
 def load_labels(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
