@@ -146,6 +146,14 @@ def test_language_model_scores(odd_docs, no_docs):
     assert language_model.score(no_docs, language_model.train(no_docs)).count() == 0
 
 
+def test_word_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "red fox"), (1, "old dog")], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "red fox"), (1, "red dog")], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in language_model.score(asked, language_model.train(docs)).collect()}
+    assert rows[0]["base_score"] == pytest.approx(rows[1]["base_score"])
+    assert rows[0]["score"] > rows[1]["score"] + 0.1
+
+
 def test_toxicity_held_out_accuracy(spark, odd_docs):
     # Made-up texts; "rude" stands for an insult.
     texts = [(i, made_up(50, i) + (" rude" if i % 2 else "")) for i in range(400)]

@@ -14,6 +14,7 @@ task maps one part into memory at a time, and the work grows with the texts alon
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,6 @@ from vigil.sources.tables import read_table
 KEY_BITS = 48
 END, START = 1, 0            # keys of the end of a text and of the place before its first word
 SMOOTHING = 0.1
-LEAST_PAIRS = 3              # pairs of words seen less often count as unseen
 DISCOUNT = 0.75
 PART_BYTES = 32 << 20        # text behind one part of the model
 COUNTED_BYTES = 8 << 20      # text behind one group of counted pairs
@@ -60,25 +60,54 @@ def group_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of all pairs as (``before``, ``token``, ``n``, ``kept``), dealt by hash of the whole pair.
+def pack_keys(keys: np.ndarray) -> bytes:
+    """The ``KEY_BITS`` of each key, without the empty bytes above them."""
+    return np.ascontiguousarray(keys.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :KEY_BITS // 8].tobytes()
 
-    A frequent first word is so spread over all groups. Only pairs seen at least
-    ``LEAST_PAIRS`` times have a row of their own. Rows without a token hold what a group
-    has of a first word: how often it occurs, and the discounted count of its frequent pairs.
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in the least width that holds them all, told by the number of bytes."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpack_keys(blocks: Iterable[pa.Scalar]) -> np.ndarray:
+    packed = np.frombuffer(b"".join(x.as_py() for x in blocks), np.uint8).reshape(-1, KEY_BITS // 8)
+    keys = np.zeros((len(packed), 8), np.uint8)
+    keys[:, :KEY_BITS // 8] = packed
+    return keys.view("<u8").ravel()
+
+
+def unpack_counts(blocks: Iterable[pa.Scalar], keys: Iterable[pa.Scalar]) -> np.ndarray:
+    """``keys`` has the packed keys that the counts belong to."""
+    sizes = ((raw.as_py(), len(key.as_buffer()) * 8 // KEY_BITS) for raw, key in zip(blocks, keys))
+    return np.concatenate([np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.int64) for raw, n in sizes])
+
+
+def count_pairs(docs: DataFrame, groups: int, parts: int) -> DataFrame:
+    """Counts of all pairs, however rare, in packed blocks for each of ``parts`` ranges of first words.
+
+    A block has ``before``, ``token``, ``n`` (how often the pair occurs) and ``alone`` (how often its
+    token does). The sums of ``n_tokens`` and ``n_distinct`` are those of the texts.
+
+    Pairs are first dealt by hash of the whole pair, so that a frequent word is spread over all
+    groups while its pairs still repeat, and then by token.
     """
+    def blocks(group: np.ndarray, **columns) -> dict:
+        """Blocks of the rows of each group; ``group`` ascends."""
+        edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        bounds = list(zip(edges, np.append(edges[1:], len(group))))
+        return {"part": pa.array(group[edges], pa.int32()), **{
+            name: pa.array([(pack_keys if name in ("before", "token") else pack_counts)(x[a:b]) for a, b in bounds], pa.binary())
+            for name, x in columns.items()}}
+
     def count(batches):
         def grouped(held):
             before, tokens = (np.concatenate(x) for x in zip(*held))
             # In order of their hash, so that each group's pairs lie side by side.
             hashes, first, times = np.unique(pair_hash(before, tokens), return_index=True, return_counts=True)
-            before, tokens = before[first], tokens[first]
-            edges = np.searchsorted(group_of(hashes, parts), np.arange(parts + 1))
-            for p in np.flatnonzero(np.diff(edges)).tolist():
-                mine = slice(edges[p], edges[p + 1])
-                yield pa.record_batch({"part": pa.array([p], pa.int32()),
-                                       **{name: pa.array([x[mine].astype(kind).tobytes()], pa.binary()) for name, x, kind in (
-                                           ("before", before, "<u8"), ("token", tokens, "<u8"), ("n", times, "<u4"))}})
+            found = pa.RecordBatch.from_pydict(blocks(group_of(hashes, groups), before=before[first], token=tokens[first], n=times))
+            for i in range(found.num_rows):
+                yield found.slice(i, 1)
 
         release()
         held, size = [], 0
@@ -92,27 +121,36 @@ def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
                     held, size = [], 0
         if held:
             yield from grouped(held)
+        del held
+        release()
 
     def merge(block: pa.Table) -> pa.Table:
-        before, tokens, times = (np.frombuffer(b"".join(block[name].to_pylist()), kind)
-                                 for name, kind in (("before", "<u8"), ("token", "<u8"), ("n", "<u4")))
+        release()
+        before, tokens, times = unpack_keys(block["before"]), unpack_keys(block["token"]), unpack_counts(block["n"], block["before"])
         hashes = pair_hash(before, tokens)
         order = np.argsort(hashes, kind="stable")  # merges the ordered runs
         hashes = hashes[order]
         at = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        before, tokens, times = before[order[at]], tokens[order[at]], np.add.reduceat(times[order].astype(np.int64), at)
-        often = times >= LEAST_PAIRS
-        heads, owner = np.unique(before, return_inverse=True)
-        total = np.bincount(owner, times).astype(np.int64)
-        kept = np.bincount(owner, np.where(often, times - DISCOUNT, 0))
-        return pa.table({
-            "before": np.concatenate([heads, before[often]]).astype(np.int64),
-            "token": pa.concat_arrays([pa.nulls(len(heads), pa.int64()), pa.array(tokens[often].astype(np.int64))]),
-            "n": np.concatenate([total, times[often]]),
-            "kept": pa.concat_arrays([pa.array(kept), pa.nulls(int(often.sum()), pa.float64())])})
+        before, tokens, times = before[order[at]], tokens[order[at]], np.add.reduceat(times[order], at)
+        order = np.argsort(tokens)
+        tokens = tokens[order]
+        return pa.table(blocks(group_of(tokens << np.uint64(64 - KEY_BITS), groups), before=before[order], token=tokens, n=times[order]))
 
-    blocks = docs.select("text").mapInArrow(count, "part int, before binary, token binary, n binary")
-    return blocks.groupBy("part").applyInArrow(merge, "before long, token long, n long, kept double")
+    def add_alone(block: pa.Table) -> pa.Table:
+        release()
+        before, tokens, times = unpack_keys(block["before"]), unpack_keys(block["token"]), unpack_counts(block["n"], block["before"])
+        distinct, each = np.unique(tokens, return_inverse=True)
+        alone = np.bincount(each, times).astype(np.int64)
+        part = group_of(before << np.uint64(64 - KEY_BITS), parts)
+        order = np.lexsort((each, part))  # equal tokens side by side take less room
+        found = blocks(part[order], before=before[order], token=tokens[order], n=times[order], alone=alone[each[order]])
+        none = [0] * (len(found["part"]) - 1)
+        return pa.table({**found, "n_tokens": pa.array([int(alone.sum()), *none], pa.int64()),
+                         "n_distinct": pa.array([len(distinct), *none], pa.int64())})
+
+    packed = "part int, before binary, token binary, n binary"
+    return (docs.select("text").mapInArrow(count, packed).groupBy("part").applyInArrow(merge, packed)
+            .groupBy("part").applyInArrow(add_alone, f"{packed}, alone binary, n_tokens long, n_distinct long"))
 
 
 class Part:
@@ -180,8 +218,6 @@ class Part:
         place, known = self.words.successor(heads)
         at, place = np.flatnonzero(known), place[known]
         unseen[at] = self.unseen[place] * STEP
-        # Only a word that some pair is kept of has less than everything left for unseen ones.
-        at, place = at[unseen[at] < 0], place[unseen[at] < 0]
         start[at], end[at] = self.pointers[place], self.pointers[place + 1]
         later = at[start[at] > 0]
         base[later] = self.followers[start[later] - 1] + np.uint64(1)
@@ -217,39 +253,28 @@ def train(docs: DataFrame) -> Model:
     """Learn from the whole column ``text``; null counts as empty."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    pairs = staged(count_pairs(docs, 1 + size // COUNTED_BYTES), "word-pairs")
-    heads = staged(pairs.where("token is null").groupBy("before").agg(
-        F.sum("n").alias("total"), (F.sum("kept") / F.sum("n")).alias("kept")), "word-counts")
-    n_tokens, n_distinct = heads.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    # A word is followed by something each time it occurs, and a text ends as often as it starts.
-    singles = heads.select(F.when(F.col("before") == START, END).otherwise(F.col("before")).alias("token"),
-                           F.col("total").alias("count"))
-    alone = (F.col("count") + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
-    after = (F.col("n") - DISCOUNT) / F.col("total") + (1 - F.col("kept")) * alone
-    range_of = F.shiftright(F.shiftright("before", KEY_BITS - 32) * F.lit(parts), 32).cast("int").alias("part")
-    rows = (pairs.where("token is not null").drop("kept").join(heads, "before").join(singles, "token")
-            .select(range_of, "before", "token", F.lit(None).cast("long").alias("count"), F.log10(after / alone).alias("value"))
-            .union(heads.select(range_of, "before", F.lit(None).cast("long"), "total",
-                                # Never rounded to 0 where pairs are kept: that marks words without any.
-                                F.when(F.col("kept") > 0, F.least(F.log10(F.greatest(1 - F.col("kept"), F.lit(1e-7))), F.lit(-STEP)))
-                                .otherwise(0.0))))
+    pairs = staged(count_pairs(docs, 1 + size // COUNTED_BYTES, parts), "word-pairs")
+    n_tokens, n_distinct = pairs.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_tokens", "n_distinct"))).first()
 
     def build(block: pa.Table) -> pa.Table:
-        before, counts, value = (block[name].to_numpy() for name in ("before", "count", "value"))
-        head = ~np.isnan(counts) if counts.dtype.kind == "f" else np.ones(len(counts), bool)
-        value = np.clip(np.round(value / STEP), -32767, 32767).astype(np.int16)
-        order = np.flatnonzero(head)[np.argsort(before[head])]
-        words = before[order]
-        rest = np.flatnonzero(~head)
-        keys = follower_key(block["token"].take(pa.array(rest)).to_numpy().astype(np.uint64))
-        sort = np.lexsort((keys, before[rest]))
-        part = Part.build(words, counts[order].astype(np.int64), value[order], np.searchsorted(words, before[rest][sort]),
-                          keys[sort], value[rest][sort])
-        share = 1 + int(part.counts.sum()) * parts // n_tokens
+        release()
+        # A word is followed by something each time it occurs, and a text ends as often as it starts.
+        words, owner = np.unique(unpack_keys(block["before"]), return_inverse=True)
+        times = unpack_counts(block["n"], block["before"])
+        counts = np.bincount(owner, times).astype(np.int64)
+        left = DISCOUNT * np.bincount(owner) / counts  # for words that never followed
+        alone = (unpack_counts(block["alone"], block["before"]) + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
+        more = (times - DISCOUNT) / counts[owner] / alone + left[owner]
+        unseen, value = (np.clip(np.round(np.log10(x) / STEP), -32767, 32767).astype(np.int16) for x in (left, more))
+        del times, alone, more
+        keys = follower_key(unpack_keys(block["token"]))
+        order = np.argsort(owner.astype(np.uint64) << np.uint64(32) | keys)
+        part = Part.build(words, counts, unseen, owner[order], keys[order], value[order])
+        share = 1 + int(counts.sum()) * parts // n_tokens
         return pa.table({"part": block["part"][:1], "share": pa.array([share], pa.int64()),
                          "model": pa.array([part.to_bytes()], pa.binary())})
 
-    built = staged(rows.groupBy("part").applyInArrow(build, "part int, share long, model binary"), "model-parts")
+    built = staged(pairs.groupBy("part").applyInArrow(build, "part int, share long, model binary"), "model-parts")
     return Model(built, parts, n_tokens, n_distinct)
 
 
@@ -276,12 +301,13 @@ def questions(docs: DataFrame, model: Model) -> DataFrame:
             texts, each = np.unique(owner[a:b], return_inverse=True)
             heads, times = np.unique(before[a:b], return_counts=True)
             raw = {"texts": texts.astype("<u4"), "owner": each.astype(np.min_scalar_type(len(texts))),
-                   "heads": heads.astype("<u8"), "times": times.astype("<u4"), "followers": followers[a:b].astype("<u4")}
+                   "followers": followers[a:b].astype("<u4")}
             yield pa.record_batch({
                 "part": pa.array([part], pa.int32()), "turn": pa.array([turn % shares.get(part, 1)], pa.int64()),
                 "block": pa.array([block], pa.int64()),
                 # The first part holds START, which every text has.
                 "ids": pa.nulls(1, pa.list_(ids.type)) if part else pa.ListArray.from_arrays([0, len(ids)], ids),
+                "heads": pa.array([pack_keys(heads)], pa.binary()), "times": pa.array([pack_counts(times)], pa.binary()),
                 **{name: pa.array([values.tobytes()], pa.binary()) for name, values in raw.items()}})
 
     def run(batches):
@@ -298,9 +324,11 @@ def questions(docs: DataFrame, model: Model) -> DataFrame:
                     block, turn, held, size = block + 1, turn + 1, [], 0
         if held:
             yield from deal(held, block, turn)
+        del held
+        release()
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"part int, turn long, block long, ids array<{kind}>, texts binary, owner binary, heads binary, times binary, followers binary")
+        run, f"part int, turn long, block long, ids array<{kind}>, heads binary, times binary, texts binary, owner binary, followers binary")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -320,8 +348,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 if batch["model"][i].is_valid:
                     number, part = batch["part"][i], Part.load(batch["model"][i].as_py())
                     continue
-                heads, times, followers = (np.frombuffer(batch[name][i].as_py(), width) for name, width in (
-                    ("heads", "<u8"), ("times", "<u4"), ("followers", "<u4")))
+                heads, times = unpack_keys([batch["heads"][i]]), unpack_counts([batch["times"][i]], [batch["heads"][i]])
+                followers = np.frombuffer(batch["followers"][i].as_py(), "<u4")
                 owner = batch["owner"][i].as_py()
                 owner = np.frombuffer(owner, f"<u{len(owner) // len(followers)}")
                 n_texts = len(batch["texts"][i].as_py()) // 4
