@@ -81,6 +81,20 @@ def test_links_of_embeddings_match_brute_force(spark):
     assert (counts <= links.sum(axis=1)).all() and counts.sum() >= 0.9 * links.sum()
 
 
+def test_links_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 10)
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(6000, 6)) @ draw.normal(size=(6, 32))  # vary in 6 directions only
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    assert 0.97 * links <= embedding_dedup.link_vectors(vectors).agg(F.sum("n_links")).first()[0] <= links
+    # Links found from one side only count for both vectors.
+    few = embedding_dedup.link_vectors(vectors, recall=0.1).toPandas()
+    joined = few.groupby("component_id")["vec_id"].transform("size") > 1
+    assert joined.any() and (few["n_links"][joined] > 0).all() and few["n_links"].sum() % 2 == 0
+
+
 def test_shards_fit_their_limit(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(3000)], "doc_id long, text string")
     rows = sharding.assign_shards(docs, limit=2_000).toPandas()

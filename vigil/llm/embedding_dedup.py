@@ -2,8 +2,9 @@
 
 Two codebooks, one for each half of the vectors, form a grid of cells. Every vector is
 stored in the cell of its nearest codewords. A search visits cells from the nearest on, in
-the order of the summed distances of both halves, as many as a trial shows are needed for
-the target recall, and compares with all vectors there by exact cosine.
+the order of the summed distances of both halves, and compares with all vectors there by
+exact cosine. How many cells it visits follows from the true neighbours of sampled vectors,
+which are compared with all others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SAMPLE = 8_192       # vectors that the codebooks and the trial use
 CELL_VECTORS = 200   # vectors in a cell on average
 MOST_CODEWORDS = 512
 BLOCK = 2_048        # vectors of a cell that one task compares at once
+TRIAL_BLOCK = 1_024  # vectors compared at once with the sampled ones
+LEAST_LINKS = 200    # found links that the trial trusts by themselves
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -45,30 +48,35 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class MultiIndex:
-    """Two codebooks, and the number of cells that a search visits."""
+    """Two codebooks, and the number of cells that a search visits: all, until it is set."""
 
-    def __init__(self, sample: np.ndarray, codewords: int, similarity: float, recall: float):
+    def __init__(self, sample: np.ndarray, codewords: int):
         self.half = sample.shape[1] // 2
         self.books = [codebook(sample[:, :self.half], codewords), codebook(sample[:, self.half:], codewords)]
         self.codewords, self.visits = codewords, codewords ** 2
-        # Trial: neighbours at random directions, from the least similarity that counts to 1.
-        draw = np.random.default_rng(1)
-        asked = sample[:1024]
-        away = draw.normal(size=asked.shape)
-        away -= (away * asked).sum(axis=1)[:, None] * asked
-        away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
-        cosine = draw.uniform(similarity, 1, len(asked))[:, None]
-        home = self.cells(asked * cosine + away * np.sqrt(1 - cosine ** 2), 1)
-        order = self.cells(asked, codewords ** 2 if codewords <= 64 else 4 * codewords)
-        found = order == home
-        rank = np.where(found.any(axis=1), found.argmax(axis=1), order.shape[1] - 1)
-        self.visits = int(np.quantile(rank, recall)) + 1
+
+    def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
+        return [squared_distances(part, book) for part, book in zip((vectors[:, :self.half], vectors[:, self.half:]), self.books)]
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that stores each vector."""
+        first, second = (distance.argmin(axis=1) for distance in self.distances(vectors))
+        return first * self.codewords + second
+
+    def ranks(self, vectors: np.ndarray, asked: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells a search from ``vectors[asked]`` visits before each of ``cells``; ``asked`` ascends."""
+        each, start = np.unique(asked, return_index=True)
+        ranks = np.zeros(len(cells), np.int64)
+        for one, two, a, b in zip(*self.distances(vectors[each]), start, np.append(start[1:], len(asked))):
+            i, j = np.divmod(cells[a:b], self.codewords)
+            nearer = one[i] + two[j] - 1e-9  # so that a cell does not come before itself
+            ranks[a:b] = np.searchsorted(np.sort(two), nearer[:, None] - one).sum(axis=1)
+        return ranks
 
     def cells(self, vectors: np.ndarray, n: int) -> np.ndarray:
         """The ``n`` nearest cells of each vector, nearest first."""
         near, best = [], []
-        for part, book in zip((vectors[:, :self.half], vectors[:, self.half:]), self.books):
-            distance = squared_distances(part, book)
+        for distance in self.distances(vectors):
             order = np.argsort(distance, axis=1, kind="stable")
             near.append(order)
             best.append(np.take_along_axis(distance, order, axis=1))
@@ -108,8 +116,50 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return whole.select("vec_id", "embedding").mapInArrow(run, f"vec_id {kind}, unit binary")
 
 
+def visits_needed(groups: DataFrame, index: MultiIndex, ids: np.ndarray, sample: np.ndarray,
+                  similarity: float, recall: float) -> int:
+    """Cells to visit so that searches from the sampled vectors find the share ``recall`` of their links.
+
+    Their links are found by comparison with all vectors. If they are few, the cells must also
+    do for made-up neighbours, each on the way from a sampled vector to another.
+    """
+    shared = groups.sparkSession.sparkContext.broadcast((index, ids, sample))
+
+    def run(batches):
+        index, ids, sample = shared.value
+        single, n_cells = sample.astype(np.float32), index.codewords ** 2
+        for batch in batches:
+            for start in range(0, batch.num_rows, TRIAL_BLOCK):
+                part = batch.slice(start, TRIAL_BLOCK)
+                units = unit_vectors(part["unit"].to_pylist())
+                a, b = np.nonzero(single @ units.astype(np.float32).T >= similarity)
+                other = ids[a] != part["first"].to_numpy()[b]
+                pairs, times = np.unique(a[other] * n_cells + index.home(units)[b[other]], return_counts=True)
+                yield pa.record_batch({"rank": index.ranks(sample, *np.divmod(pairs, n_cells)), "n": times})
+
+    # No more rows than cells.
+    found = (groups.select("first", "unit").mapInArrow(run, "rank long, n long")
+             .groupBy("rank").agg(F.sum("n").alias("n")).toPandas().sort_values("rank"))
+    visits, links = 1, found["n"].sum()
+    if links:
+        visits = 1 + int(found["rank"].iloc[np.searchsorted(found["n"].cumsum(), recall * links)])
+    if links < LEAST_LINKS:
+        draw = np.random.default_rng(1)
+        away = sample[draw.permutation(len(sample))]
+        away = away - (away * sample).sum(axis=1)[:, None] * sample
+        away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+        cosine = draw.uniform(similarity, 1, len(sample))[:, None]
+        home = index.home(sample * cosine + away * np.sqrt(1 - cosine ** 2))
+        visits = max(visits, 1 + int(np.quantile(index.ranks(sample, np.arange(len(sample)), home), recall)))
+    return visits
+
+
 def _compare(similarity: float):
-    """Links of one block: for each vector asked, its number of links; and edges that connect all linked ones."""
+    """Links of one block: the number of links of each vector; and edges that connect all linked ones.
+
+    ``cells`` has the own cell of a vector that asks, and all cells that a stored one visits. If
+    these lack the cell of the asking vector, the link is found here alone and counts for both.
+    """
 
     def run(block: pa.Table) -> pa.Table:
         asked = block["asked"].to_numpy()
@@ -119,7 +169,17 @@ def _compare(similarity: float):
         a, b = np.nonzero(units[left] @ units[right].T >= similarity)
         other = ids[left[a]] != ids[right[b]]
         a, b = a[other], b[other]
-        n = np.bincount(a, copies[right[b]], len(left)).astype(np.int64)
+        cells = block["cells"].combine_chunks()
+        homes, home = np.unique(cells.take(pa.array(left)).flatten().to_numpy(), return_inverse=True)
+        visited = cells.take(pa.array(right)).flatten().to_numpy()
+        place = np.minimum(np.searchsorted(homes, visited), len(homes) - 1)
+        known = np.flatnonzero(homes[place] == visited) if len(homes) else np.empty(0, np.int64)
+        mutual = np.zeros((len(right), len(homes)), bool)
+        mutual[known // max(1, len(visited) // max(1, len(right))), place[known]] = True
+        once = ~mutual[b, home[a]]
+        n = np.zeros(len(ids), np.int64)
+        n[left] = np.bincount(a, copies[right[b]], len(left))
+        n[right] = np.bincount(b[once], copies[left[a[once]]], len(right))
         nodes, place = np.unique(np.concatenate([ids[left[a]], ids[right[b]]]), return_inverse=True)
         a, b = place[:len(a)], place[len(a):]
         label, before = np.arange(len(nodes)), None
@@ -129,8 +189,8 @@ def _compare(similarity: float):
             np.minimum.at(label, b, label[a])
             label = label[label]
         linked = n > 0
-        return pa.table({"vec_id": np.concatenate([ids[left[linked]], nodes]),
-                         "other": np.concatenate([ids[left[linked]], nodes[label]]),
+        return pa.table({"vec_id": np.concatenate([ids[linked], nodes]),
+                         "other": np.concatenate([ids[linked], nodes[label]]),
                          "n": np.concatenate([n[linked], np.zeros(len(nodes), np.int64)])})
 
     return run
@@ -153,9 +213,13 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, recall: flo
                            F.lit(True).alias("kept"))
     if not total:
         return alone
-    sample = unit_vectors(groups.orderBy(F.xxhash64("first")).limit(SAMPLE).toPandas()["unit"])
+    drawn = groups.orderBy(F.xxhash64("first")).limit(SAMPLE).toPandas()
+    sample = unit_vectors(drawn["unit"])
     codewords = int(min(MOST_CODEWORDS, max(1, (total / CELL_VECTORS) ** 0.5)))
-    index = vectors.sparkSession.sparkContext.broadcast(MultiIndex(sample, codewords, similarity, recall))
+    built = MultiIndex(sample, codewords)
+    if codewords > 1:
+        built.visits = visits_needed(groups, built, drawn["first"].to_numpy(), sample, similarity, recall)
+    index = vectors.sparkSession.sparkContext.broadcast(built)
 
     def visit(batches):
         for batch in batches:
@@ -171,13 +235,14 @@ def link_vectors(vectors: DataFrame, similarity: float = SIMILARITY, recall: flo
               .agg(F.ceil(F.count("*") / BLOCK).alias("askers")))
     sizes = staged(stored.join(asking, "cell"), "cell-sizes")
     part = F.abs(F.xxhash64("vec_id"))
-    columns = ["cell", "part", "asker", "asked", "vec_id", "copies", "unit"]
+    columns = ["cell", "part", "asker", "asked", "vec_id", "copies", "unit", "cells"]
     base = (placed.withColumn("cell", F.col("cells")[0]).join(sizes, "cell")
             .withColumn("part", part % F.col("parts")).withColumn("asked", F.lit(False))
             .withColumn("asker", F.explode(F.sequence(F.lit(0).cast("long"), F.col("askers") - 1))).select(columns))
     ask = (placed.withColumn("cell", F.explode("cells")).join(sizes, "cell")
            .withColumn("asker", part % F.col("askers")).withColumn("asked", F.lit(True))
-           .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(columns))
+           .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+           .withColumn("cells", F.slice("cells", 1, 1)).select(columns))
     links = staged(base.union(ask).groupBy("cell", "part", "asker")
                    .applyInArrow(_compare(similarity), "vec_id long, other long, n long"), "vector-links")
     reach = connected_components(links.select("vec_id", "other"))
