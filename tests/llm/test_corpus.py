@@ -179,6 +179,15 @@ def test_toxicity_held_out_accuracy(spark, odd_docs):
     assert toxicity.score(odd_docs, weights, bias).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_toxicity_scores_keep_the_share_of_labels(spark):
+    # Made-up texts that say nothing about their label; a tenth is labelled toxic.
+    docs = spark.createDataFrame([(i, made_up(5, i)) for i in range(2000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    for per_class in (100, 5_000):
+        scored = toxicity.score(docs, *toxicity.train(docs, labels, per_class))
+        assert 0.05 < scored.agg(F.avg("score")).first()[0] < 0.2
+
+
 def test_counts_follow_edits(spark, odd_docs):
     draw = random.Random(4)
     rows = [(i, made_up(draw.randint(0, 90), i),

@@ -72,8 +72,11 @@ def training_features(texts: DataFrame) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS) -> tuple[np.ndarray, float]:
     """Fit on at most ``per_class`` labelled texts of each class, chosen by hash of the id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null labels are ignored).
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null labels are ignored). If the bound cuts
+    one class more than the other, the bias is corrected to the shares among all labels, so
+    that scores do not depend on the size of the table.
     """
+    counts = dict(labels.where("toxic in (0, 1)").groupBy(F.col("toxic").cast("int")).count().collect())
     chosen = None
     for toxic in (0, 1):
         part = (labels.where(F.col("toxic") == toxic).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -82,7 +85,11 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS)
     sample = training_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toPandas()
     if sample.empty:
         raise ValueError("no labelled text to learn toxicity from")
-    return fit([np.frombuffer(f, np.int32) for f in sample["features"]], sample["toxic"].to_numpy())
+    weights, bias = fit([np.frombuffer(f, np.int32) for f in sample["features"]], sample["toxic"].to_numpy())
+    if len(counts) == 2:
+        clean, toxic = (min(1.0, per_class / counts[label]) for label in (0, 1))  # drawn share of each class
+        bias += float(np.log(clean / toxic))
+    return weights, bias
 
 
 def score(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
