@@ -131,6 +131,12 @@ def test_languages(spark, odd_docs, no_docs):
     assert language_id.drop_undetermined(no_docs).count() == 0
 
 
+def test_texts_stay_if_no_language_is_known(odd_docs):
+    kept = language_id.drop_undetermined(odd_docs)
+    assert kept.columns == odd_docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 5, 6, 7, 8]
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rows = [(i, "w " * (1 + i % 40), ["a", "b", "c", None][min(i % 9, 3)]) for i in range(2000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()

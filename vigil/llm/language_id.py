@@ -122,6 +122,10 @@ def _cache(trees: ContextTrees) -> WordCache:
         lambda words, at: trees.code_lengths([w.lower().encode() for w in words.spell(at)])))
 
 
+def has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` for every whole text.
 
@@ -154,16 +158,22 @@ def predict(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] = ("doc_id
                 "lang_pred": pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
                 "score": pa.array(np.where(letters, score, 0.0), pa.float64())})
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")
     schema = docs.select(keep).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*dict.fromkeys([*keep, "text"]), has_letter).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*keep, "text"]), has_letter().alias("_has_letter")).mapInArrow(run, schema)
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """Keep the documents whose language can be told, with all their columns."""
+    """Keep the documents whose language can be told, with all their columns.
+
+    If no document has both a language and a word to learn from, only texts that are null
+    or have no letter are dropped.
+    """
+    trees = train(docs)
+    if not trees.languages:
+        return docs.where(has_letter())
     given = {name: f"_given_{name}" for name in ("lang_pred", "score")}
     renamed = docs.withColumnsRenamed(given)
-    return (predict(renamed, train(docs), keep=renamed.columns).where(F.col("lang_pred") != UNDETERMINED)
+    return (predict(renamed, trees, keep=renamed.columns).where(F.col("lang_pred") != UNDETERMINED)
             .drop(*given).withColumnsRenamed({new: name for name, new in given.items()}))
 
 
