@@ -44,15 +44,29 @@ def test_date_examples(spark):
 def test_application_documents(spark, sf001):
     from pyspark.sql import functions as F
 
-    from vigil.sources.tables import read_table
+    from vigil.sources.tables import read_records, read_table
 
-    docs = P.drug_application_ingest(spark, sf001)
+    docs = P.drug_application_ingest(spark, sf001).cache()
     products = read_table(spark, sf001, "ndc_products")
     keyed = products.where(P.application_key(F.col("application_number")).isNotNull())
     # Every product with an application number appears in exactly one document.
-    nested = docs.select(F.explode("products.product_ndc").alias("ndc"))
+    nested = docs.select(F.explode("listed_products.product_ndc").alias("ndc"))
     assert nested.count() == keyed.count()
-    assert docs.count() == keyed.select(P.application_key(F.col("application_number"))).distinct().count()
+    filed = read_records(spark, sf001, "drug_records", "drug_applications")
+    keys = keyed.select(P.application_key(F.col("application_number"))).union(
+        filed.select(P.application_key(F.concat("appl_type", "appl_no"))))
+    assert docs.count() == keys.distinct().count()
+    # Products, submissions and documents of filed applications are all there.
+    for name, path, key in (("application_products", "products", "product_number"),
+                            ("application_submissions", "submissions", "submission_status"),
+                            ("application_docs", "documents", "doc_id")):
+        nested = docs.select(F.explode("products" if path == "products" else "submissions").alias("x"))
+        if path == "documents":
+            nested = nested.select(F.explode("x.documents").alias("x"))
+        given = read_records(spark, sf001, "drug_records", name).join(filed.select("appl_no", "appl_type").distinct(), "appl_no")
+        assert nested.where(F.col(f"x.{key}").isNotNull()).count() == given.count() > 0
+    statuses = {r.s for r in docs.select(F.explode("products.marketing_status").alias("s")).distinct().collect()}
+    assert "On prescription" in statuses
     # Label fields come only from sets of the application's own products.
     sets = docs.where(F.col("enrichment").isNotNull()).select(
         "application_number", F.explode("enrichment.spl_set_id").alias("s"))

@@ -24,7 +24,7 @@ from vigil.operators.conform import code_table, decode_codes, public_projection
 from vigil.operators.joins import small_side
 from vigil.operators.lines import split_fields, stitch_lines
 from vigil.operators.ranking import latest_by
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_records, read_table
 
 # A master record starts with an optional letter, digits and an optional
 # ".0" before the first pipe (leading spaces allowed), or is a header line.
@@ -444,9 +444,31 @@ def submissions_by_code(devices: DataFrame) -> DataFrame:
                     F.array_sort("pma_numbers").alias("pma_numbers"))
 
 
-def device_dimension(classes: DataFrame, devices: DataFrame) -> DataFrame:
+def filed_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Submission numbers per product code from clearances, approvals and device listings,
+    in the columns that reported devices have them in."""
+    clearances, approvals, listings, products = (read_records(spark, base_dir, "device_records", name) for name in (
+        "device_clearances", "device_approvals", "registration_listings", "listing_products"))
+    listed = listings.select("key_val", F.upper("premarket_submission_number").alias("number")).join(products, "key_val")
+    pairs = (clearances.select("product_code", "k_number").union(approvals.select("product_code", "pma_number"))
+             .union(listed.select("product_code", "number")))
+    return pairs.toDF("device_report_product_code", "pma_pmn_number")
+
+
+def registrations_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product code: the distinct registration and facility numbers of the sites that list it."""
+    listings, products, sites = (read_records(spark, base_dir, "device_records", name) for name in (
+        "registration_listings", "listing_products", "registrations"))
+    facilities = sites.where(F.col("address_type_id") == "F").select("reg_key", "registration_number", "fei_number")
+    listed = products.where(F.trim("product_code") != "").join(listings.select("key_val", "reg_key"), "key_val")
+    return listed.join(facilities, "reg_key").groupBy("product_code").agg(
+        F.array_sort(F.collect_set("registration_number")).alias("registration_numbers"),
+        F.array_sort(F.collect_set("fei_number")).alias("fei_numbers"))
+
+
+def device_dimension(classes: DataFrame, submissions: DataFrame, registrations: DataFrame) -> DataFrame:
     """One reference row per product code: classification fields (scalars)
-    and the clearance and approval numbers known for the code (sets).
+    and the clearance, approval and registration numbers known for the code (sets).
 
     Sources are reduced to one row per code before a full outer join, so a
     code present in only one source still gets a row.
@@ -454,36 +476,53 @@ def device_dimension(classes: DataFrame, devices: DataFrame) -> DataFrame:
     cls = classes.where(F.col("product_code").isNotNull() & (F.trim("product_code") != "")).select(
         "product_code", "device_name", "device_class", "regulation_number",
         "medical_specialty_description")
-    out = cls.join(submissions_by_code(devices), "product_code", "full_outer")
+    out = (cls.join(submissions_by_code(submissions), "product_code", "full_outer")
+           .join(registrations, "product_code", "full_outer"))
     empty = F.array().cast("array<string>")
     return out.select("product_code", "device_name", "device_class", "regulation_number",
                       "medical_specialty_description",
                       F.coalesce("k_numbers", empty).alias("k_numbers"),
-                      F.coalesce("pma_numbers", empty).alias("pma_numbers"))
+                      F.coalesce("pma_numbers", empty).alias("pma_numbers"),
+                      F.coalesce("registration_numbers", empty).alias("registration_numbers"),
+                      F.coalesce("fei_numbers", empty).alias("fei_numbers"))
 
 
 def device_dimension_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Device reference rows per product code from classes and reported submissions."""
+    """Device reference rows per product code from classes, clearances, approvals, registrations and reports."""
     classes = classes_with_specialty(read_table(spark, base_dir, "device_classes"),
                                      read_table(spark, base_dir, "code_lookup"))
-    return device_dimension(classes, read_table(spark, base_dir, "device_event_devices"))
+    reported = read_table(spark, base_dir, "device_event_devices").select("device_report_product_code", "pma_pmn_number")
+    return device_dimension(classes, reported.union(filed_submissions(spark, base_dir)), registrations_by_code(spark, base_dir))
 
 
 DEVICE_DIMENSION_SQL = f"""
 WITH c AS ({_CLASSES_SQL}),
-n AS (SELECT device_report_product_code AS product_code, unnest({_NUMS_SQL}) AS num
-      FROM device_event_devices WHERE device_report_product_code IS NOT NULL
-        AND trim(device_report_product_code) <> ''),
+l AS (SELECT p.listing_products.product_code AS product_code, r.registration_listings.reg_key AS reg_key,
+        upper(r.registration_listings.premarket_submission_number) AS pma_pmn_number
+      FROM device_records p JOIN device_records r ON p.listing_products.key_val = r.registration_listings.key_val),
+a AS (SELECT device_report_product_code AS product_code, pma_pmn_number FROM device_event_devices
+      UNION ALL SELECT device_clearances.product_code, device_clearances.k_number FROM device_records
+      UNION ALL SELECT device_approvals.product_code, device_approvals.pma_number FROM device_records
+      UNION ALL SELECT product_code, pma_pmn_number FROM l),
+n AS (SELECT product_code, unnest({_NUMS_SQL}) AS num
+      FROM a WHERE product_code IS NOT NULL AND trim(product_code) <> ''),
+g AS (SELECT l.product_code,
+        coalesce(list_sort(list_distinct(list(s.registrations.registration_number))), []) AS registration_numbers,
+        coalesce(list_sort(list_distinct(list(s.registrations.fei_number))), []) AS fei_numbers
+      FROM l JOIN device_records s ON s.registrations.reg_key = l.reg_key AND s.registrations.address_type_id = 'F'
+      WHERE trim(l.product_code) <> '' GROUP BY l.product_code),
 s AS (SELECT product_code,
         list_sort(list_distinct(list(num) FILTER (WHERE regexp_matches(num, '^(K|BK|DEN)')))) AS k_numbers,
         list_sort(list_distinct(list(num) FILTER (WHERE NOT regexp_matches(num, '^(K|BK|DEN)')
                                                    AND regexp_matches(num, '^(P|N|D[0-9]|BP|H)')))) AS pma_numbers
       FROM n GROUP BY product_code)
-SELECT coalesce(c.product_code, s.product_code) AS product_code, c.device_name, c.device_class,
+SELECT coalesce(c.product_code, s.product_code, g.product_code) AS product_code, c.device_name, c.device_class,
   c.regulation_number, c.medical_specialty_description,
-  coalesce(s.k_numbers, []) AS k_numbers, coalesce(s.pma_numbers, []) AS pma_numbers
+  coalesce(s.k_numbers, []) AS k_numbers, coalesce(s.pma_numbers, []) AS pma_numbers,
+  coalesce(g.registration_numbers, []) AS registration_numbers, coalesce(g.fei_numbers, []) AS fei_numbers
 FROM (SELECT * FROM c WHERE product_code IS NOT NULL AND trim(product_code) <> '') c
 FULL OUTER JOIN s ON s.product_code = c.product_code
+FULL OUTER JOIN g ON g.product_code = coalesce(c.product_code, s.product_code)
 """
 
 

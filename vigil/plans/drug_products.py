@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.codes import clean_drug_code, drug_code_class, product_part
-from vigil.functions.dates import clamped_compact_date, legacy_compact_date
+from vigil.functions.dates import clamped_compact_date, legacy_compact_date, parse_first
 from vigil.functions.text import blank_to_null
 from vigil.operators.assemble import keep_known, nest_children
-from vigil.operators.conform import split_multivalue, zip_ingredients
+from vigil.operators.conform import decode_codes, split_multivalue, zip_ingredients
 from vigil.operators.ranking import latest_by
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_records, read_table
 
 # Document types served as drug labels: human drugs and cellular therapies.
 LABEL_TYPE_PATTERN = "human|cellular"
@@ -345,13 +345,63 @@ def application_key(number: Column) -> Column:
                            F.regexp_extract(t, APPLICATION_PATTERN, 2)))
 
 
-def application_documents(products: DataFrame, dim: DataFrame) -> DataFrame:
-    """One document per application: its products and the label fields of
-    the original packagers' products under it.
+def filed_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per application of the application files: sponsors, products with marketing
+    status and equivalence code, and submissions with their documents.
 
-    Products are nested per application in one aggregation; the label
-    fields are summarized per application before the join, so neither side
-    fans out.
+    Children are nested per application number before the joins. Documents without a known
+    submission keep an entry of their own; children of unknown applications are left out.
+    """
+    codes = read_records(spark, base_dir, "drug_records", "application_codes").withColumn("code_desc", F.trim("code_desc"))
+
+    def records(name: str) -> DataFrame:
+        rows = read_records(spark, base_dir, "drug_records", name)
+        return rows.withColumn("number", F.regexp_replace(F.trim("appl_no"), "^0+(?=.)", ""))
+
+    def day(c: str) -> Column:
+        return parse_first(F.substring_index(F.trim(c), " ", 1), ["yyyy-MM-dd", "MM/dd/yyyy"])
+
+    product, submission = ["number", "product_no"], ["number", "submission_type", "submission_no"]
+    status = (decode_codes(records("application_marketing"), "marketing_status_id", codes, "marketing_status", "status")
+              .groupBy(product).agg(F.max("status").alias("_status")))
+    equivalence = (decode_codes(records("application_te_codes"), "marketing_status_id", codes, "marketing_status", "status")
+                   .groupBy(product).agg(F.max("status").alias("_te_status"),
+                                         F.max(blank_to_null(F.col("te_code"))).alias("te_code")))
+    form = F.split("form", ";")
+    paired = F.size(form) == 2
+    item = F.struct(
+        F.col("product_no").alias("product_number"), F.col("drug_name").alias("brand_name"),
+        F.when(paired, F.trim(F.get(form, F.lit(0)))).otherwise(F.col("form")).alias("dosage_form"),
+        F.when(paired, F.trim(F.get(form, F.lit(1)))).when(F.col("form").contains("UNKNOWN"), F.col("form")).alias("route"),
+        zip_ingredients(F.col("active_ingredient"), F.col("strength"), F.lit(None).cast("string")).alias("active_ingredients"),
+        F.when(F.col("reference_drug") == "0", "No").when(F.col("reference_drug") == "1", "Yes")
+        .when(F.col("reference_drug") == "2", "TBD").otherwise(F.col("reference_drug")).alias("reference_drug"),
+        F.coalesce("_status", "_te_status").alias("marketing_status"), F.col("te_code"))
+    products = (records("application_products").join(status, product, "left").join(equivalence, product, "left")
+                .groupBy("number").agg(F.sort_array(F.collect_list(item)).alias("products")))
+
+    docs = (decode_codes(records("application_docs"), "doc_type_id", codes, "doc_type", "type").groupBy(submission)
+            .agg(F.sort_array(F.collect_list(F.struct("doc_id", "type", F.col("doc_url").alias("url"), day("doc_date").alias("date"))))
+                 .alias("documents")))
+    sent = decode_codes(records("application_submissions"), "submission_class_code_id", codes, "submission_class", "submission_class")
+    submissions = (sent.join(docs, submission, "full").groupBy("number").agg(F.sort_array(F.collect_list(F.struct(
+        "submission_type", F.col("submission_no").alias("submission_number"), "submission_status",
+        day("submission_status_date").alias("submission_status_date"), "submission_class", "review_priority", "documents")))
+        .alias("submissions")))
+
+    number = F.concat(F.trim("appl_type"), F.trim("appl_no"))
+    applications = (records("drug_applications").withColumn("application_key", application_key(number))
+                    .where(F.col("application_key").isNotNull()).groupBy("application_key", "number")
+                    .agg(F.min(number).alias("_filed_number"), F.collect_set(blank_to_null(F.col("sponsor_name"))).alias("_sponsors")))
+    return applications.join(products, "number", "left").join(submissions, "number", "left").drop("number")
+
+
+def application_documents(filed: DataFrame, products: DataFrame, dim: DataFrame) -> DataFrame:
+    """One document per application that is filed or named by a listed product.
+
+    ``filed`` is :func:`filed_applications` output. The products of the directory are nested as
+    ``listed_products`` and the label fields of the original packagers' products are summarized
+    per application before the joins, so no side fans out.
     """
     p = products.withColumn("application_key", application_key(F.col("application_number"))).where(
         F.col("application_key").isNotNull())
@@ -361,14 +411,14 @@ def application_documents(products: DataFrame, dim: DataFrame) -> DataFrame:
         .alias("brand_name"),
         F.col("dosage_form_name").alias("dosage_form"),
         split_multivalue(blank_to_null(F.col("route_name")), ";").alias("route"),
-        F.col("marketing_category_name").alias("marketing_status"),
+        F.col("marketing_category_name").alias("marketing_category"),
         zip_ingredients(blank_to_null(F.col("substance_name")),
                         blank_to_null(F.col("active_numerator_strength")),
                         blank_to_null(F.col("active_ingred_unit"))).alias("active_ingredients"))
     docs = p.groupBy("application_key").agg(
         F.min("application_number").alias("application_number"),
         F.array_sort(F.array_distinct(F.collect_list("labeler_name"))).alias("sponsor_names"),
-        F.sort_array(F.collect_list(item)).alias("products"))
+        F.sort_array(F.collect_list(item)).alias("listed_products"))
 
     def ss(c: str) -> Column:
         return F.array_sort(F.array_distinct(F.filter(F.collect_list(c), lambda v: v != "")))
@@ -380,17 +430,20 @@ def application_documents(products: DataFrame, dim: DataFrame) -> DataFrame:
         ss("brand_name").alias("brand_name"), ss("generic_name").alias("generic_name"),
         ss("labeler_name").alias("manufacturer_name"), ss("product_ndc").alias("product_ndc"),
         ss("current_spl_id").alias("spl_id"), ss("set_id").alias("spl_set_id"))
-    out = docs.join(label, "application_key", "left")
+    out = filed.join(docs, "application_key", "full").join(label, "application_key", "left")
+    none = F.array().cast("array<string>")
+    sponsors = F.array_union(F.coalesce("_sponsors", none), F.coalesce("sponsor_names", none))
     enrichment = F.when(F.col("spl_set_id").isNotNull(), F.struct(
         "brand_name", "generic_name", "manufacturer_name", "product_ndc", "spl_id", "spl_set_id"))
-    return out.select("application_number", "sponsor_names", "products",
+    return out.select(F.coalesce("application_number", "_filed_number").alias("application_number"),
+                      F.array_sort(sponsors).alias("sponsor_names"), "products", "submissions", "listed_products",
                       enrichment.alias("enrichment"))
 
 
 def drug_application_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Drug applications of the product directory, one document each, with label fields."""
+    """Drug applications with products, submissions and marketing status, one document each, with label fields."""
     products = read_table(spark, base_dir, "ndc_products")
-    return application_documents(products, dimension_from(spark, base_dir))
+    return application_documents(filed_applications(spark, base_dir), products, dimension_from(spark, base_dir))
 
 
 def load_labels(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
