@@ -50,6 +50,8 @@ def test_exact_groups(odd_docs, no_docs):
     kept = exact_dedup.drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 4, 6, 7, 8]
+    whole = exact_dedup.drop_copies(odd_docs.union(odd_docs))
+    assert sorted(r["doc_id"] for r in whole.collect()) == [1, 2, 3, 4, 6, 7, 8]
 
 
 def test_near_copies_are_grouped_and_others_left_alone(spark, odd_docs, no_docs):

@@ -45,16 +45,18 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of identical texts, the one with the largest id.
 
     All columns of ``docs`` stay. Rows whose text surely occurs once are not
-    shuffled; of the possible repeats, the dropped ones leave by an anti join.
+    shuffled; of the possible repeats, the dropped ones leave by a semi join. A row
+    that is repeated whole, id included, stays once.
     """
     size = filter_size(docs.count())
     text = F.coalesce("text", F.lit(""))
     repeats = staged(filter_of(docs, text, size, least=2), "repeated-bits")
     marked = flag(docs, text, repeats, size, "_repeat")
-    hashed = staged(marked.where("_repeat").select("doc_id", F.sha2(text, 256).alias("sha")), "repeat-hashes")
-    keep = staged(hashed.groupBy("sha").agg(F.max("doc_id").alias("doc_id")).select("doc_id"), "kept-repeats")
+    hashed = staged(marked.where("_repeat").select("doc_id", F.sha2(text, 256).alias("_sha")), "repeat-hashes")
+    keep = staged(hashed.groupBy("_sha").agg(F.max("doc_id").alias("doc_id")), "kept-repeats")
     once = marked.where("not _repeat").select(docs.columns)
-    return once.union(marked.where("_repeat").join(keep, "doc_id", "left_semi").select(docs.columns))
+    kept = marked.where("_repeat").withColumn("_sha", F.sha2(text, 256)).join(keep, ["_sha", "doc_id"], "left_semi")
+    return once.union(kept.dropDuplicates(["_sha"]).select(docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
