@@ -23,17 +23,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class Encoder:
-    """Ids per word, from a store that grows with the distinct words met."""
+class IdStore:
+    """Ids per distinct word, in a store that grows with the words met."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self):
         self.cache = WordCache(self._encode)
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
 
+    def ids_of(self, words: list[str]) -> list[list[int]]:
+        """Token ids of each word."""
+        raise NotImplementedError
+
     def _encode(self, words: Words, at: np.ndarray) -> np.ndarray:
         """Start and length in the store of each word's ids."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.spell(at), add_special_tokens=False)]
+        encoded = self.ids_of(words.spell(at))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
         if self.used + len(flat) > len(self.ids):
@@ -63,6 +66,17 @@ class Encoder:
         return self.cache(words)
 
 
+class Encoder(IdStore):
+    """Ids of words by a tokenizer file."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def ids_of(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core

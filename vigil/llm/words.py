@@ -24,6 +24,12 @@ KINDS[[ord(","), ord(".")]] = STOP
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+IS_TERM = np.arange(256) >= 128
+IS_TERM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+IS_BREAK = np.zeros(256, bool)
+IS_BREAK[[9, 10, 32]] = True
+MAYBE_SPACE = np.zeros(256, bool)
+MAYBE_SPACE[[0xC2, 0x80, 0x81, 0x9A, 0xA0]] = True  # second last bytes of white space beyond ASCII
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -84,6 +90,36 @@ def words_of(texts: pa.Array, fold: bool = False, stops: bool = False, size: int
     With ``fold``, the letters A to Z hash like a to z. With ``stops``, words also
     end between an ASCII letter and a full stop or comma. A slice has about ``size`` bytes.
     """
+    for first, last, data, offsets in _slices(texts, size):
+        yield _words(first, last, data, offsets, fold, stops)
+
+
+def terms_of(texts: pa.Array, size: int = SLICE) -> Iterator[Words]:
+    """Runs of ASCII letters and digits and of characters beyond ASCII; A to Z hash like a to z."""
+    for first, last, data, offsets in _slices(texts, size):
+        yield _hashed(first, last, data, offsets, *_runs(IS_TERM[data], offsets), True)
+
+
+def spaced_words_of(texts: pa.Array, size: int = SLICE) -> Iterator[Words]:
+    """Words with the white space before them, which cover each text without a gap.
+
+    Texts are cut before each space, tab or line feed that follows another character than
+    white space. Tokenizers that never join a character and the white space after it give
+    the same tokens for these parts as for the whole text.
+    """
+    for first, last, data, offsets in _slices(texts, size):
+        cut = np.zeros(len(data), bool)
+        before = data[:-1]
+        cut[1:] = IS_BREAK[data[1:]] & (before > 32)
+        # A character of several bytes before the cut may be white space itself.
+        cut[2:] &= ~((before[1:] >= 128) & MAYBE_SPACE[data[:-2]])
+        cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        starts = np.flatnonzero(cut)
+        yield _hashed(first, last, data, offsets, starts, np.append(starts[1:], len(data))[:len(starts)], False)
+
+
+def _slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First and last text (exclusive) of each slice, its bytes, and where each text starts in them."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -98,8 +134,7 @@ def words_of(texts: pa.Array, fold: bool = False, stops: bool = False, size: int
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _words(first, last, data[offsets[first]:offsets[last]],
-                     offsets[first:last + 1] - offsets[first], fold, stops)
+        yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
 
@@ -109,13 +144,23 @@ def _words(first: int, last: int, data: np.ndarray, offsets: np.ndarray, fold: b
     if stops:
         kinds = KINDS[data]
         cuts = np.append(offsets, np.flatnonzero(kinds[1:] + kinds[:-1] == LETTER + STOP) + 1)
-    edge = np.empty(len(data) + 1, bool)
+    starts, ends = _runs(inside, cuts)
+    return _hashed(first, last, data, offsets, starts, ends, fold)
+
+
+def _runs(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes that are ``inside``, which also end at each cut."""
+    edge = np.empty(len(inside) + 1, bool)
     np.logical_not(inside, out=edge[:-1])
     edge[cuts] = True
     ends = np.flatnonzero(inside & edge[1:]) + 1
     edge[1:] = ~inside
     edge[cuts] = True
-    starts = np.flatnonzero(inside & edge[:-1])
+    return np.flatnonzero(inside & edge[:-1]), ends
+
+
+def _hashed(first: int, last: int, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+            fold: bool) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((FOLDED_KEYS if fold else BYTE_KEYS)[data] * powers(BASE, len(data)), out=sums[1:])
     keys = mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
