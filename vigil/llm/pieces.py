@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from vigil.llm.tokens import IdStore
-from vigil.llm.words import spaced_words_of
+from vigil.llm.words import small_batches, spaced_words_of
 from vigil.llm.worker_memory import keep
 from vigil.sources.tables import read_table
 
@@ -31,7 +31,7 @@ SPACE = "▁"
 UNKNOWN = " \u2047 "  # how the unknown id reads
 BREAKS = re.compile(rf"[\t\n {SPACE}]")
 NONE = float("-inf")
-KNOWN_BORDERS = 2_000_000
+KNOWN_WORDS, KNOWN_BORDERS = 1_000_000, 500_000
 
 
 def default_model() -> str:
@@ -45,14 +45,9 @@ class PieceTable:
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self.byte_ids = byte_ids(model)
         own = {i for i in range(len(self.names)) if model.is_control(i) or model.is_unknown(i)} | set(self.byte_ids)
         self.scores = {name: model.get_score(i) for i, name in enumerate(self.names) if i not in own}
-        self.bytes = [b"" if i in own else name.replace(SPACE, " ").encode() for i, name in enumerate(self.names)]
-        for byte, i in enumerate(self.byte_ids):
-            self.bytes[i] = bytes([byte])
-        self.bytes[model.unk_id()] = UNKNOWN.encode()
-        self.nothing = next(i for i, text in enumerate(self.bytes) if not text)  # an id that reads as nothing
         self.lengths = [len(name) for name in self.names]
         self.steps: dict[int, list[tuple[float, str, str]]] = {}
         self.borders: dict[int, bool] = {}
@@ -128,23 +123,44 @@ class PieceTable:
 
 
 class PieceEncoder(IdStore):
-    """Ids of words with the space before them, and their bytes back."""
+    """Ids of words with the space before them."""
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(KNOWN_WORDS)
         self.table = PieceTable(path)
-        lengths = np.fromiter(map(len, self.table.bytes), np.int64)
-        self.spelled = np.frombuffer(b"".join(self.table.bytes), np.uint8)
-        self.places = np.stack([np.cumsum(lengths) - lengths, lengths], 1)
 
     def ids_of(self, words: list[str]) -> list[list[int]]:
         return [self.table.encode(word.replace(" ", SPACE)) for word in words]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all ids in order, and the number of bytes before each id (and the total)."""
-        starts, lengths = self.places[ids].T
+
+class PieceBytes:
+    """What each id stands for; control ids stand for nothing."""
+
+    def __init__(self, path: str):
+        model = SentencePieceProcessor(model_file=path)
+        spelled = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+                   for i in range(model.get_piece_size())]
+        for byte, i in enumerate(byte_ids(model)):
+            spelled[i] = bytes([byte])
+        spelled[model.unk_id()] = UNKNOWN.encode()
+        lengths = np.fromiter(map(len, [*spelled, b""]), np.int64)
+        self.data = np.frombuffer(b"".join(spelled), np.uint8)
+        self.places = np.stack([np.cumsum(lengths) - lengths, lengths], 1)
+
+    def __call__(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all ids in order, and the number of bytes before each id (and the total).
+
+        Ids that the model lacks stand for nothing.
+        """
+        nothing = len(self.places) - 1
+        starts, lengths = self.places[np.where((ids >= 0) & (ids < nothing), ids, nothing)].T
         ends = np.append(0, np.cumsum(lengths))
-        return self.spelled[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], ends
+        return self.data[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], ends
+
+
+def byte_ids(model: SentencePieceProcessor) -> list[int]:
+    """Ids that stand for the single bytes 0 to 255."""
+    return [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
 
 
 def piece_encoder(path: str) -> PieceEncoder:
@@ -170,7 +186,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def run(batches):
         encode = piece_encoder(path).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             parts = []
             # The model reads its own sign for a space like a space.
             texts = with_space(pc.replace_substring(batch["text"], SPACE, " "))
@@ -194,13 +210,12 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     kept = encoded.drop("decoded")
 
     def run(batches):
-        pieces = piece_encoder(path)
-        for batch in batches:
+        bytes_of = keep(("piece bytes", path), lambda: PieceBytes(path))
+        for batch in small_batches(batches):
             lists = batch["ids"].fill_null([])
             ids, counts = lists.flatten(), pc.list_value_length(lists).to_numpy(zero_copy_only=False)
             ids = ids.fill_null(-1).to_numpy()
-            known = (ids >= 0) & (ids < len(pieces.places))
-            data, ends = pieces.decode(np.where(known, ids, pieces.table.nothing))
+            data, ends = bytes_of(ids)
             edges = ends[np.append(0, np.cumsum(counts))]
             texts = []
             whole = data.tobytes()

@@ -26,8 +26,8 @@ def default_tokenizer() -> str:
 class IdStore:
     """Ids per distinct word, in a store that grows with the words met."""
 
-    def __init__(self):
-        self.cache = WordCache(self._encode)
+    def __init__(self, limit: int = 3_000_000):
+        self.cache = WordCache(self._encode, limit)
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
 
     def ids_of(self, words: list[str]) -> list[list[int]]:
@@ -62,7 +62,7 @@ class IdStore:
 
     def _rows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self.used > 8 * self.cache.limit:  # start again rather than grow without end
-            self.cache, self.used = WordCache(self._encode), 0
+            self.cache, self.used = WordCache(self._encode, self.cache.limit), 0
         return self.cache(words)
 
 

@@ -118,6 +118,13 @@ def spaced_words_of(texts: pa.Array, size: int = SLICE) -> Iterator[Words]:
         yield _hashed(first, last, data, offsets, starts, np.append(starts[1:], len(data))[:len(starts)], False)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what is derived from a batch stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First and last text (exclusive) of each slice, its bytes, and where each text starts in them."""
     if isinstance(texts, pa.ChunkedArray):
