@@ -133,16 +133,10 @@ class PieceEncoder(IdStore):
         return [self.table.encode(word.replace(" ", SPACE)) for word in words]
 
 
-class PieceBytes:
-    """What each id stands for; control ids stand for nothing."""
+class TokenBytes:
+    """What each id of a vocabulary stands for."""
 
-    def __init__(self, path: str):
-        model = SentencePieceProcessor(model_file=path)
-        spelled = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
-                   for i in range(model.get_piece_size())]
-        for byte, i in enumerate(byte_ids(model)):
-            spelled[i] = bytes([byte])
-        spelled[model.unk_id()] = UNKNOWN.encode()
+    def __init__(self, spelled: list[bytes]):
         lengths = np.fromiter(map(len, [*spelled, b""]), np.int64)
         self.data = np.frombuffer(b"".join(spelled), np.uint8)
         self.places = np.stack([np.cumsum(lengths) - lengths, lengths], 1)
@@ -158,6 +152,17 @@ class PieceBytes:
         return self.data[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], ends
 
 
+def piece_bytes(path: str) -> TokenBytes:
+    """What the ids of a model file stand for; control ids stand for nothing."""
+    model = SentencePieceProcessor(model_file=path)
+    spelled = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+               for i in range(model.get_piece_size())]
+    for byte, i in enumerate(byte_ids(model)):
+        spelled[i] = bytes([byte])
+    spelled[model.unk_id()] = UNKNOWN.encode()
+    return TokenBytes(spelled)
+
+
 def byte_ids(model: SentencePieceProcessor) -> list[int]:
     """Ids that stand for the single bytes 0 to 255."""
     return [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -210,7 +215,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     kept = encoded.drop("decoded")
 
     def run(batches):
-        bytes_of = keep(("piece bytes", path), lambda: PieceBytes(path))
+        bytes_of = keep(("piece bytes", path), lambda: piece_bytes(path))
         for batch in small_batches(batches):
             lists = batch["ids"].fill_null([])
             ids, counts = lists.flatten(), pc.list_value_length(lists).to_numpy(zero_copy_only=False)
