@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tokenizers import Tokenizer
 
 from vigil.llm.perfect_hash import PerfectHash
-from vigil.llm.pieces import SPACE, PieceTable, TokenBytes, default_model, piece_bytes, with_space
+from vigil.llm.pieces import SPACE, TokenBytes, default_model, open_model, piece_bytes, with_space
 from vigil.llm.staging import staged
 from vigil.llm.words import WordCache, Words, small_batches, spaced_words_of
 from vigil.llm.worker_memory import keep
@@ -83,14 +83,25 @@ class Aligner:
     def __init__(self, tokenizer: str, model: str):
         self.first = Tokenizer.from_file(tokenizer)
         self.first.encode_special_tokens = True
-        self.second = PieceTable(model)
+        self.second = open_model(model)
         self.spelled = byte_level_bytes(self.first), piece_bytes(model)
-        self.size = len(self.second.names)
+        self.size = self.second.get_piece_size()
+        self.space = self.second.piece_to_id(SPACE)
+
+    def pieces_of(self, words: list[str]) -> list[list[int]]:
+        """Ids of the second model, which adds a space of its own to what it encodes."""
+        found = self.second.encode([word.removeprefix(" ") for word in words], num_threads=1)
+        for i, word in enumerate(words):
+            if word == " ":
+                found[i] = [self.space]
+            elif word[0] != " ":
+                found[i] = found[i][1:]  # no piece joins a space with the tab or line feed that the word starts with
+        return found
 
     def __call__(self, words: list[str]) -> Links:
         raw = [word.encode() for word in words]
         lists = ([e.ids for e in self.first.encode_batch_fast(words, add_special_tokens=False)],
-                 [self.second.encode(word.replace(" ", SPACE)) for word in words])
+                 self.pieces_of(words))
         tokens, whole = [], np.ones(len(words), bool)
         for ids, spelled in zip(lists, self.spelled):
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -111,8 +122,8 @@ class Aligner:
                             np.bincount(home, minlength=len(words)),
                             np.bincount(home, sizes[0] * sizes[1], len(words)).astype(np.int64), whole], 1)
         # Equal ids of a group are linked together, so a long run of one token is one link.
-        of, a, n_a = self._distinct(groups[0], tokens[0][0])
-        partner_of, b, n_b = self._distinct(groups[1], tokens[1][0])
+        of, a, n_a = _distinct_ids(groups[0], tokens[0][0])
+        partner_of, b, n_b = _distinct_ids(groups[1], tokens[1][0])
         partners = np.bincount(partner_of, minlength=len(common))
         repeat = partners[of]
         at = np.arange(repeat.sum()) + np.repeat((np.cumsum(partners) - partners)[of] - (np.cumsum(repeat) - repeat), repeat)
@@ -122,11 +133,16 @@ class Aligner:
                      np.repeat(n_a, repeat) * n_b[at], np.concatenate([ids for ids, *_ in tokens])[order],
                      side[order], group[order], home[group[order]])
 
-    @staticmethod
-    def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Group, id and number of the distinct ids of each group."""
-        found, times = np.unique(group << 32 | ids, return_counts=True)
-        return found >> 32, found & 0xFFFFFFFF, times
+
+def _distinct_ids(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, id and number of the distinct ids of each group."""
+    found, times = np.unique(group << 32 | ids, return_counts=True)
+    return found >> 32, found & 0xFFFFFFFF, times
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
 
 
 class PairStore:
@@ -156,14 +172,14 @@ class PairStore:
         rows, each = self.cache(words)
         owner = words.texts()
         lost = np.bincount(owner, rows[each, 2] == 0, words.last - words.first) > 0
-        held = np.unique((owner * len(rows) + each)[~lost[owner]])
+        held = _distinct((owner * len(rows) + each)[~lost[owner]])
         owner, (start, many, _) = held // len(rows), rows[held % len(rows)].T
         at = np.arange(many.sum()) + np.repeat(start - (np.cumsum(many) - many), many)
         room = int(self.pairs[:self.used].max(initial=0)) + 1
         pairs = self.pairs[at]
         if room > 2**62 // max(len(lost), 1):
             raise ValueError("vocabularies too large")
-        return np.unique(np.unique(np.repeat(owner, many) * room + pairs) % room, return_counts=True)
+        return np.unique(_distinct(np.repeat(owner, many) * room + pairs) % room, return_counts=True)
 
 
 def count_pairs(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:

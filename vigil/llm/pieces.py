@@ -39,11 +39,20 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def open_model(path: str) -> SentencePieceProcessor:
+    """The library's model, if words with the space before them can be encoded apart."""
+    model = SentencePieceProcessor(model_file=path)
+    for i in range(model.get_piece_size()):
+        if BREAKS.search(model.id_to_piece(i).lstrip(SPACE)):
+            raise ValueError(f"piece {i} goes on over a space, so words cannot be encoded apart")
+    return model
+
+
 class PieceTable:
     """Pieces of a model of type BPE with byte fallback, and the merges that form them."""
 
     def __init__(self, path: str):
-        model = SentencePieceProcessor(model_file=path)
+        model = open_model(path)
         self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.byte_ids = byte_ids(model)
         own = {i for i in range(len(self.names)) if model.is_control(i) or model.is_unknown(i)} | set(self.byte_ids)
@@ -54,8 +63,6 @@ class PieceTable:
         self.automaton = ahocorasick.Automaton()
         for i, name in enumerate(self.names):
             if i not in own:
-                if BREAKS.search(name.lstrip(SPACE)):
-                    raise ValueError(f"piece {i} goes on over a space, so words cannot be encoded apart")
                 steps = self._merges(name)
                 if len(name) == 1 or steps and steps[-1][1] == name:  # others never come out of an encoding
                     self.steps[i] = steps
