@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.elias_fano import EliasFano
-from vigil.llm.staging import staged
+from vigil.llm.staging import scratch_folder, staged
 from vigil.llm.words import BASE, mix, words_of
 from vigil.llm.worker_memory import release
 from vigil.sources.tables import read_table
@@ -253,28 +253,29 @@ def train(docs: DataFrame) -> Model:
     """Learn from the whole column ``text``; null counts as empty."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    pairs = staged(count_pairs(docs, 1 + size // COUNTED_BYTES, parts), "word-pairs")
-    n_tokens, n_distinct = pairs.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_tokens", "n_distinct"))).first()
-
-    def build(block: pa.Table) -> pa.Table:
-        release()
-        # A word is followed by something each time it occurs, and a text ends as often as it starts.
-        words, owner = np.unique(unpack_keys(block["before"]), return_inverse=True)
-        times = unpack_counts(block["n"], block["before"])
-        counts = np.bincount(owner, times).astype(np.int64)
-        left = DISCOUNT * np.bincount(owner) / counts  # for words that never followed
-        alone = (unpack_counts(block["alone"], block["before"]) + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
-        more = (times - DISCOUNT) / counts[owner] / alone + left[owner]
-        unseen, value = (np.clip(np.round(np.log10(x) / STEP), -32767, 32767).astype(np.int16) for x in (left, more))
-        del times, alone, more
-        keys = follower_key(unpack_keys(block["token"]))
-        order = np.argsort(owner.astype(np.uint64) << np.uint64(32) | keys)
-        part = Part.build(words, counts, unseen, owner[order], keys[order], value[order])
-        share = 1 + int(counts.sum()) * parts // n_tokens
-        return pa.table({"part": block["part"][:1], "share": pa.array([share], pa.int64()),
-                         "model": pa.array([part.to_bytes()], pa.binary())})
-
-    built = staged(pairs.groupBy("part").applyInArrow(build, "part int, share long, model binary"), "model-parts")
+    with scratch_folder(docs.sparkSession, "word-pairs") as folder:
+        pairs = staged(count_pairs(docs, 1 + size // COUNTED_BYTES, parts), "word-pairs", folder)
+        n_tokens, n_distinct = pairs.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_tokens", "n_distinct"))).first()
+
+        def build(block: pa.Table) -> pa.Table:
+            release()
+            # A word is followed by something each time it occurs, and a text ends as often as it starts.
+            words, owner = np.unique(unpack_keys(block["before"]), return_inverse=True)
+            times = unpack_counts(block["n"], block["before"])
+            counts = np.bincount(owner, times).astype(np.int64)
+            left = DISCOUNT * np.bincount(owner) / counts  # for words that never followed
+            alone = (unpack_counts(block["alone"], block["before"]) + SMOOTHING) / (n_tokens + SMOOTHING * (n_distinct + 1))
+            more = (times - DISCOUNT) / counts[owner] / alone + left[owner]
+            unseen, value = (np.clip(np.round(np.log10(x) / STEP), -32767, 32767).astype(np.int16) for x in (left, more))
+            del times, alone, more
+            keys = follower_key(unpack_keys(block["token"]))
+            order = np.argsort(owner.astype(np.uint64) << np.uint64(32) | keys)
+            part = Part.build(words, counts, unseen, owner[order], keys[order], value[order])
+            share = 1 + int(counts.sum()) * parts // n_tokens
+            return pa.table({"part": block["part"][:1], "share": pa.array([share], pa.int64()),
+                             "model": pa.array([part.to_bytes()], pa.binary())})
+
+        built = staged(pairs.groupBy("part").applyInArrow(build, "part int, share long, model binary"), "model-parts")
     return Model(built, parts, n_tokens, n_distinct)
 
 

@@ -9,7 +9,7 @@ so that each source ends within about one document of its target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.staging import staged
@@ -79,15 +79,18 @@ def tilt(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("rank", "mean", "a", "b")
 
 
-def copies(rated: DataFrame, targets: DataFrame) -> DataFrame:
-    """Round rates into whole copies: adds ``copies`` to ``rank``, ``doc_id``, ``size``, ``rate``.
+def draw() -> Column:
+    """A number from 0 to 1 that depends on ``doc_id`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(1 << 53))
 
-    A document takes its j-th copy once a level of its source passes ``j - rate - u``, with
-    ``u`` drawn from its id. The level at which the source meets its target is found by
-    histograms, each over one bin of the one before.
+
+def rounding_levels(rated: DataFrame, targets: DataFrame) -> DataFrame:
+    """Level of each source at which whole copies meet its target: (``rank``, ``level``).
+
+    A document takes its j-th copy once the level passes ``j - rate - u``, with ``u`` drawn
+    from its id. The level is found by histograms, each over one bin of the one before.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 11) / F.lit(float(1 << 53))
-    steps = staged(rated.select("rank", "size", (F.col("rate") + draw).alias("_sum"))
+    steps = staged(rated.select("rank", "size", (F.col("rate") + draw()).alias("_sum"))
                    .select("rank", "size", F.explode(F.array(*(F.lit(j) - F.col("_sum") for j in range(1, MOST + 1)))).alias("at")),
                    "mix-steps")
     level = staged(targets.select("rank", "target", F.lit(-float(MOST)).alias("low"), F.lit(0.0).alias("below")), "mix-level")
@@ -106,13 +109,46 @@ def copies(rated: DataFrame, targets: DataFrame) -> DataFrame:
                                 F.col("first.up_to").alias("up_to"))
         level = staged(found, "mix-level")
     # The last document counts if that brings the source closer to its target.
-    ends = level.select("rank", (F.col("low") + F.when(F.col("up_to") - F.col("target") < F.col("target") - F.col("below"), width)
+    return level.select("rank", (F.col("low") + F.when(F.col("up_to") - F.col("target") < F.col("target") - F.col("below"), width)
                                  .otherwise(0.0)).alias("level"))
-    passed = F.floor(F.col("rate") + draw + F.col("level"))
-    return (rated.join(ends, "rank", "left")
+
+
+def word_count() -> Column:
+    """Words of ``text``; 0 if it is null."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def rate() -> Column:
+    """Copies of a document of ``size`` words before rounding, by the tilt of its source."""
+    tilted = MOST / (1 + F.exp(-(F.col("a") + F.col("b") * F.col("size") / F.col("mean"))))
+    return F.when(F.col("a").isNotNull(), tilted).otherwise(F.when(F.col("target") > 0, float(MOST)).otherwise(0.0))
+
+
+def balance(sizes: DataFrame) -> DataFrame:
+    """What decides the copies of each source's documents, one row per source.
+
+    ``sizes`` has ``doc_id``, ``source`` and ``size``. Returns ``key`` (the source), ``source_size``,
+    ``target``, the tilt (``mean``, ``a``, ``b``) and the ``level`` of rounding.
+    """
+    targets = staged(source_targets(sizes), "mix-targets")
+    known = targets.select("rank", F.col("source").alias("key"))
+    ranked = staged(sizes.join(known, F.col("source").eqNullSafe(F.col("key"))).select("doc_id", "rank", "size"), "mix-ranked")
+    tilted = staged(targets.join(tilt(ranked, targets), "rank", "left"), "mix-tilted")
+    rated = staged(ranked.join(tilted, "rank").select("rank", "doc_id", "size", rate().alias("rate")), "mix-rates")
+    return staged(tilted.join(rounding_levels(rated, targets), "rank", "left").withColumnRenamed("source", "key")
+                  .drop("rank", "n"), "mix-sources")
+
+
+def with_copies(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add ``rate``, ``copies`` and the columns of ``balance`` to each document.
+
+    The copies follow from a document's own id and size and from its source's row, so the
+    documents stay where they are as long as the short table of sources can be broadcast.
+    """
+    passed = F.floor(F.col("rate") + draw() + F.col("level"))
+    return (sizes.join(sources, F.col("source").eqNullSafe(F.col("key"))).withColumn("rate", rate())
             .withColumn("copies", F.when(F.col("level").isNull(), F.round("rate"))
-                        .otherwise(F.greatest(F.lit(0), F.least(F.lit(MOST), passed))).cast("int"))
-            .drop("level"))
+                        .otherwise(F.greatest(F.lit(0), F.least(F.lit(MOST), passed))).cast("int")))
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -122,24 +158,20 @@ def mix(docs: DataFrame) -> DataFrame:
     ``copies`` and ``taken`` (words of all copies). Other columns are ignored, a null source
     is a source of its own, and the same table always gives the same mix.
     """
-    sizes = staged(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                               .cast("long").alias("size")), "mix-input")
-    targets = staged(source_targets(sizes), "mix-targets")
-    known = targets.select("rank", F.col("source").alias("_source"))
-    ranked = staged(sizes.join(known, F.col("source").eqNullSafe(F.col("_source"))).select("doc_id", "rank", "size"),
-                    "mix-ranked")
-    tilted = ranked.join(tilt(ranked, targets), "rank", "left").join(targets.drop("source", "n"), "rank")
-    rate = F.when(F.col("a").isNotNull(), MOST / (1 + F.exp(-(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))))
-    rated = staged(tilted.withColumn("rate", F.coalesce(rate, F.when(F.col("target") > 0, float(MOST)).otherwise(0.0)))
-                   .drop("mean", "a", "b"), "mix-rates")
-    return copies(rated, targets).withColumn("taken", F.col("size") * F.col("copies")).drop("rank")
+    sizes = staged(docs.select("doc_id", "source", word_count().alias("size")), "mix-input")
+    return with_copies(sizes, balance(sizes)).select("doc_id", "size", "source_size", "target", "rate", "copies",
+                                                     (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it has copies, with all its columns."""
-    chosen = staged(mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")), "mix-copies")
-    return (docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(docs.columns))
+    """The mix itself: each document as often as it has copies, with all its columns.
+
+    Rows with the same ``doc_id`` and size get the same number of copies each.
+    """
+    sized = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("doc"))
+    sources = balance(staged(sized.drop("doc"), "mix-input"))
+    return (with_copies(sized, sources).select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select("doc.*"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
