@@ -15,10 +15,6 @@ of all cases is still written by many tasks, each chunk by one.
 from __future__ import annotations
 
 import datetime as dt
-import io
-import json
-import os
-import zipfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +22,10 @@ from pyspark.sql import types as T
 
 from vigil.functions.dates import parse_date, quarter_end, quarter_label
 from vigil.operators.paging import SortKey, positions_within
-from vigil.plans.drug_events import case_table
+from vigil.plans.drug_events import current_documents, with_receive_day
+from vigil.session import new_run_dir
 from vigil.sources.tables import read_table
+from vigil.sources.zipped_json import DOCUMENT_FIELDS, FILE_FIELDS, LISTING, ZippedJson
 
 CATCH_ALL = "all_other"
 DEFAULT_START = "2012-01-01"
@@ -119,104 +117,76 @@ def write_schema(df: DataFrame, path: str) -> None:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "partition") -> None:
     """Write one folder per partition value, with the schema as JSON alongside."""
-    df.write.partitionBy(partition_col).mode("errorifexists").json(os.path.join(path, "data"))
-    write_schema(df, os.path.join(path, "schema"))
+    df.write.partitionBy(partition_col).mode("errorifexists").json(f"{path}/data")
+    write_schema(df, f"{path}/schema")
 
 
-CHUNK_RESULT = T.StructType([
-    T.StructField("partition", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("skip", T.LongType()), T.StructField("records", T.LongType()),
-    T.StructField("total", T.LongType()), T.StructField("bytes", T.LongType())])
-
-
-def write_chunks(docs: DataFrame, id_col: str, out_dir: str, chunk_rows: int, prefix: str
-                 ) -> DataFrame:
-    """Write each partition of ``docs`` as numbered zipped JSON files.
+def write_chunks(docs: DataFrame, id_col: str, out_dir: str, chunk_rows: int, prefix: str) -> DataFrame:
+    """Write each partition of ``docs`` as numbered zipped JSON files under the new folder ``out_dir``.
 
     ``docs`` has a ``partition`` column. Within a partition documents are
     ordered by ``id_col``; file ``i`` holds positions ``(i-1)*chunk_rows+1``
-    onward. Each zip holds one JSON object ``{"meta": {skip, limit, total},
-    "results": [...]}``. ``out_dir`` must be a folder every executor can
-    write (a shared mount). Documents become JSON text inside the JVM; the
-    Python side only concatenates and compresses one bounded chunk per call.
-    The documents' schema is written to ``out_dir/schema`` right away.
-    Returns one row per file written, with its size in bytes.
+    onward as one JSON object with ``meta`` and ``results``. Documents become
+    JSON text inside the JVM and are compressed as they arrive, so a task
+    holds no whole file in memory. The documents' schema is written to
+    ``out_dir/schema``. Returns one row per file, with its size in bytes.
     """
-    body = [c for c in docs.columns if c != "partition"]
-    write_schema(docs.select(*[F.col(f"`{c}`") for c in body]), os.path.join(out_dir, "schema"))
+    spark = docs.sparkSession
+    body = docs.drop("partition")
+    write_schema(body, f"{out_dir}/schema")
     rows = docs.select("partition", F.col(id_col).alias("_id"),
-                       F.to_json(F.struct(*[F.col(f"`{c}`") for c in body])).alias("_json"))
-    numbered = positions_within(rows, "partition", [SortKey("_id")])
-    totals = rows.groupBy("partition").agg(F.count(F.lit(1)).alias("_total"))
-    chunked = (numbered.join(totals, "partition")
-               .withColumn("_chunk", ((F.col("position") - 1) / chunk_rows).cast("long") + 1)
-               .withColumn("_n", F.ceil(F.col("_total") / F.lit(chunk_rows)).cast("long")))
-
-    def write(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values("position")
-        part = str(pdf["partition"].iloc[0])
-        i, n, total = int(pdf["_chunk"].iloc[0]), int(pdf["_n"].iloc[0]), int(pdf["_total"].iloc[0])
-        name = f"{prefix}-{i:04d}-of-{n:04d}.json.zip"
-        skip = (i - 1) * chunk_rows
-        meta = json.dumps({"meta": {"skip": skip, "limit": chunk_rows, "total": total}})
-        text = meta[:-1] + ', "results": [' + ",".join(pdf["_json"].tolist()) + "]}"
-        folder = os.path.join(out_dir, part)
-        os.makedirs(folder, exist_ok=True)
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-            z.writestr(name[: -len(".zip")], text)
-        target = os.path.join(folder, name)
-        with open(target + ".part", "wb") as fh:
-            fh.write(buf.getvalue())
-        os.replace(target + ".part", target)
-        return pd.DataFrame([{"partition": part, "file_name": name, "skip": skip,
-                              "records": len(pdf), "total": total, "bytes": len(buf.getvalue())}])
-
-    return chunked.groupBy("partition", "_chunk").applyInPandas(write, CHUNK_RESULT)
+                       F.to_json(F.struct(*[F.col(f"`{c}`") for c in body.columns])).alias("document"))
+    totals = rows.groupBy("partition").agg(F.count(F.lit(1)).alias("total"))
+    number = F.floor((F.col("position") - 1) / chunk_rows)
+    skip = number * chunk_rows
+    files = positions_within(rows, "partition", [SortKey("_id")]).join(totals, "partition").select(
+        "partition", F.format_string(f"{prefix}-%04d-of-%04d.json.zip", number + 1,
+                                     F.ceil(F.col("total") / chunk_rows)).alias("file_name"),
+        skip.alias("skip"), F.least(F.lit(chunk_rows), F.col("total") - skip).alias("records"), "total", "document", "position")
+    spark.dataSource.register(ZippedJson)
+    (files.repartition("partition", "file_name").sortWithinPartitions("partition", "file_name", "position")
+     .select(*T.StructType.fromDDL(DOCUMENT_FIELDS).names).write.format("zipped_json").mode("append").save(out_dir))
+    return spark.read.schema(FILE_FIELDS).json(f"{out_dir}/{LISTING}")
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def _partitioned_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_partition(case_table(read_table(spark, base_dir, "drug_event_reports")), "receivedate")
+def _partitioned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole current drug reports with their export partition."""
+    docs = with_receive_day(current_documents(read_table(spark, base_dir, "drug_event_reports")))
+    return with_partition(docs, "receive_day").drop("receive_day")
+
 
+def quarter_partitioned_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current drug cases in one folder per quarter; returns each case's partition.
 
-def quarter_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The export partition of every current drug case."""
-    return _partitioned_cases(spark, base_dir).select("safetyreportid", "partition")
+    ``out_dir`` is a new folder, by default one in the shared folder.
+    """
+    out_dir = out_dir or new_run_dir(spark, "drug-event-quarters")
+    docs = _partitioned_documents(spark, base_dir)
+    write_partitioned(docs, out_dir)
+    return spark.read.schema("safetyreportid string, partition string").json(f"{out_dir}/data")
 
 
-def chunked_json_export(spark: SparkSession, base_dir: str,
+def chunked_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         chunk_rows: int = DRUG_EVENT_CHUNK_ROWS) -> DataFrame:
-    """The numbered files of the drug event export, per partition."""
-    return chunk_listing(_partitioned_cases(spark, base_dir), chunk_rows, "drug-event")
+    """Write the current drug cases as numbered zipped JSON files; returns one row per file.
 
+    ``out_dir`` is a new folder, by default one in the shared folder.
+    """
+    return _written_files(spark, base_dir, out_dir, chunk_rows).drop("bytes")
 
-def export_manifest(spark: SparkSession, base_dir: str,
-                    chunk_rows: int = DRUG_EVENT_CHUNK_ROWS) -> DataFrame:
-    """Download listing per partition: display name, files, records and size.
 
-    Sizes here are those of the uncompressed JSON documents; the manifest of
-    a written export (:func:`manifest` over :func:`write_chunks`) reports the
-    zipped sizes.
-    """
-    from vigil.plans.drug_events import flagged_documents
+def _written_files(spark: SparkSession, base_dir: str, out_dir: str | None, chunk_rows: int) -> DataFrame:
+    return write_chunks(_partitioned_documents(spark, base_dir), "safetyreportid",
+                        out_dir or new_run_dir(spark, "drug-event-export"), chunk_rows, "drug-event")
 
-    rows = read_table(spark, base_dir, "drug_event_reports")
-    # A document's JSON size is a property of its report row: it is measured
-    # before the current row is picked, so the pick moves one number per row.
-    size = F.length(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))) + 1
-    docs = flagged_documents(rows, {"_size": lambda d: size})
-    docs = with_partition(docs.withColumn("_day", parse_date(F.col("receivedate"), "yyyyMMdd", strip=False)), "_day")
-    per = docs.groupBy("partition").agg(F.count(F.lit(1)).alias("records"),
-                                        F.sum("_size").alias("bytes"))
-    files = per.select("partition", "records", "bytes",
-                       F.ceil(F.col("records") / F.lit(chunk_rows)).cast("int").alias("files"))
-    return files.select("partition", display_name(F.col("partition")).alias("display_name"), "files",
-                        F.col("records").cast("long").alias("records"),
-                        F.round(F.col("bytes") / (1024 * 1024), 2).alias("size_mb"))
+
+def export_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    chunk_rows: int = DRUG_EVENT_CHUNK_ROWS) -> DataFrame:
+    """Export the current drug cases; returns the download listing: name, files, records and size per partition."""
+    return manifest(_written_files(spark, base_dir, out_dir, chunk_rows))
 
 
 def changed_partition_detect(spark: SparkSession, base_dir: str,
