@@ -48,12 +48,3 @@ def test_address_split(spark):
     assert rows[0].state == "IL" and rows[0].postal_code == "62701" and rows[0].country == "United States"
     assert rows[0].parsed and not rows[1].parsed and rows[1].raw == "Acme Inc.\nsomewhere"
     assert rows[2].parsed is False
-
-
-def test_upsert_twice_changes_nothing(spark, sf001):
-    from vigil.operators.upsert import upsert_changed
-
-    rows = R._rows(spark, sf001)
-    table = R.recall_table(rows)
-    again = upsert_changed(table, table, "id")
-    assert {r.action for r in again.select("action").distinct().collect()} == {"unchanged"}

@@ -552,7 +552,8 @@ def load_device_events(spark: SparkSession, base_dir: str, out_root: str) -> Dat
     """The device event load: quarantine malformed master records, merge the
     weekly files, assemble the documents and upsert the changed ones into
     the event table under ``out_root``. Returns documents per upsert action."""
-    from vigil.operators.sinks import upsert_into, write_split
+    from vigil.operators.sinks import write_split
+    from vigil.operators.upsert import upsert_into
 
     lines = read_table(spark, base_dir, "device_event_lines")
     parsed = parse_master_records(stitch_master_lines(lines))

@@ -449,6 +449,6 @@ def drug_application_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_labels(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
     """Upsert the current label of every set into the label table under
     ``out_root``; unchanged labels are not rewritten. Returns labels per action."""
-    from vigil.operators.sinks import upsert_into
+    from vigil.operators.upsert import upsert_into
 
     return upsert_into(spark, drug_label_ingest(spark, base_dir), "set_id", out_root)

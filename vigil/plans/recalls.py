@@ -19,7 +19,8 @@ from vigil.functions.codes import (barcode_candidates, barcode_kind, code_check_
 from vigil.functions.dates import parse_date, parse_first
 from vigil.operators.conform import merge_overflow
 from vigil.operators.ranking import latest_by
-from vigil.operators.upsert import upsert_changed
+from vigil.operators.upsert import KeyedTable
+from vigil.session import new_run_dir
 from vigil.sources.tables import read_table
 
 TEXT_COLUMNS = ["product_description", "code_info", "more_code_info_1", "more_code_info_2"]
@@ -192,16 +193,21 @@ def search_match_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_totals(docs, S.match_exact(docs, "classification", "Class I"))
 
 
-def upsert_changed_documents(spark: SparkSession, base_dir: str,
+def upsert_changed_documents(spark: SparkSession, base_dir: str, out_root: str | None = None,
                              split_week: str = "2020-01-01", batch_end: str = "2021-01-01"
                              ) -> DataFrame:
-    """Upsert the recalls of the 2020 batches into the table built from earlier batches."""
+    """Upsert the recalls of the 2020 batches into the table built from earlier batches.
+
+    The table lies under ``out_root``, by default a new folder in the shared one. Returns
+    every recall of the table with what the batch did to it.
+    """
     rows = _rows(spark, base_dir)
-    target = recall_table(rows.where(F.col("batch_week") < split_week))
-    batch = recall_table(rows.where((F.col("batch_week") >= split_week)
-                                    & (F.col("batch_week") < batch_end)))
-    merged = upsert_changed(target, batch, "id")
-    return merged.select("id", "recall_number", "action", "status")
+    week = F.col("batch_week")
+    table = KeyedTable(spark, out_root or new_run_dir(spark, "recalls"), "id")
+    table.upsert(recall_table(rows.where(week < split_week)))
+    actions = table.upsert(recall_table(rows.where((week >= split_week) & (week < batch_end))))
+    return table.read().join(actions, "id", "left").select(
+        "id", "recall_number", F.coalesce("action", F.lit("keep")).alias("action"), "status")
 
 
 # Firm address blocks: "name / street lines / City, ST 12345[-6789] / [country]".
