@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vigil.plans import device_records, drug_documents, label_documents, source_records
 
@@ -63,6 +64,49 @@ def test_label_metadata():
     assert label_documents.read_label("<other/>") == {"reject_reason": "no_document"}
 
 
+def test_products_keep_their_own_packages():
+    def code(value, system="2.16.840.1.113883.6.69"):
+        return f'<code code="{value}" codeSystem="{system}"/>'
+
+    def package(value, inner=""):
+        return f"<asContent><containerPackagedProduct>{code(value)}{inner}</containerPackagedProduct></asContent>"
+
+    label = ("<document><manufacturedProduct><manufacturedProduct>" + code("1-1") + package("1-1-1", package("1-1-2"))
+             + "<part><manufacturedProduct>" + code("2-2") + code("2-3") + package("2-2-1") + "</manufacturedProduct></part>"
+             + "<x><definingMaterialKind>" + code("9-9") + "</definingMaterialKind></x>" + package("1-1-1") + "</manufacturedProduct>"
+             + "<manufacturedProduct>" + code("Z", "other") + package("0-0-0") + "</manufacturedProduct></manufacturedProduct></document>")
+    assert label_documents.read_products(label) == {"products": [
+        {"product_ndc": "1-1", "source_ndcs": ["9-9"], "package_ndcs": ["1-1-1", "1-1-2", "1-1-1"]},
+        {"product_ndc": "2-2", "source_ndcs": [], "package_ndcs": ["2-2-1"]}]}
+    assert label_documents.read_products("<document/>") == {"products": []}
+    assert label_documents.read_products(label[:-3]) == {"reject_reason": "not_well_formed"}
+
+
+def test_sections_of_whole_cut_and_unreadable_labels(spark):
+    label = ('<?xml version="1.0" encoding="UTF-8"?><document xmlns="urn:x"><section><title>A &amp;\n b</title><code code="1"/><text>one<table a="1"><td>x</td>'
+             '</table>tail</text><section><text>no code</text></section><section><code code="2"/><text>sub</text></section></section>'
+             '<section><code code="7"/></section><section><x><code code="1"/></x>again</section></document>')
+    whole = ({"uses": ["A & b one x tail no code sub", "again"], "doses": ["sub"], "spl_unclassified_section": [""]},
+             {"uses": ['<table a="1"><td>x</td></table>']})
+    rows = [("whole", label), ("cut", label[:label.index("tail") + 2]), ("in a tag", label[:label.index("</table>") + 3]),
+            ("entity", label[:label.index("&amp;") + 3]), ("broken", label.replace("</title>", "</tilte>")), ("none", None),
+            ("start", "<?xml version"), ("after", label + "<x/>"), ("name", label.replace("&amp;", "&nbsp;"))]
+    names = spark.createDataFrame([("1", "Uses"), ("2", "Doses")], "code string, name string")
+    found = {r.file_name: (r.state, r.reason is None, r.sections, r.tables) for r in label_documents.label_sections(
+        spark.createDataFrame(rows, "file_name string, content string"), names).collect()}
+    assert found == {
+        "whole": ("whole", True, *whole), "cut": ("cut", False, {"uses": ["A & b one x ta"]}, whole[1]),
+        "in a tag": ("cut", False, {"uses": ["A & b one x"]}, whole[1]), "entity": ("cut", False, {"spl_unclassified_section": ["A"]}, {}),
+        "broken": ("unreadable", False, {}, {}), "none": ("unreadable", False, {}, {}), "start": ("cut", False, {}, {}),
+        "after": ("unreadable", False, {}, {}), "name": ("unreadable", False, {}, {})}
+
+
+def test_long_quoted_fields(spark):
+    line = 'a,"' + "x, " * 40_000 + '""y""",,"unclosed, b'
+    fields = spark.createDataFrame([(line,)], "line string").select(source_records.csv_fields(F.col("line"))).first()[0]
+    assert fields == ["a", "x, " * 40_000 + '"y"', "", "unclosed", " b"]
+
+
 def test_section_names(spark):
     labels = spark.createDataFrame(
         [("a", [("1", "x"), ("9", "y"), ("2", None), (None, "z"), ("1", "x")]), ("b", []), ("c", None)],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.codes import identifier_id, report_id_without_check
-from vigil.functions.markup import extract_xml_fields, label_metadata, repair_markup
+from vigil.functions.markup import extract_xml_fields, repair_markup
 from vigil.operators.joins import backfill_fields, lookup_with_fallback, resolve_keys
 from vigil.operators.reshape import pluck, prune_and_unwrap, rename_nested, union_tagged
 from vigil.operators.sinks import replace_table, write_json
@@ -92,10 +92,9 @@ def test_markup_and_ids(spark):
            '<versionNumber value="3"/><effectiveTime value="20200101"/><title>Tom & Jerry\x01</title>'
            '<x:manufacturedProduct><code code="12345-678"/></x:manufacturedProduct></document>')
     df = spark.createDataFrame([(xml,), ("<document><id root='x'></document",), (None,)], "xml string")
-    rows = label_metadata(df).collect()
-    assert rows[0].spl_id == "abc-1" and rows[0].set_id == "set-9" and rows[0].title == "Tom & Jerry"
-    assert rows[0].product_ndcs == ["12345-678"] and rows[0].version_number == "3"
-    assert rows[1].spl_id is None and rows[2].spl_id is None
+    rows = extract_xml_fields(df, "xml", {"title": "/document/title"}, {"ndcs": "//manufacturedProduct/code/@code"}).collect()
+    assert rows[0].title == "Tom & Jerry" and rows[0].ndcs == ["12345-678"]
+    assert rows[1].title is None and rows[2].title is None
     fixed = df.select(repair_markup(F.lit("a & b &amp; c &#38; <n:x>")).alias("t")).first().t
     assert fixed == "a &amp; b &amp; c &#38; <x>"
     out = extract_xml_fields(df.limit(1), "xml", {"v": "/document/versionNumber/@value"}).first()
@@ -152,6 +151,13 @@ def test_page_fields(spark):
             "<tr><th>Recall Status<sup>1</sup></th><td>Terminated on 5/6/2021</td></tr></table>")
     r = spark.createDataFrame([(html,)], "h string").select(page_fields(F.col("h")).alias("m")).first()
     assert r.m == {"Recall Number": "Z-1234-2020", "Recall Status 1": "Terminated on 5/6/2021"}
+    # Repeated headers, line breaks, entities, a table in a cell and tags that are never closed.
+    html = ("<table><tr><th>A&amp;B<br>c</th><td>one<br/>two\nthree &lt;4&gt;&nbsp;</td></tr><tr><th>A&amp;B c</th><td>later</td></tr>"
+            "<tr><th>Out</th><td>x<table><tr><th>In</th><td>y</td></tr></table>z</td><td>other</td></tr>"
+            "<tr><th>Open<td>cell<tr><td>no header</td></tr><tr><th>Last</th><td>end")
+    rows = spark.createDataFrame([(html,), (None,), ("",)], "h string").select(page_fields(F.col("h")).alias("m")).collect()
+    assert rows[0].m == {"A&B c": "one two three <4>", "In": "y", "Out": "x In y z", "Open": "cell", "Last": "end"}
+    assert rows[1].m is None and rows[2].m == {}
     d = spark.range(1).select(terminated_date(F.lit("Terminated on 5/6/2021")).alias("d")).first().d
     assert str(d) == "2021-05-06"
 
@@ -170,20 +176,10 @@ def test_upc_e_round_trip(spark):
     assert all(r.ok for r in got)
 
 
-def test_label_sections_and_scanned_barcodes(spark):
-    from vigil.functions.markup import first_scanned_barcode, label_sections
-
-    # Made-up label and scanner report for the test.
-    label = ('<document xmlns="urn:hl7-org:v3"><id root="AB-1"/><component><structuredBody>'
-             '<section><code code="34067-9"/><title>Uses</title><text>Relieves pain</text>'
-             '<component><section><code code="42229-5"/><text>Sub part</text></section></component>'
-             '<component><section><text>uncoded</text></section></component></section>'
-             '</structuredBody></component></document>')
-    df = spark.createDataFrame([(label,), ("<broken",)], "xml string")
-    names = spark.createDataFrame([("34067-9", "indications_and_usage")], "code string, name string")
-    rows = sorted(tuple(r) for r in label_sections(df, "xml", names).collect())
-    assert rows == [("ab-1", "34067-9", "indications_and_usage", "Uses Relieves pain Sub part uncoded"),
-                    ("ab-1", "42229-5", None, "Sub part")]
+def test_scanned_barcodes(spark):
+    from vigil.functions.markup import first_scanned_barcode
+
+    # Made-up scanner report for the test.
     report = ('<barcodes><source href="images/0123-abcd.jpg"><index>'
               '<symbol type="UPC-A" quality="5"><data>012345678905</data></symbol>'
               '<symbol type="EAN-13" quality="87"><data>0012345678905</data></symbol>'

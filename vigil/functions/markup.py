@@ -10,9 +10,12 @@ rather than an error.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from html.parser import HTMLParser
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from vigil.functions.dates import parse_first
 
@@ -56,40 +59,69 @@ def extract_xml_fields(df: DataFrame, col: str, fields: Mapping[str, str],
     return out.drop("_xml", "_ok")
 
 
-# Label document fields: id, set id, version, effective time, title, and
-# the product codes named in the label.
-LABEL_FIELDS = {
-    "spl_id": "/document/id/@root",
-    "set_id": "/document/setId/@root",
-    "version_number": "/document/versionNumber/@value",
-    "effective_time": "/document/effectiveTime/@value",
-    "title": "/document/title",
-}
-LABEL_LISTS = {
-    "product_ndcs": "//manufacturedProduct/code/@code",
-}
+class DetailTable(HTMLParser):
+    """Reads the rows of a page's tables as pairs of a header cell and the cell behind it.
 
+    A cell's text is all text inside it, with tags and line breaks as spaces. Cells and rows
+    end where the next one starts, closed or not. The first value of a repeated header counts.
+    """
 
-def label_metadata(df: DataFrame, col: str = "xml") -> DataFrame:
-    """Label metadata from label XML text."""
-    out = extract_xml_fields(df, col, LABEL_FIELDS, LABEL_LISTS)
-    return out.withColumn("spl_id", F.lower("spl_id")).withColumn("set_id", F.lower("set_id"))
-
-
-# Header and cell pairs of a two-column HTML detail table.
-TABLE_ROW = r"<tr[^>]*>\s*<th[^>]*>(.*?)</th>\s*<td[^>]*>(.*?)</td>"
-
-
-def page_fields(html: Column) -> Column:
-    """A stored detail page's header/cell pairs as a map, tags removed and
-    white space collapsed (``Recall Number -> Z-1234-2020``)."""
-    heads = F.regexp_extract_all(html, F.lit(TABLE_ROW), 1)
-    cells = F.regexp_extract_all(html, F.lit(TABLE_ROW), 2)
-
-    def clean(c: Column) -> Column:
-        return F.trim(F.regexp_replace(F.regexp_replace(c, r"<[^>]+>", " "), r"\s+", " "))
-
-    return F.map_from_arrays(F.transform(heads, clean), F.transform(cells, clean))
+    def __init__(self, html: str):
+        super().__init__()
+        self.fields: dict[str, str] = {}
+        self.tables: list[dict[str, list[str]]] = [{}]  # cells of the open row of each open table
+        self.open: list[list[str] | None] = [None]
+        self.feed(html)
+        self.close()
+        while self.tables:
+            self._end_row()
+            self.tables.pop()
+            self.open.pop()
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "table":
+            self.tables.append({})
+            self.open.append(None)
+        elif tag == "tr":
+            self._end_row()
+        elif tag in ("th", "td"):
+            cell: list[str] = []
+            self.tables[-1].setdefault(tag, cell)
+            self.open[-1] = cell
+        self._space()
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag == "table" and len(self.tables) > 1:
+            self._end_row()
+            self.tables.pop()
+            self.open.pop()
+        elif tag == "tr":
+            self._end_row()
+        elif tag in ("th", "td"):
+            self.open[-1] = None
+        self._space()
+
+    def handle_data(self, data: str) -> None:
+        for cell in self.open:  # a cell also holds the text of tables inside it
+            if cell is not None:
+                cell.append(data)
+
+    def _space(self) -> None:
+        self.handle_data(" ")
+
+    def _end_row(self) -> None:
+        row = self.tables[-1]
+        if len(row) == 2:
+            head, value = (" ".join("".join(row[tag]).split()) for tag in ("th", "td"))
+            self.fields.setdefault(head, value)
+        self.tables[-1], self.open[-1] = {}, None
+
+
+@F.arrow_udf(MapType(StringType(), StringType()))
+def page_fields(html: pa.Array) -> pa.Array:
+    """A stored detail page's header and cell texts as a map (``Recall Number -> Z-1234-2020``)."""
+    return pa.array([None if page is None else list(DetailTable(page).fields.items()) for page in html.to_pylist()],
+                    pa.map_(pa.string(), pa.string()))
 
 
 def terminated_date(status: Column) -> Column:
@@ -98,71 +130,6 @@ def terminated_date(status: Column) -> Column:
                        ["MM/dd/yyyy", "MMMM d, yyyy"])
 
 
-SECTION_ROWS = "spl_id string, code string, name string, text string"
-
-
-def label_sections(df: DataFrame, col: str = "xml", section_names: DataFrame | None = None
-                   ) -> DataFrame:
-    """One row per coded section of each label XML document:
-    ``(spl_id, code, name, text)``.
-
-    A section's text includes the text of its subsections; subsections that
-    carry their own code also get their own row. Sections without a code
-    are not emitted on their own. Walking the nested sections needs a tree
-    walk, so each document is parsed once inside the task with the standard
-    XML parser. ``section_names`` ``(code, name)`` names the sections; it is
-    reduced to one name per code and joined (broadcast once proven small).
-    """
-    def walk(batches):
-        import xml.etree.ElementTree as ET
-
-        import pyarrow as pa
-
-        def local(tag):
-            return tag.rsplit("}", 1)[-1]
-
-        out_schema = pa.schema([("spl_id", pa.string()), ("code", pa.string()),
-                                ("text", pa.string())])
-        for batch in batches:
-            rows = {"spl_id": [], "code": [], "text": []}
-            for doc in batch.column(col).to_pylist():
-                if not doc:
-                    continue
-                try:
-                    root = ET.fromstring(repair_text(doc))
-                except ET.ParseError:
-                    continue
-                spl = next((e.get("root") for e in root if local(e.tag) == "id"), None)
-                for sec in root.iter():
-                    if local(sec.tag) != "section":
-                        continue
-                    code = next((c.get("code") for c in sec if local(c.tag) == "code"), None)
-                    if not code:
-                        continue
-                    text = " ".join(" ".join(sec.itertext()).split())
-                    rows["spl_id"].append(spl.lower() if spl else None)
-                    rows["code"].append(code)
-                    rows["text"].append(text)
-            yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
-
-    out = df.select(col).mapInArrow(walk, "spl_id string, code string, text string")
-    if section_names is None:
-        return out.withColumn("name", F.lit(None).cast("string")).select("spl_id", "code", "name", "text")
-    from vigil.operators.joins import small_side
-
-    names = section_names.groupBy("code").agg(F.min("name").alias("name"))
-    return out.join(small_side(names), "code", "left").select("spl_id", "code", "name", "text")
-
-
-def repair_text(doc: str) -> str:
-    """The Python twin of :func:`repair_markup` for one document."""
-    import re
-    doc = re.sub(CONTROL_CHARS, "", doc)
-    doc = re.sub(BARE_AMPERSAND, "&amp;", doc)
-    doc = re.sub(r"\s+xmlns(:\w+)?=\"[^\"]*\"", "", doc)
-    return re.sub(r"<(/?)[A-Za-z_][\w.-]*:", r"<\1", doc)
-
-
 def first_scanned_barcode(df: DataFrame, col: str = "xml", kind: str = "EAN-13") -> DataFrame:
     """From stored barcode scanner reports, the first symbol of ``kind`` per
     scanned image: ``(label_id, barcode, quality)``. The label id is the

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vigil.functions.codes import repair_key
 from vigil.functions.dates import parse_date, parse_first
 from vigil.functions.text import blank_to_null
+from vigil.operators.sinks import accepted_rows
 from vigil.plans.drug_products import dimension_from
 from vigil.sources.tables import read_records
 
@@ -77,7 +78,7 @@ PREAMBLE_LINES = 3
 
 def csv_fields(line: Column) -> Column:
     """Fields of a comma-separated line; quoted ones may hold commas and doubled quotes."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*)'), 1)
     return F.transform(fields, lambda f: F.when(
         f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f))
 
@@ -111,6 +112,6 @@ def tobacco_reports(lines: DataFrame) -> DataFrame:
 
 
 def tobacco_problem_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One record per tobacco problem report that was received whole."""
+    """One record per tobacco problem report that was received whole; the other lines are written apart."""
     lines = read_records(spark, base_dir, "report_records", "tobacco_report_lines")
-    return tobacco_reports(lines).where("reject_reason is null").drop("reject_reason")
+    return accepted_rows(tobacco_reports(lines), "tobacco-reports")
