@@ -239,14 +239,19 @@ def follower_key(tokens: np.ndarray) -> np.ndarray:
 class Model(NamedTuple):
     """``parts`` has ``part`` (one of ``n_parts`` ranges of words), ``share`` and ``model``.
 
-    ``share`` is the number of tasks among which the questions to a part are dealt, more than
-    one if its words are frequent. ``n_tokens`` and ``n_distinct`` are those of the training texts.
+    ``shares`` are the numbers of tasks among which the questions to each part are dealt, more
+    than one if its words are frequent. ``n_tokens`` and ``n_distinct`` are those of the training texts.
     """
 
     parts: DataFrame
     n_parts: int
     n_tokens: int
     n_distinct: int
+    shares: np.ndarray
+
+    def first_tasks(self) -> np.ndarray:
+        """Number of the first task of each part, and of all tasks."""
+        return np.append(0, np.cumsum(self.shares))
 
 
 def train(docs: DataFrame) -> Model:
@@ -276,7 +281,10 @@ def train(docs: DataFrame) -> Model:
                              "model": pa.array([part.to_bytes()], pa.binary())})
 
         built = staged(pairs.groupBy("part").applyInArrow(build, "part int, share long, model binary"), "model-parts")
-    return Model(built, parts, n_tokens, n_distinct)
+    shares = np.ones(parts, np.int64)  # one number for every PART_BYTES of text
+    for part, share in built.select("part", "share").toLocalIterator():
+        shares[part] = share
+    return Model(built, parts, n_tokens, n_distinct, shares)
 
 
 def questions(docs: DataFrame, model: Model) -> DataFrame:
@@ -287,8 +295,7 @@ def questions(docs: DataFrame, model: Model) -> DataFrame:
     ``ids`` has each ``doc_id`` of the block, in the question to the first part alone.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shares = dict(model.parts.where("share > 1").select("part", "share").collect())  # two numbers a frequent part
-    n_parts = model.n_parts
+    n_parts, shares, first = model.n_parts, model.shares, model.first_tasks()
 
     def deal(held, block: int, turn: int):
         ids, slices = pa.concat_arrays([x[0] for x in held]), [x[1] for x in held]
@@ -304,7 +311,7 @@ def questions(docs: DataFrame, model: Model) -> DataFrame:
             raw = {"texts": texts.astype("<u4"), "owner": each.astype(np.min_scalar_type(len(texts))),
                    "followers": followers[a:b].astype("<u4")}
             yield pa.record_batch({
-                "part": pa.array([part], pa.int32()), "turn": pa.array([turn % shares.get(part, 1)], pa.int64()),
+                "part": pa.array([part], pa.int32()), "task": pa.array([first[part] + turn % shares[part]], pa.int32()),
                 "block": pa.array([block], pa.int64()),
                 # The first part holds START, which every text has.
                 "ids": pa.nulls(1, pa.list_(ids.type)) if part else pa.ListArray.from_arrays([0, len(ids)], ids),
@@ -329,7 +336,7 @@ def questions(docs: DataFrame, model: Model) -> DataFrame:
         release()
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"part int, turn long, block long, ids array<{kind}>, heads binary, times binary, texts binary, owner binary, followers binary")
+        run, f"part int, task int, block long, ids array<{kind}>, heads binary, times binary, texts binary, owner binary, followers binary")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -372,10 +379,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         n_tokens, n_known = total[:2].astype(np.int64)
         return pa.table({"doc_id": ids, "n_tokens": n_tokens, "n_known": n_known, "base": total[2], "more": total[3]})
 
-    # Each part comes before the questions to it, which then pass by block after block.
-    parts = model.parts.select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("share") - 1)).alias("turn"), "model")
-    answers = (questions(docs, model).unionByName(parts, allowMissingColumns=True).repartition("part", "turn")
-               .sortWithinPartitions("part", "turn", F.col("model").isNull())
+    # Each share has a task of its own; the part comes before the questions to it, which then pass by block after block.
+    first = model.first_tasks()
+    places = docs.sparkSession.createDataFrame([(part, int(at)) for part, at in enumerate(first[:-1])], "part int, first int")
+    parts = model.parts.join(places, "part").select(
+        "part", F.explode(F.sequence("first", (F.col("first") + F.col("share") - 1).cast("int"))).alias("task"), "model")
+    answers = (questions(docs, model).unionByName(parts, allowMissingColumns=True).repartitionById(int(first[-1]), F.col("task"))
+               .sortWithinPartitions(F.col("model").isNull())
                .mapInArrow(answer, f"block long, ids array<{kind}>, texts binary, sums binary"))
     # A block has about a million tokens, and its sums no more numbers than four times that.
     scored = answers.groupBy("block").applyInArrow(add, f"doc_id {kind}, n_tokens long, n_known long, base double, more double")
