@@ -33,7 +33,7 @@ KEY_BITS = 48
 END, START = 1, 0            # keys of the end of a text and of the place before its first word
 SMOOTHING = 0.1
 DISCOUNT = 0.75
-PART_BYTES = 32 << 20        # text behind one part of the model
+PART_BYTES = 16 << 20        # text behind one part of the model
 COUNTED_BYTES = 8 << 20      # text behind one group of counted pairs
 TOKENS_AT_ONCE = 1_000_000
 TASK_SHIFT = 40              # blocks of a task are numbered from its partition number times 2 ** 40 on
@@ -382,7 +382,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     # Each share has a task of its own; the part comes before the questions to it, which then pass by block after block.
     first = model.first_tasks()
     places = docs.sparkSession.createDataFrame([(part, int(at)) for part, at in enumerate(first[:-1])], "part int, first int")
-    parts = model.parts.join(places, "part").select(
+    parts = model.parts.join(F.broadcast(places), "part").select(  # eight bytes for every PART_BYTES of text
         "part", F.explode(F.sequence("first", (F.col("first") + F.col("share") - 1).cast("int"))).alias("task"), "model")
     answers = (questions(docs, model).unionByName(parts, allowMissingColumns=True).repartitionById(int(first[-1]), F.col("task"))
                .sortWithinPartitions(F.col("model").isNull())
