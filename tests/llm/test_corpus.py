@@ -187,6 +187,13 @@ def test_toxicity_held_out_accuracy(spark, odd_docs):
     assert toxicity.score(odd_docs, weights, bias).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_toxicity_without_labels(spark, odd_docs, no_docs):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.train(odd_docs, labels)
+    assert [r["predicted"] for r in toxicity.score(odd_docs, *model).collect()] == [0] * len(ODD)
+    assert toxicity.score(no_docs, *toxicity.train(no_docs, labels)).count() == 0
+
+
 def test_toxicity_scores_keep_the_share_of_labels(spark):
     # Made-up texts that say nothing about their label; a tenth is labelled toxic.
     docs = spark.createDataFrame([(i, made_up(5, i)) for i in range(2000)], "doc_id long, text string")

@@ -74,7 +74,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS)
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null labels are ignored). If the bound cuts
     one class more than the other, the bias is corrected to the shares among all labels, so
-    that scores do not depend on the size of the table.
+    that scores do not depend on the size of the table. Without any labelled text nothing
+    speaks for label 1, and all scores are next to 0.
     """
     counts = dict(labels.where("toxic in (0, 1)").groupBy(F.col("toxic").cast("int")).count().collect())
     chosen = None
@@ -84,7 +85,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS)
         chosen = part if chosen is None else chosen.union(part)
     sample = training_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn toxicity from")
+        return np.zeros(1 << FEATURE_BITS, np.float32), -np.inf
     weights, bias = fit([np.frombuffer(f, np.int32) for f in sample["features"]], sample["toxic"].to_numpy())
     if len(counts) == 2:
         clean, toxic = (min(1.0, per_class / counts[label]) for label in (0, 1))  # drawn share of each class
