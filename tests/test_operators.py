@@ -210,3 +210,24 @@ def test_write_json_lines(spark):
     write_json(df, f"{root}/lines")
     back = spark.read.schema("id string, v string").json(f"{root}/lines")
     assert sorted(tuple(r) for r in back.collect()) == [("1", "a"), ("2", None)]
+
+
+def test_small_operators(spark):
+    from vigil.functions.text import title_case
+    from vigil.operators.aggregate import collect_by_key, sum_by_key
+    from vigil.operators.assemble import cogroup_sources
+    from vigil.operators.conform import conform_columns
+    from vigil.operators.ranking import deduplicate
+
+    rows = spark.createDataFrame([("a", " x ", "1.5"), ("a", "", "2"), ("b", "NA", None), ("b", "NA", None)], "k string, v string, n string")
+    conformed = conform_columns(rows, {"v": "value"}, drop=["n"], null_tokens=["NA"])
+    assert conformed.columns == ["k", "value"]
+    assert sorted(map(tuple, conformed.collect()), key=str) == [("a", "x"), ("a", None), ("b", None), ("b", None)]
+    assert dict(map(tuple, sum_by_key(rows, "k", "n").collect())) == {"a": 3.5, "b": None}
+    assert {r.k: [x.v for x in r.rows] for r in collect_by_key(rows, ["k"], ["v"]).collect()} == {"a": ["", " x "], "b": ["NA", "NA"]}
+    assert deduplicate(rows).count() == 3
+    assert {r.k: r.v for r in deduplicate(rows, ["k"], [F.length("v")]).collect()} == {"a": " x ", "b": "NA"}
+    other = spark.createDataFrame([("b", 7), ("c", 8)], "k string, m int")
+    found = {r.k: (len(r.left), [x.m for x in r.right]) for r in cogroup_sources({"left": rows, "right": other}, "k").collect()}
+    assert found == {"a": (2, []), "b": (2, [7]), "c": (0, [8])}
+    assert spark.range(1).select(title_case(F.lit("ANTI-itch 3m éCLAIR"))).first()[0] == "Anti-Itch 3M Éclair"

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from vigil.functions.codes import repair_key
 from vigil.functions.dates import parse_date, parse_first
-from vigil.functions.text import blank_to_null
+from vigil.functions.text import blank_to_null, title_case
+from vigil.operators.conform import conform_columns
 from vigil.operators.sinks import accepted_rows
 from vigil.plans.drug_products import dimension_from
 from vigil.sources.tables import read_records
 
 
 def product_data_element_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One record per package row of the product data element file, with real dates."""
+    """One record per package row of the product data element file, with real dates and names in title case."""
     rows = read_records(spark, base_dir, "drug_records", "product_data_elements")
-    rows = rows.withColumns({name: blank_to_null(F.col(name)) for name in rows.columns})
+    rows = conform_columns(rows, {"item_code": "package_ndc", "ndc11": "package_ndc11"})
     dates = ["marketing_start_date", "marketing_end_date", "inactivation_date", "reactivation_date"]
-    return rows.withColumns({name: parse_date(repair_key(F.col(name)), "yyyyMMdd") for name in dates}).withColumnsRenamed(
-        {"item_code": "package_ndc", "ndc11": "package_ndc11"})
+    return rows.withColumns({"proprietary_name": title_case(F.col("proprietary_name")),
+                             **{name: parse_date(repair_key(F.col(name)), "yyyyMMdd") for name in dates}})
 
 
 def substance_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
