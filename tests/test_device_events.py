@@ -50,26 +50,3 @@ def test_stitch_built_rows(spark):
     got = sorted(tuple(r) for r in V.stitch_master_lines(df).collect())
     assert got == [("f", 1, "12|a|b tail of 12"), ("f", 5, " 13.0|c more"),
                    ("g", 2, "A7|z"), ("g", 9, "MDR_REPORT_KEY|h")]
-
-
-def test_correlated_enrichment_filters_per_row(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from vigil.sources.tables import read_table
-
-    dim = V.device_dimension_build(spark, sf001)
-    devices = read_table(spark, sf001, "device_event_devices")
-    out = V.enrich_devices_correlated(devices, dim)
-    assert out.count() == devices.count()
-    rows = out.select("pma_pmn_number", "k_number", "pma_number").collect()
-    for r in rows:
-        own = {s.strip() for s in (r.pma_pmn_number or "").split(";") if s.strip()}
-        assert set(r.k_number) <= own and set(r.pma_number) <= own
-        assert all(k.startswith(("K", "BK", "DEN")) for k in r.k_number)
-    # A row's own clearance numbers are known for its code, so they all come back.
-    got = out.where(F.col("pma_pmn_number").startswith("K") & F.col("device_report_product_code").isNotNull()
-                    & (F.col("device_report_product_code") != "")).select(
-        "pma_pmn_number", "k_number").limit(50).collect()
-    for r in got:
-        first = r.pma_pmn_number.split(";")[0].strip()
-        assert first in r.k_number

@@ -583,22 +583,3 @@ WHERE coalesce(list_bool_or(list_transform(texts, lambda t: coalesce(contains(
   ' ' || array_to_string(regexp_extract_all(lower(t.text), '[\\p{{L}}\\p{{N}}]+'), ' ') || ' ',
   ' lonupex quilo '), false))), false)
 """
-
-
-def enrich_devices_correlated(devices: DataFrame, dim: DataFrame) -> DataFrame:
-    """Device rows with their product code's classification fields, and of
-    the code's known clearance and approval numbers only those the row
-    itself reports (the filter applies to each row on its own).
-
-    ``dim`` is :func:`device_dimension` output, one row per product code and
-    a fixed, small size: it is broadcast after a size check.
-    """
-    own = split_submissions(F.col("pma_pmn_number"))
-    d = dim.select(F.col("product_code").alias("_pc"), "device_name", "device_class",
-                   "regulation_number", "medical_specialty_description",
-                   F.col("k_numbers").alias("_k"), F.col("pma_numbers").alias("_p"))
-    out = devices.join(small_side(d), F.col("device_report_product_code") == F.col("_pc"), "left")
-    empty = F.array().cast("array<string>")
-    return (out.withColumn("k_number", F.array_sort(F.array_intersect(F.coalesce("_k", empty), own)))
-            .withColumn("pma_number", F.array_sort(F.array_intersect(F.coalesce("_p", empty), own)))
-            .drop("_pc", "_k", "_p"))

@@ -16,6 +16,7 @@ from vigil.functions.text import blank_to_null
 from vigil.operators.conform import decode_codes
 from vigil.operators.ranking import latest_by
 from vigil.plans.device_events import classes_with_specialty
+from vigil.plans.device_links import with_references
 from vigil.sources.tables import read_records, read_table
 
 CLASS_FIELDS = ["device_name", "device_class", "regulation_number", "medical_specialty_description"]
@@ -33,11 +34,12 @@ def _dates(df: DataFrame, *names: str) -> DataFrame:
 
 
 def device_clearance_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One document per premarket clearance, with decision and committee in words."""
+    """One document per premarket clearance, with decision and committee in words and its facilities, recalls and reports."""
     lookup = read_table(spark, base_dir, "code_lookup")
     docs = _dates(read_records(spark, base_dir, "device_records", "device_clearances"), "date_received", "decision_date")
     docs = decode_codes(docs, "decision_code", lookup, "decision_code", "decision_description")
     docs = decode_codes(docs, "advisory_committee", lookup, "medical_specialty", "advisory_committee_description")
+    docs = with_references(spark, base_dir, docs, "k_number", "clearance")
     return docs.join(device_classes(spark, base_dir), "product_code", "left")
 
 
@@ -47,6 +49,7 @@ def device_approval_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_records(spark, base_dir, "device_records", "device_approvals").distinct()
     docs = decode_codes(_dates(docs, "date_received", "decision_date"), "advisory_committee", lookup,
                         "medical_specialty", "advisory_committee_description")
+    docs = with_references(spark, base_dir, docs, "pma_number", "approval")
     return docs.join(device_classes(spark, base_dir), "product_code", "left")
 
 
