@@ -46,11 +46,11 @@ def current_reports(raw: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Current row per case over all drops (patient may still be NULL).
 
     Highest version as an integer, then latest ``source_quarter``, then
-    greatest ``receiptdate``; the remaining columns, and then those named in
+    greatest ``receiptdate``, then a row with a patient; the remaining columns, and then those named in
     ``ties``, only make the pick of exact ties repeatable.
     """
     order = [version_number(F.col("safetyreportversion")), F.col("source_quarter"),
-             F.col("receiptdate"), F.col("receivedate"), F.col("serious"),
+             F.col("receiptdate"), F.col("patient").isNotNull(), F.col("receivedate"), F.col("serious"),
              F.col("seriousnessdeath"), F.col("sender_organization"), F.col("companynumb"),
              F.col("occurcountry"), *map(F.col, ties)]
     return latest_by(raw, ["safetyreportid"], order)
@@ -427,7 +427,7 @@ SELECT * EXCLUDE (_rn) FROM (
     PARTITION BY safetyreportid
     ORDER BY CASE WHEN regexp_full_match(safetyreportversion, '[0-9]{1,18}')
                   THEN CAST(safetyreportversion AS BIGINT) END DESC NULLS LAST,
-             source_quarter DESC, receiptdate DESC, receivedate DESC NULLS LAST,
+             source_quarter DESC, receiptdate DESC, patient IS NOT NULL DESC, receivedate DESC NULLS LAST,
              serious DESC NULLS LAST, seriousnessdeath DESC NULLS LAST,
              sender_organization DESC NULLS LAST, companynumb DESC NULLS LAST,
              occurcountry DESC NULLS LAST) AS _rn
