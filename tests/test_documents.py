@@ -161,3 +161,17 @@ def test_one_document_per_key(spark, tiny, job, key):
 def test_most_dates_are_read(spark, tiny, job, filled):
     rows = job(spark, tiny)
     assert rows.where(f"{filled} is not null").count() > 0.5 * rows.count() > 0
+
+
+def test_animal_drugs_match_by_brand_name_or_else_by_code(spark):
+    drug = "struct<brand_name:string,product_ndc:string,route:string,dose_numerator:string,dose_denominator:string,lot_expiration:string>"
+    drugs = [(*names, None, "1", "x", "2021") for names in (("Alpha.", None), (None, "NDC12345-6789-01"), ("ALPHA", "12345-6789"), ("other", None))]
+    row = ("20200131", "Dog", None, None)
+    reports = spark.createDataFrame([("1", "kept.xml", *row, drugs, [("9", "Rash", "2")]), ("2", "gone.xml", *row, drugs, None)], f"""
+        unique_aer_id_number string, file_name string, original_receive_date string, species string, age_min string, age_unit string,
+        drug array<{drug}>, reaction array<struct<veddra_term_code:string,veddra_term_name:string,number_of_animals_affected:string>>""")
+    dim = spark.createDataFrame([("1111-222", "alpha", "a", "L", "s1"), ("12345-6789", "Beta", "b", "L", "s2"), ("5555-555", None, "c", "L", "s3")],
+                                "product_ndc string, brand_name string, generic_name string, labeler_name string, set_id string")
+    (got,) = source_records.animal_reports(reports, spark.createDataFrame([("gone.xml",)], "file_name string"), dim).collect()
+    assert got.unique_aer_id_number == "1"
+    assert [d.product and d.product.set_id for d in got.drugs] == ["s1", "s2", "s1", None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.codes import repair_key
 from vigil.functions.dates import parse_date, parse_first
-from vigil.functions.text import blank_to_null, title_case
+from vigil.functions.text import blank_to_null, name_key, title_case
 from vigil.operators.conform import conform_columns
 from vigil.operators.sinks import accepted_rows
 from vigil.plans.drug_products import dimension_from
@@ -49,12 +49,16 @@ def serology_result_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         **{name: F.col(name).try_cast("int") for name in ("sample_no", "days_from_symptom", "igm_titer", "igg_titer")}})
 
 
-def animal_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One document per veterinary report that was not withdrawn, its drugs with their product's names."""
-    withdrawn = read_records(spark, base_dir, "report_records", "animal_nullified_cases")
-    reports = read_records(spark, base_dir, "report_records", "animal_event_reports").join(withdrawn, "file_name", "left_anti")
-    products = dimension_from(spark, base_dir).groupBy("product_ndc").agg(
-        F.max(F.struct("brand_name", "generic_name", "labeler_name", "set_id")).alias("product"))
+def animal_reports(reports: DataFrame, withdrawn: DataFrame, dim: DataFrame) -> DataFrame:
+    """One document per veterinary report that was not withdrawn, each drug with its product.
+
+    A product is found by the drug's brand name or else by its code; of several, the
+    greatest by names counts.
+    """
+    reports = reports.join(withdrawn, "file_name", "left_anti")
+    product = F.max(F.struct("brand_name", "generic_name", "labeler_name", "set_id"))
+    by_code = dim.groupBy("product_ndc").agg(product.alias("of_code"))
+    by_name = dim.groupBy(name_key(F.col("brand_name")).alias("name")).agg(product.alias("of_name")).where("name != ''")
     drugs = reports.select("unique_aer_id_number", F.posexplode("drug").alias("place", "drug")).select(
         "unique_aer_id_number", "place", F.col("drug.brand_name").alias("brand_name"),
         F.regexp_extract("drug.product_ndc", r"\d{4,5}-\d{3,4}", 0).alias("product_ndc"), "drug.route",
@@ -62,7 +66,9 @@ def animal_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("drug.dose_denominator").try_cast("double").alias("dose_denominator"),
         F.coalesce(parse_first(F.col("drug.lot_expiration"), ["yyyyMMdd", "yyyyMM"]),
                    parse_date(F.concat("drug.lot_expiration", F.lit("01")), "yyyyMM")).alias("lot_expiration"))
-    nested = drugs.join(products, "product_ndc", "left").groupBy("unique_aer_id_number").agg(F.sort_array(F.collect_list(
+    matched = (drugs.withColumn("name", name_key(F.col("brand_name"))).join(by_code, "product_ndc", "left")
+               .join(by_name, "name", "left").withColumn("product", F.coalesce("of_name", "of_code")))
+    nested = matched.groupBy("unique_aer_id_number").agg(F.sort_array(F.collect_list(
         F.struct("place", "brand_name", "product_ndc", "route", "dose_numerator", "dose_denominator", "lot_expiration",
                  "product"))).alias("drugs"))
     return reports.select(
@@ -74,6 +80,13 @@ def animal_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     ).join(nested, "unique_aer_id_number", "left")
 
 
+def animal_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Veterinary reports that were not withdrawn, their drugs with the names of their products."""
+    reports, withdrawn = (read_records(spark, base_dir, "report_records", name)
+                          for name in ("animal_event_reports", "animal_nullified_cases"))
+    return animal_reports(reports, withdrawn, dimension_from(spark, base_dir))
+
+
 PREAMBLE_LINES = 3
 
 
