@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.text import strip_edges
-from vigil.operators.joins import small_side
 
 
 def conform_columns(df: DataFrame, rename: dict[str, str] | None = None,
@@ -41,8 +40,7 @@ def conform_columns(df: DataFrame, rename: dict[str, str] | None = None,
 
 def code_table(lookup: DataFrame, key_name: str) -> DataFrame:
     """``(code, description)`` for one code table, codes trimmed; when a code
-    repeats, the smallest description wins. Code tables are tiny and fixed in
-    size; :func:`decode_codes` broadcasts them after checking their size."""
+    repeats, the smallest description wins."""
     return (lookup.where(F.trim(F.col("key_name")) == key_name)
             .select(F.trim("code").alias("_code"), F.col("code_desc"))
             .groupBy("_code").agg(F.min("code_desc").alias("_desc")))
@@ -50,11 +48,11 @@ def code_table(lookup: DataFrame, key_name: str) -> DataFrame:
 
 def decode_codes(df: DataFrame, col: str, lookup: DataFrame, key_name: str, out: str,
                  keep_code: bool = True, default: str | None = None) -> DataFrame:
-    """Code -> description by a left join to the (broadcast) code table.
+    """Code -> description by a left join to the code table.
 
     Unknown codes keep their value (``keep_code``) or take ``default``.
     """
-    table = small_side(code_table(lookup, key_name))
+    table = code_table(lookup, key_name)
     joined = df.join(table, F.trim(F.col(col)) == F.col("_code"), "left")
     fallback = F.col(col) if keep_code else F.lit(default)
     return joined.withColumn(out, F.coalesce(F.col("_desc"), fallback)).drop("_code", "_desc")

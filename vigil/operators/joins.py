@@ -1,27 +1,14 @@
-"""Join helpers: size-checked broadcast of small dimension tables."""
+"""Key resolution, backfill and lookups with a fallback.
+
+No join here or elsewhere has a size hint: Spark broadcasts a side whose bytes are below
+``spark.sql.autoBroadcastJoinThreshold``, also once it has seen them at run time.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table (in rows) that is ever hinted for broadcast. Code tables and
-# classification tables hold a few thousand rows; anything larger is left to
-# the planner, which broadcasts at run time only under
-# ``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merges.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (a limited count stops
-    early), so it is cheap for small tables and bounded for large ones. A
-    table over the limit is returned unchanged and joins by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def resolve_keys(df: DataFrame, crosswalk: DataFrame, key: str, target: str,
                  keep_unmatched: bool = True) -> DataFrame:
@@ -74,13 +61,3 @@ def lookup_with_fallback(df: DataFrame, id_col: str, names_col: str, primary: Da
                                 .alias("matches"))
     return df.join(per, id_col, "left").withColumn(
         "matches", F.coalesce("matches", F.array().cast("array<string>")))
-
-
-def broadcast_within(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``bound_rows``, a proven upper bound of its row
-    count (such as a multiple of a source table's size), is small enough.
-
-    Use this instead of :func:`small_side` when ``df`` is expensive to
-    compute and a bound is known from its inputs: no extra job runs.
-    """
-    return F.broadcast(df) if bound_rows <= max_rows else df

@@ -21,7 +21,6 @@ from vigil.functions.codes import key_as_long, repair_key, split_submissions, su
 from vigil.functions.dates import parse_date
 from vigil.operators.assemble import attach_one, nest_children
 from vigil.operators.conform import code_table, decode_codes, public_projection
-from vigil.operators.joins import small_side
 from vigil.operators.lines import split_fields, stitch_lines
 from vigil.operators.ranking import latest_by
 from vigil.sources.tables import read_records, read_table
@@ -204,9 +203,8 @@ def code_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     types = (read_table(spark, base_dir, "device_event_texts")
              .select(F.lit("text_type_code").alias("key_name"), F.col("text_type_code").alias("code")))
     values = ops.union(types).distinct()
-    table = small_side(lookup.select(F.trim("key_name").alias("_kn"), F.trim("code").alias("_code"),
-                                     "code_desc")
-                       .groupBy("_kn", "_code").agg(F.min("code_desc").alias("_desc")))
+    table = (lookup.select(F.trim("key_name").alias("_kn"), F.trim("code").alias("_code"), "code_desc")
+             .groupBy("_kn", "_code").agg(F.min("code_desc").alias("_desc")))
     joined = values.join(table, (F.col("key_name") == F.col("_kn"))
                          & (F.trim(F.col("code")) == F.col("_code")), "left")
     return joined.select("key_name", "code", F.coalesce("_desc", "code").alias("decoded"))
@@ -214,7 +212,7 @@ def code_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classes_with_specialty(classes: DataFrame, lookup: DataFrame) -> DataFrame:
     """Device classes with the medical specialty description (NULL when unknown)."""
-    table = small_side(code_table(lookup, "medical_specialty"))
+    table = code_table(lookup, "medical_specialty")
     joined = classes.join(table, F.trim(F.col("medical_specialty")) == F.col("_code"), "left")
     return joined.withColumnRenamed("_desc", "medical_specialty_description").drop("_code")
 
@@ -228,16 +226,10 @@ def device_class_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enrich_devices(devices: DataFrame, classes: DataFrame) -> DataFrame:
-    """Attach classification fields to device rows by exact product code.
-
-    The classification table has one row per product code and a fixed,
-    small size, so it is broadcast (after a size check) and the skewed
-    product codes of the device rows never shuffle.
-    """
+    """Attach classification fields to device rows by exact product code."""
     dim = classes.select(F.col("product_code").alias("_pc"), "device_name", "device_class",
                          "regulation_number", "medical_specialty_description")
-    return devices.join(small_side(dim), F.col("device_report_product_code") == F.col("_pc"),
-                        "left").drop("_pc")
+    return devices.join(dim, F.col("device_report_product_code") == F.col("_pc"), "left").drop("_pc")
 
 
 def device_event_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:

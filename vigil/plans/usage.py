@@ -147,11 +147,8 @@ def downloads_from_logs(cdn: DataFrame, object_store: DataFrame, datasets: DataF
     covers that period. ``datasets`` holds ``(dataset, prefix)``: a request
     counts for the dataset whose path prefix (ending in ``/``, prefixes not
     nested in one another) it starts with. Each path yields its own folder
-    prefixes, so the match is an equi-join on the prefix; the prefix table is
-    small and broadcast after a size check.
+    prefixes, so the match is an equi-join on the prefix.
     """
-    from vigil.operators.joins import small_side
-
     store = object_store if cutoff is None else object_store.where(F.col("date") <= cutoff)
     logs = cdn.select("date", "method", "path", "status", "bytes", "user_agent").unionByName(
         store.select("date", "method", "path", "status", "bytes", "user_agent"))
@@ -161,6 +158,6 @@ def downloads_from_logs(cdn: DataFrame, object_store: DataFrame, datasets: DataF
     folders = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
                           lambda i: F.concat(F.array_join(F.slice(parts, 1, i + 1), "/"), F.lit("/")))
     candidates = ok.select("bytes", F.explode(folders).alias("prefix"))
-    matched = candidates.join(small_side(datasets), "prefix")
+    matched = candidates.join(datasets, "prefix")
     return matched.groupBy("dataset").agg(F.count(F.lit(1)).alias("downloads"),
                                           F.sum(F.col("bytes").cast("long")).alias("bytes"))
