@@ -16,7 +16,7 @@ from vigil.functions.text import blank_to_null
 from vigil.operators.conform import decode_codes
 from vigil.operators.ranking import latest_by
 from vigil.plans.device_events import classes_with_specialty
-from vigil.plans.device_links import with_references
+from vigil.plans.device_links import facility_listings, with_facilities, with_references
 from vigil.sources.tables import read_records, read_table
 
 CLASS_FIELDS = ["device_name", "device_class", "regulation_number", "medical_specialty_description"]
@@ -136,7 +136,8 @@ def recall_documents(pages: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def device_recall_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One document per device recall with the classification of its product code."""
-    docs = recall_documents(read_records(spark, base_dir, "device_records", "device_recall_pages"),
-                            read_records(spark, base_dir, "device_records", "device_recall_legacy"))
+    """One document per device recall with the class of its product code and the facilities of its submissions."""
+    pages, legacy, listings, sites = (read_records(spark, base_dir, "device_records", name) for name in (
+        "device_recall_pages", "device_recall_legacy", "registration_listings", "registrations"))
+    docs = with_facilities(recall_documents(pages, legacy), facility_listings(listings, sites))
     return docs.join(device_classes(spark, base_dir), "product_code", "left")
