@@ -175,3 +175,14 @@ def test_animal_drugs_match_by_brand_name_or_else_by_code(spark):
     (got,) = source_records.animal_reports(reports, spark.createDataFrame([("gone.xml",)], "file_name string"), dim).collect()
     assert got.unique_aer_id_number == "1"
     assert [d.product and d.product.set_id for d in got.drugs] == ["s1", "s2", "s1", None]
+
+
+def test_fields_of_common_names_are_not_shuffled_with_each_entry(spark, monkeypatch):
+    # All cases name the same product; batches of a few texts cut the documents apart.
+    monkeypatch.setattr(drug_documents, "BATCH_TEXTS", 7)
+    reports = spark.createDataFrame([report(str(i), ["Rash"], ["other", "Alfa", "ALFA"][i % 2:]) for i in range(40)], REPORT)
+    products = spark.createDataFrame([(str(i), "Alfa", *[None] * 12) for i in range(9)], PRODUCT)
+    docs = drug_documents.case_documents(reports, products, ["product_ndc"])
+    found = {r.safetyreportid: [len(d.fields["product_ndc"]) for d in r.drugs] for r in docs.collect()}
+    assert found == {str(i): [0, 9, 9][i % 2:] for i in range(40)}
+    assert "collect_list" not in docs._jdf.queryExecution().optimizedPlan().toString()
