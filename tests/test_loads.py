@@ -5,6 +5,7 @@ import pytest
 
 from vigil.operators.upsert import KeyedTable
 from vigil.plans import device_events, drug_documents, drug_events, drug_products, food_events
+from vigil.streaming import loads
 from vigil.streaming.snapshots import SnapshotStore
 
 
@@ -78,3 +79,19 @@ def test_enriched_drug_events_are_loaded_once(spark, tiny):
     root = tempfile.mkdtemp(prefix="load-")
     assert set(actions(drug_documents.load_drug_event_documents(spark, tiny, root))) == {"insert"}
     assert set(actions(drug_documents.load_drug_event_documents(spark, tiny, root))) == {"unchanged"}
+
+
+def test_changes_of_the_newest_drop(spark):
+    # Made-up cases; a row is (drop, (version, quarter, receipt date, has a patient)).
+    def row(drop, version, has_patient):
+        return ((drop, f"f{drop}"), (version, f"q{drop}", "d", has_patient))
+
+    cases = spark.createDataFrame([
+        ("new", [row(2, 1, True)]), ("again", [row(1, 1, True), row(2, 1, True)]), ("older", [row(1, 2, True), row(2, 1, True)]),
+        ("gone", [row(1, 1, True), row(2, 2, False)]), ("never", [row(1, 1, False), row(2, 2, False)]),
+        ("back", [row(0, 1, True), row(1, 2, False), row(2, 3, True)]), ("no version", [row(2, None, True), row(2, None, False)])],
+        "safetyreportid string, rows array<struct<drop:struct<time:long,path:string>,"
+        "row:struct<version:long,quarter:string,receipt:string,has_patient:boolean>>>")
+    assert {tuple(r) for r in loads._changes(cases).collect()} == {
+        ("q2", "new", "insert", 1), ("q2", "again", "update", 1), ("q2", "gone", "delete", 2), ("q2", "back", "insert", 3),
+        ("q2", "no version", "insert", None)}
