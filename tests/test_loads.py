@@ -95,3 +95,24 @@ def test_changes_of_the_newest_drop(spark):
     assert {tuple(r) for r in loads._changes(cases).collect()} == {
         ("q2", "new", "insert", 1), ("q2", "again", "update", 1), ("q2", "gone", "delete", 2), ("q2", "back", "insert", 3),
         ("q2", "no version", "insert", None)}
+
+
+def test_drops_do_not_rewrite_the_whole_table(spark):
+    root = tempfile.mkdtemp(prefix="runs-")
+
+    def newest(rows):
+        return rows.groupBy("id").agg({"value": "max"}).toDF("id", "value")
+
+    def drop(step):
+        return spark.createDataFrame([(f"own {step}", step), ("shared", step)], "id string, value long").coalesce(1)
+
+    table = loads.MergedTable(spark, root, newest)
+    assert table.read() is None
+    for step in [*range(9), 8]:
+        table.upsert(step, drop(step))
+    table = loads.MergedTable(spark, root, newest)  # as after a restart
+    for step in range(9, 17):
+        table.upsert(step, drop(step))
+    assert {tuple(r) for r in table.read().collect()} == {("shared", 16), *((f"own {i}", i) for i in range(17))}
+    # Seventeen drops of two rows, one of them repeated, and two merges of eight.
+    assert spark.read.parquet(f"{root}/snapshots/*").count() <= 18 * 2 + 2 * 8
